@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges, seen = materialize_measured(pairs.distinct(), edges=F.count("*"))
         if not seen["edges"]:
-            return labels
+            return labels.select("node", "component")
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_to_roots(parents)
         labels = materialize(_move_to_roots(labels, roots, "component"))

@@ -1,8 +1,12 @@
-"""The headline measures, precomputed for every filter setting of the interactive charts."""
+"""The headline measures, precomputed for every filter setting of the interactive charts.
 
-from collections.abc import Sequence
+A single ``cube`` with a distinct count would shuffle sixteen copies of nearly every ticket. So the
+additive measures are rolled up from the finest cells, and members are counted on their own.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import month_of
@@ -15,46 +19,75 @@ from deskmetrics.sources.tables import Desk
 
 FILTERS = ("month", "team", "channel", "priority")
 
+# A cell's key joins one token per filter: this one if the filter is not set, or else its value.
+_ANY = "*"
+
+
+def _token(name: str) -> Column:
+    """A filter's value with its length in front, so that joined tokens can't be confused."""
+    text = F.col(name).cast("string")
+    return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
 
-def build_cube(
-    tickets: DataFrame, agents: DataFrame, surveys: DataFrame, filters: Sequence[str] = FILTERS
-) -> DataFrame:
-    """The measures for every subset of ``filters``, which ``grouped_by`` names.
 
-    ``cube`` with a distinct count would shuffle sixteen copies of nearly every ticket. Here each
-    member's cells are brought together first, so the copies are made and folded again inside one
-    task. Even the busiest member brings at most one row per cell of the result.
-    """
-    facts = with_agent(surveyed_tickets(tickets, surveys), agents, "team", skew_from=tickets)
-    member_cells = (
-        facts.select("*", month_of("created_at").alias("month"), resolution_seconds(), sla_met())
-        .groupBy("member_id", *filters)
+def _additive_measures(tickets: DataFrame, agents: DataFrame, surveys: DataFrame) -> DataFrame:
+    month = month_of("created_at").alias("month")
+    columns = ("agent_id", month, "channel", "priority", resolution_seconds(), sla_met())
+    rows = surveyed_tickets(tickets.select("ticket_id", "member_id", *columns), surveys)
+    finest = (
+        with_agent(rows, agents, "team", skew_from=tickets)
+        .groupBy(*FILTERS)
         .agg(
             F.count("*").alias("tickets"),
             F.count("seconds").alias("closed"),
             *sums("seconds", "sla_met", "ratings", "rating_sum"),
         )
     )
-    totals = ("tickets", "closed", "seconds", "sla_met", "ratings", "rating_sum")
-    in_subset = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(filters)}
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in FILTERS))
+    tokens = [F.when(F.grouping(name) == 0, _token(name)).otherwise(_ANY) for name in FILTERS]
+    return finest.cube(*FILTERS).agg(
+        grouped_by.alias("grouped_by"),
+        F.concat(*tokens).alias("cell"),
+        *sums("tickets"),
+        ratio(F.sum("seconds"), F.sum("closed") * 60).alias("avg_resolution"),
+        percent(F.sum("sla_met"), F.sum("tickets")).alias("sla_pct"),
+        ratio(F.sum("rating_sum"), F.sum("ratings")).alias("avg_csat"),
+    )
+
+
+def _member_counts(tickets: DataFrame, agents: DataFrame) -> DataFrame:
+    """Distinct members per cell. A member's list of cells can't be longer than the cube itself."""
+
+    def enclosing_cells(finest: Column) -> Column:
+        choices = [(finest[name], F.lit(_ANY)) for name in FILTERS]
+        return F.array(*(F.concat(*tokens) for tokens in product(*choices)))
+
+    rows = tickets.where("member_id IS NOT NULL").withColumn("month", month_of("created_at"))
+    return (
+        with_agent(rows, agents, "team")
+        .select("member_id", *FILTERS)
+        .distinct()
+        .groupBy("member_id")
+        .agg(F.collect_list(F.struct(*(_token(name).alias(name) for name in FILTERS))).alias("own"))
+        .select(F.explode(F.array_distinct(F.flatten(F.transform("own", enclosing_cells)))))
+        .groupBy(F.col("col").alias("cell"))
+        .agg(F.count("*").alias("member_count"))
+    )
+
+
+def build_cube(tickets: DataFrame, agents: DataFrame, surveys: DataFrame) -> DataFrame:
+    """The measures for every subset of the filters. ``grouped_by`` names the subset."""
     return (
-        member_cells.repartition("member_id")
-        .withColumn("subset", F.explode(F.lit(list(range(2 ** len(filters))))))
-        .withColumns({name: F.when(used, F.col(name)) for name, used in in_subset.items()})
-        .groupBy("member_id", "subset", *filters)
-        .agg(*sums(*totals))
-        .groupBy("subset", *filters)
-        .agg(F.count("member_id").alias("member_count"), *sums(*totals))
+        _additive_measures(tickets, agents, surveys)
+        .join(_member_counts(tickets, agents), "cell", "left")
+        .fillna(0, ["member_count"])
         .select(
-            F.concat_ws(",", *(F.when(used, name) for name, used in in_subset.items())).alias(
-                "grouped_by"
-            ),
-            *filters,
+            "grouped_by",
+            *FILTERS,
             "tickets",
             "member_count",
-            ratio("seconds", F.col("closed") * 60).alias("avg_resolution"),
-            percent("sla_met", "tickets").alias("sla_pct"),
-            ratio("rating_sum", "ratings").alias("avg_csat"),
+            "avg_resolution",
+            "sla_pct",
+            "avg_csat",
         )
     )
 

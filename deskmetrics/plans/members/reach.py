@@ -73,6 +73,8 @@ def heavy_members(tickets: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("member_id"), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # With a constant key, no input gives no row instead of an undefined sketch.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(
             F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)),

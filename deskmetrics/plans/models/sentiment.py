@@ -1,8 +1,7 @@
 """Recognising dissatisfied comments from their text alone."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.measures import has_low_rating, has_valid_rating
 from deskmetrics.functions.ratios import ratio
 from deskmetrics.functions.text import has_letter
+from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.models.evaluation import report_evaluation
 from deskmetrics.sources.folders import output_folder
-from deskmetrics.sources.sinks import overwrite_table
+from deskmetrics.sources.sinks import cached, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 HASHED_FEATURES = 2**16
@@ -22,44 +22,38 @@ _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 _TOKEN = rf"[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
 
 
-def with_terms(rows: DataFrame) -> DataFrame:
-    """Add ``terms``: the whole comment's tokens and each two in a row, so "not good" is seen."""
-    # Going through upper case makes forms such as "straße" and "STRASSE" equal.
-    folded = F.lower(F.upper(F.lower("comments")))
-    tokens = F.col("tokens")
-    pairs = F.zip_with(
-        tokens, F.slice(tokens, 2, F.size(tokens)), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    return (
-        rows.withColumn("tokens", F.regexp_extract_all(folded, F.lit(_TOKEN), 0))
-        .withColumn("terms", F.concat(tokens, pairs))
-        .drop("tokens")
-    )
-
-
-def fit_sentiment(rated: DataFrame) -> PipelineModel:
-    """Learn ``is_low`` from ``comments`` by logistic regression on hashed terms.
+def with_text_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``: the whole comment's tokens and each two in a row, so "not good" is seen.
 
     Hashing keeps the model's size fixed in any number of languages, and scaling each comment to
     unit length keeps a very long one from outvoting the rest.
     """
+    # Going through upper case makes forms such as "straße" and "STRASSE" equal.
+    folded = F.lower(F.upper(F.lower("comments")))
+    tokens = rows.withColumn("tokens", F.regexp_extract_all(folded, F.lit(_TOKEN), 0))
+    paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(tokens)
+    terms = paired.withColumn("terms", F.concat("tokens", "pairs"))
+    hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=HASHED_FEATURES, binary=True)
+    scaled = Normalizer(inputCol="used", outputCol="features").transform(hashing.transform(terms))
+    return scaled.select(*rows.columns, "features")
+
+
+def fit_sentiment(rated: DataFrame) -> LogisticRegressionModel:
+    """Learn ``is_low`` from ``comments`` by logistic regression."""
     pooled = rated.groupBy("comments", "is_low").agg(F.count("*").alias("weight"))
     # One wordless example of each class keeps the fit defined when a class is missing.
-    prior = rated.sparkSession.range(2, numPartitions=1).select(F.lit(""), "id", F.lit(1))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="present", numFeatures=HASHED_FEATURES, binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(
-            labelCol="is_low", weightCol="weight", regParam=5e-4, standardization=False, maxIter=25
-        ),
-    ]
-    return Pipeline(stages=stages).fit(with_terms(pooled.union(prior)))
+    prior = literal_rows(rated.sparkSession, [("", 0, 1), ("", 1, 1)], pooled.schema)
+    learner = LogisticRegression(
+        labelCol="is_low", weightCol="weight", regParam=2e-5, standardization=False, maxIter=25
+    )
+    with cached(with_text_features(pooled.union(prior)).drop("comments")) as examples:
+        return learner.fit(examples)
 
 
-def score_comments(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``low_probability`` of each row's ``comments``."""
-    probability = vector_to_array("probability")[1].alias("low_probability")
-    return model.transform(with_terms(rows)).select(*rows.columns, probability)
+def score_comments(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``low_probability`` of each row's ``comments``, by the model saved at that path."""
+    scored = LogisticRegressionModel.load(model_path).transform(with_text_features(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("low_probability"))
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:
@@ -88,9 +82,9 @@ def comment_sentiment(
     is_held_out = F.right("ticket_id", F.lit(1)).isin("0", "5").eqNullSafe(True)
     is_scored = is_held_out | F.col("is_low").isNull()
 
-    model = fit_sentiment(surveys.where(~is_scored))
-    model.write().overwrite().save(str(folder / "sentiment_model"))
-    scored = score_comments(surveys.where(is_scored), model)
+    model_path = str(folder / "sentiment_model")
+    fit_sentiment(surveys.where(~is_scored)).write().overwrite().save(model_path)
+    scored = score_comments(surveys.where(is_scored), model_path)
     scored = overwrite_table(scored, folder, "sentiment_scores")
     report_evaluation(area_under_curve(scored), folder, "sentiment")
     return scored

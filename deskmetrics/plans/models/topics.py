@@ -1,7 +1,7 @@
 """The recurring subjects of survey comments.
 
 Comments are too short for per-document topic mixtures to be reliable, so subjects are found among
-the words instead: a subject is a community of words that tend to be used together. That takes two
+the words instead: a subject is a community of words that tend to be used together. That takes a few
 passes over the comments, and the number of subjects follows from the data.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import RATINGS, has_low_rating, has_valid_rating
@@ -36,14 +36,13 @@ KEYWORDS = 8
 
 
 def worded_surveys(surveys: DataFrame) -> DataFrame:
-    """The ``csat_rating`` and distinct ``words``, stop words aside, of each distinct comment row."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    """The ``csat_rating`` and the distinct ``words`` of each distinct survey that has any."""
     distinct = surveys.where(has_letter("comments")).distinct()
-    return distinct.select("csat_rating", F.array_except(words("comments"), stop_words).alias("words"))
+    return distinct.select("csat_rating", F.array_distinct(words("comments")).alias("words"))
 
 
 def subject_vocabulary(comments: DataFrame) -> list[str]:
-    """The commonest words, in that order, leaving out those that mainly tell how a member felt."""
+    """The commonest words, in that order, without stop words and those that only show a mood."""
     rated = F.count_if(has_valid_rating())
     shares = F.array(*(ratio(F.count_if(F.col("csat_rating") == r), rated) for r in RATINGS))
     usual = comments.agg(shares).scalar()
@@ -54,6 +53,7 @@ def subject_vocabulary(comments: DataFrame) -> list[str]:
         .groupBy("word")
         .agg(F.count("*").alias("comments"), rated.alias("rated"), shares.alias("shares"))
         .where(F.col("comments") >= MIN_COMMENTS_PER_WORD)
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .withColumn("usual", usual)
         .where((F.col("rated") == 0) | (distance < MOOD_DISTANCE + sampling_noise))
         .orderBy(F.desc("comments"), "word")
@@ -61,10 +61,19 @@ def subject_vocabulary(comments: DataFrame) -> list[str]:
     return [row.word for row in commonest.take(VOCABULARY_SIZE)]
 
 
-def word_affinities(comments: DataFrame, vocabulary: Sequence[str], count: int) -> np.ndarray:
-    """The correlation between each two words over ``count`` comments, or 0 where it is weak."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "used", binary=True)
-    (matrix,) = Correlation.corr(vectorizer.transform(comments), "used").first()
+def _words_among(wanted: Sequence[str]) -> Column:
+    return F.size(F.filter("words", lambda word: word.isin(*wanted)))
+
+
+def word_affinities(comments: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
+    """The correlation between the use of each two words, or 0 where it is weak."""
+    # Comments that say next to nothing would make all words look related, by lacking all of them.
+    telling = comments.where(_words_among(vocabulary) >= 2)
+    count = telling.count()
+    if count < 2:
+        return np.zeros((len(vocabulary), len(vocabulary)))
+    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "used")
+    (matrix,) = Correlation.corr(vectorizer.transform(telling), "used").first()
     affinity = np.nan_to_num(matrix.toArray())
     np.fill_diagonal(affinity, 0)
     return np.where(affinity > max(MIN_CORRELATION, 6 / np.sqrt(count)), affinity, 0)
@@ -84,20 +93,19 @@ def communities(affinity: np.ndarray) -> list[list[int]]:
     return [group for group in groups if group]
 
 
-def discover_subjects(comments: DataFrame, count: int) -> list[list[str]]:
+def discover_subjects(comments: DataFrame) -> list[list[str]]:
     """The words of each subject, commonest first."""
     vocabulary = subject_vocabulary(comments)
     if len(vocabulary) < MIN_WORDS_PER_SUBJECT:
         return []
-    groups = communities(word_affinities(comments, vocabulary, count))
+    groups = communities(word_affinities(comments, vocabulary))
     return [[vocabulary[i] for i in group] for group in groups if len(group) >= MIN_WORDS_PER_SUBJECT]
 
 
 def with_subject(comments: DataFrame, subjects: Sequence[Sequence[str]]) -> DataFrame:
     """Add ``topic``: the number, from 1, of the subject with most words in the comment, else 0."""
-    hits = [F.size(F.array_intersect("words", F.lit(list(subject)))) for subject in subjects]
     best = F.array_position("hits", F.array_max("hits")) - 1
-    counted = comments.withColumn("hits", F.array(F.lit(0), *hits))
+    counted = comments.withColumn("hits", F.array(F.lit(0), *map(_words_among, subjects)))
     return counted.withColumn("topic", best.cast("int")).drop("hits")
 
 
@@ -110,7 +118,7 @@ def comment_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     comments, seen = materialize_measured(
         worded_surveys(Desk(spark, data_dir).surveys), comments=F.count("*")
     )
-    subjects = discover_subjects(comments, seen["comments"])
+    subjects = discover_subjects(comments)
     listed = literal_rows(spark, list(enumerate([[], *subjects])), "topic int, words array<string>")
     stored = overwrite_table(listed.coalesce(1), folder, "topic_words")
 

@@ -14,7 +14,7 @@ from deskmetrics.operators.effects import crossed_effects
 from deskmetrics.operators.ordered import scan_in_order, total_after, total_before
 from deskmetrics.operators.tickets import per_survey_key, rated_tickets, with_agent
 from deskmetrics.sources.schemas import SURVEY_KEY
-from deskmetrics.sources.sinks import materialize_measured
+from deskmetrics.sources.sinks import materialize, materialize_measured
 from deskmetrics.sources.tables import Desk
 
 
@@ -32,7 +32,7 @@ def rating_against_wait(tickets: DataFrame, agents: DataFrame, surveys: DataFram
         .agg(*(F.count_if(F.col("csat_rating") == int(rating)).alias(rating) for rating in scale))
     )
     rated = per_survey_key(tickets.where(resolution_seconds() >= 0)).join(answers, list(SURVEY_KEY))
-    waits = (
+    waits = materialize(
         with_agent(rated, agents, "team", skew_from=tickets)
         .groupBy("team", resolution_seconds())
         .agg(*sums(*scale))

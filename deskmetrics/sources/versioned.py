@@ -13,6 +13,7 @@ A table has one writer at a time. Nothing is ever deleted; see :meth:`VersionedT
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +63,10 @@ class VersionedTable:
         """The partitions that hold rows."""
         return set(self._folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` belong to."""
-        return {part for (part,) in rows.select(self._partition).distinct().collect()}
+    def partitions_of(self, *tables: DataFrame) -> set[int]:
+        """The partitions that the rows of ``tables`` belong to."""
+        parts = reduce(DataFrame.union, (rows.select(self._partition) for rows in tables))
+        return {part for (part,) in parts.distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later changes don't affect them."""
@@ -75,11 +77,11 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(rows, self.partitions, version)
+        self._commit(self._gathered(rows), self.partitions, version)
 
     def append(self, rows: DataFrame, version: int | None = None, **notes: str) -> None:
         """Add ``rows``, and record ``notes`` in the same step."""
-        self._commit(rows, set(), version, **notes)
+        self._commit(self._gathered(rows), set(), version, **notes)
 
     def merge(
         self,
@@ -94,13 +96,11 @@ class VersionedTable:
         is deleted. Only the partitions of the two are read and rewritten. Both are evaluated more
         than once, so cache what is costly.
         """
-        touched = self.partitions_of(rows)
-        if replacing is not None:
-            touched |= self.partitions_of(replacing)
+        touched = self.partitions_of(rows, *([] if replacing is None else [replacing]))
         if touched:
             outdated = (rows if replacing is None else replacing).select(*keys)
             kept = join_null_safe(self.read(touched), outdated, keys, "left_anti")
-            self._commit(kept.unionByName(rows.select(*self.schema.names)), touched, version)
+            self._commit(self._placed(kept).union(self._gathered(rows)), touched, version)
 
     def retired(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove."""
@@ -126,14 +126,21 @@ class VersionedTable:
         names = (self.path / "data" / write).names()
         return [int(name.split("=")[1]) for name in names if name.startswith(f"{_PART}=")]
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._partition.alias(_PART))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Otherwise every task writes a small file into every partition. Unlike repartitioning,
+        # rebalancing splits a large partition between tasks.
+        return self._placed(rows).hint("rebalance", _PART)
+
     def _commit(
-        self, rows: DataFrame, replaced: set[int], version: int | None, **notes: str
+        self, placed: DataFrame, replaced: set[int], version: int | None, **notes: str
     ) -> None:
         version = self.version + 1 if version is None else version
         if version <= self.version:
             return
         write = uuid.uuid4().hex
-        placed = rows.select(*self.schema.names, self._partition.alias(_PART))
         placed.write.partitionBy(_PART).parquet(str(self.path / "data" / write))
         folders = {part: names for part, names in self._folders.items() if part not in replaced}
         for part in self._parts_written(write):

@@ -45,6 +45,8 @@ class Episodes:
         )
         earliest_end = (F.min("created_at") - self.gap).alias("ended_at")
         (earliest,) = self.table.partitions_of(tickets.agg(earliest_end))
+        if earliest is None:
+            return
         within_reach = self.table.read([part for part in self.table.partitions if part >= earliest])
         stored = within_reach.join(spans, "member_id", "left_semi")
 

@@ -1,9 +1,11 @@
 """Building small desks and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from deskmetrics.jobs import Job, equivalent_sql
+from deskmetrics.operators import ordered
+from deskmetrics.sources.folders import SharedPath
 from deskmetrics.sources.schemas import SCHEMAS
 
 
@@ -51,6 +56,37 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(db.sql(sql))
 
 
+def expected_rows(job: Job, data_dir: str) -> pa.Table:
+    return run_sql(equivalent_sql(job), data_dir)
+
+
+@contextmanager
+def large_table_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the plans of large ones: nothing is broadcast, and groups are cut."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with mock.patch.object(ordered, "CUT_SPACING", 4):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_before_commit(table: str, version: int):
+    """Stop when that version of a table has its data written but has not yet taken effect."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        if path.uri.endswith(f"/{table}/versions/{version:010d}.json"):
+            raise Stopped
+        create_text(path, text)
+
+    return mock.patch.object(SharedPath, "create_text", create_or_stop)
+
+
 def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows in a canonical order, in which floats decide last."""
     if isinstance(rows, DataFrame):
