@@ -3,5 +3,3 @@
 A job is a function of ``(spark, data_dir)`` that reads the desk's tables and returns a DataFrame.
 Beside each job stands the transformation it runs, which takes and returns DataFrames.
 """
-
-__version__ = "0.1.0"

@@ -1,6 +1,6 @@
 """Strict parsing of dates, times and labels, and splitting comments into words."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -32,6 +32,11 @@ def canonical_label(text: Column | str, labels: Sequence[str]) -> Column:
     return F.try_element_at(by_spelling, folded)
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, in order and joined by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+
+
 def has_letter(text: Column | str) -> Column:
     """Whether the text holds a letter of any script."""
     return as_column(text).rlike(r"\p{L}")

@@ -6,14 +6,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from deskmetrics.plans.cases import links
+from deskmetrics.plans.cases import incidents, links
 from deskmetrics.plans.dashboard import cube, heatmaps, refresh, reports, wide_table
 from deskmetrics.plans.demand import arrivals
-from deskmetrics.plans.ingest import member_list, survey_json, ticket_csv
+from deskmetrics.plans.ingest import agent_roster, member_list, survey_json, ticket_csv
 from deskmetrics.plans.maintenance import assignments, backfill, incremental, upserts
 from deskmetrics.plans.members import profiles, reach, repeat_contacts
 from deskmetrics.plans.models import forecast, routing, segments, sentiment, ticket_outcomes, topics
-from deskmetrics.plans.quality import audits, profiling, validation
+from deskmetrics.plans.quality import audits, logs, profiling, validation
 from deskmetrics.plans.satisfaction import ratings, response, terms
 from deskmetrics.plans.sla import backlog, resolution_times, targets, trends
 from deskmetrics.plans.workforce import handoffs, performance, workload
@@ -44,10 +44,12 @@ JOBS: tuple[Job, ...] = (
     wide_table.wide_table_publish,
     wide_table.wide_table_preview,
     wide_table.csv_sample_export,
+    incidents.incident_impact,
     links.linked_ticket_cases,
     links.ticket_origin_chains,
     arrivals.hourly_arrival_profile,
     arrivals.volume_anomalies,
+    agent_roster.agent_typed_load,
     member_list.member_typed_load,
     survey_json.survey_json_ingest,
     ticket_csv.ticket_csv_ingest,
@@ -73,12 +75,15 @@ JOBS: tuple[Job, ...] = (
     topics.comment_topics,
     audits.survey_match_audit,
     audits.report_inflation_audit,
+    logs.change_feed_audit,
+    logs.roster_drift_audit,
     profiling.source_column_profile,
     validation.ticket_validation,
     ratings.csat_resolution_correlation,
     ratings.agent_csat_adjusted,
     ratings.csat_bootstrap_intervals,
     response.survey_invite_sample,
+    response.demo_surveys,
     response.survey_response_rates,
     response.weighted_csat,
     terms.comment_term_ratings,
@@ -93,6 +98,7 @@ JOBS: tuple[Job, ...] = (
     trends.team_sla_as_of,
     trends.sla_change_drivers,
     handoffs.ticket_lifecycle,
+    handoffs.handoff_cost,
     handoffs.agent_handoff_rank,
     performance.case_mix_adjusted_sla,
     performance.top_agents_per_team,

@@ -1 +1 @@
-"""DataFrame operators shared by the jobs. Each expects one key to hold a large share of the rows."""
+"""DataFrame operators shared by the jobs. Each expects one key to hold many of the rows."""

@@ -19,6 +19,9 @@ from deskmetrics.operators.sizing import is_small, shuffle_partitions
 _SAMPLE_ROWS_PER_TASK = 100
 _SAMPLE_ROWS_PER_SPLIT = 25
 
+_GRID = ("_rows", "_cols")
+_CELL = ("_row", "_col")
+
 HotKeys = dict[tuple, int]
 
 
@@ -74,36 +77,72 @@ def left_join_many(
     return salted_left_join(rows, matches, keys, hot_left, hot_right)
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``. Null equals null."""
+    return _filter_by_keys(rows, wanted.select(*keys), keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys don't occur in ``unwanted``. Null equals null."""
+    return _filter_by_keys(rows, unwanted.select(*keys), keys, "left_anti")
+
+
+def narrowed_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` without what can't match ``rows`` if their keys are few, and otherwise all of it.
+
+    The left side of a left join can't be broadcast however small it is, but this way it still
+    spares the right side a shuffle.
+    """
+    return having_keys(table, rows, keys) if is_small(rows.select(*keys)) else table
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
-    """``left.join(right, keys, "left")`` with each hot key spread over a grid of tasks.
+    """``left.join(right, keys, "left")`` with the given keys salted.
 
-    A left row takes one row of its key's grid and a right row one column, so every pair meets in
-    exactly one cell. The keys of ``hot_right`` must occur in ``right``.
+    The keys of ``hot_right`` must occur in ``right``.
     """
     if not hot_left and not hot_right:
         return left.join(right, list(keys), "left")
+    matches = right.dropna(subset=list(keys)).withColumn("_found", F.lit(True))
+    left_cells, right_cells = _onto_grids(left, matches, keys, hot_left, hot_right)
+    return (
+        left_cells.join(right_cells, [*keys, *_CELL], "left")
+        # A key with several columns has matches somewhere, so its empty cells are not misses.
+        .where(F.col("_found") | (F.col("_cols") == 1))
+        .drop(*_CELL, *_GRID, "_found")
+    )
+
+
+def _filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    if is_small(listed):
+        return join_null_safe(rows, F.broadcast(listed), keys, how)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return join_null_safe(rows, listed.distinct(), keys, how)
+    left_cells, right_cells = _onto_grids(rows, listed.distinct(), keys, hot, {})
+    return join_null_safe(left_cells, right_cells, [*keys, *_CELL], how).drop(*_CELL, *_GRID)
+
+
+def _onto_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key over a grid of cells; any other key has a single cell.
 
+    A left row goes to one row of its key's grid and a right row to one column, so every pair meets
+    in exactly one cell.
+    """
     shapes = [(*key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left | hot_right]
     schema = left.select(*keys).schema.toNullable().add("_rows", "integer").add("_cols", "integer")
     grids = F.broadcast(literal_rows(left.sparkSession, shapes, schema))
 
     def with_grid(side: DataFrame) -> DataFrame:
-        return join_null_safe(side, grids, keys, "left").fillna(1, ["_rows", "_cols"])
+        return join_null_safe(side, grids, keys, "left").fillna(1, list(_GRID))
 
     left_cells = with_grid(left).withColumns({"_row": _one_of("_rows"), "_col": _each_of("_cols")})
-    right_cells = (
-        with_grid(right.dropna(subset=list(keys)))
-        .withColumns({"_col": _one_of("_cols"), "_row": _each_of("_rows"), "_found": F.lit(True)})
-        .drop("_rows", "_cols")
-    )
-    return (
-        left_cells.join(right_cells, [*keys, "_row", "_col"], "left")
-        # A key with several columns has matches somewhere, so its empty cells are not misses.
-        .where(F.col("_found") | (F.col("_cols") == 1))
-        .drop("_row", "_col", "_rows", "_cols", "_found")
-    )
+    right_cells = with_grid(right).withColumn("_col", _one_of("_cols"))
+    return left_cells, right_cells.withColumn("_row", _each_of("_rows")).drop(*_GRID)
 
 
 def _one_of(count: str) -> Column:

@@ -1,4 +1,4 @@
-"""The steps that most jobs start with: dropping copies and attaching agents, members and surveys."""
+"""The first steps of most jobs: dropping copies and attaching agents, members and surveys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.graph import connected_components, follow_to_roots
-from deskmetrics.operators.joins import lookup
+from deskmetrics.operators.joins import lookup, narrowed_for
 from deskmetrics.operators.tickets import distinct_tickets
 from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
@@ -14,7 +14,7 @@ def group_into_cases(links: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every linked id with its case: the case's least id, its size and its first opening."""
     labels = connected_components(links.select("ticket_id", "parent_ticket_id").toDF("a", "b"))
     labels = labels.select(F.col("node").alias("ticket_id"), F.col("component").alias("case_id"))
-    openings = distinct_tickets(tickets.join(labels, "ticket_id", "left_semi"), "created_at")
+    openings = distinct_tickets(narrowed_for(tickets, labels, ["ticket_id"]), "created_at")
     cases = (
         labels.join(openings, "ticket_id", "left")
         .groupBy("case_id")
@@ -39,9 +39,8 @@ def current_parents(links: DataFrame) -> DataFrame:
 def trace_origins(links: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every ticket that has a parent, with the ticket at the end of its chain and its agent."""
     chains = follow_to_roots(current_parents(links))
-    agents = tickets.groupBy(F.col("ticket_id").alias("root")).agg(
-        F.first("agent_id").alias("origin_agent_id")
-    )
+    agents = tickets.select("ticket_id", "agent_id").toDF("root", "origin_agent_id")
+    agents = narrowed_for(agents, chains, ["root"]).distinct()
     return lookup(chains, agents, ["root"]).select(
         F.col("node").alias("ticket_id"),
         F.col("root").alias("origin_ticket_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.clock import month_of
 from deskmetrics.functions.measures import resolution_seconds, sla_met
 from deskmetrics.functions.ratios import percent, ratio, sums
+from deskmetrics.functions.text import names_where
 from deskmetrics.operators.tickets import surveyed_tickets, with_agent
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.sinks import overwrite_table
@@ -42,7 +43,7 @@ def _additive_measures(tickets: DataFrame, agents: DataFrame, surveys: DataFrame
             *sums("seconds", "sla_met", "ratings", "rating_sum"),
         )
     )
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in FILTERS))
+    grouped_by = names_where({name: F.grouping(name) == 0 for name in FILTERS})
     tokens = [F.when(F.grouping(name) == 0, _token(name)).otherwise(_ANY) for name in FILTERS]
     return finest.cube(*FILTERS).agg(
         grouped_by.alias("grouped_by"),

@@ -9,11 +9,12 @@ from deskmetrics.sources.catalog import create_database, publish_view, report_sc
 from deskmetrics.sources.csv_extract import read_extract, write_extract
 from deskmetrics.sources.folders import SharedPath, output_folder
 from deskmetrics.sources.schemas import SURVEY_KEY
+from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
 
 DATABASE = "support_desk"
 WIDE_TABLE = "dashboard_data"
-MAX_EXTRACT_ROWS = 100_000
+MAX_EXTRACT_ROWS = 10_000
 
 # The columns of the wide table, in order.
 WIDE_COLUMNS = (
@@ -69,26 +70,23 @@ def first_wide_rows(
 ) -> DataFrame:
     """The first ``rows`` wide rows by ticket id, rating and comment.
 
-    Every ticket row gives at least one wide row, so only the tickets of the first ``rows`` ticket
-    rows can contribute. Each table is narrowed to those while it is scanned, and none is shuffled.
+    Every ticket row, and every survey that matches one, gives at least one wide row. So the first
+    ``rows`` of each are enough, and the large tables are scanned but never shuffled.
     """
     if rows > MAX_EXTRACT_ROWS:
         raise ValueError(f"an extract holds at most {MAX_EXTRACT_ROWS} rows")
-    leading = F.broadcast(tickets.orderBy("ticket_id").limit(rows))
+    order = ("ticket_id", "csat_rating", "comments")
+    leading = materialize(tickets.orderBy("ticket_id").limit(rows))
 
-    def narrowed(table: DataFrame, key: str) -> DataFrame:
-        return table.join(leading.select(key), key, "left_semi")
+    def matching(table: DataFrame, *keys: str) -> DataFrame:
+        return table.join(F.broadcast(leading), list(keys), "left_semi")
 
-    order = ("ticket_id", "csat_rating", "comments")
     wide = (
-        narrowed(tickets, "ticket_id")
-        .join(narrowed(surveys, "ticket_id"), list(SURVEY_KEY), "left")
-        .orderBy(*order)
-        .limit(rows)
-        .join(narrowed(agents, "agent_id"), "agent_id", "left")
-        .join(narrowed(members, "member_id"), "member_id", "left")
+        leading.join(matching(agents, "agent_id"), "agent_id", "left")
+        .join(matching(members, "member_id"), "member_id", "left")
+        .join(matching(surveys, *SURVEY_KEY).orderBy(*order).limit(rows), list(SURVEY_KEY), "left")
     )
-    return with_sla_measures(wide).select(*WIDE_COLUMNS).repartition(1).sortWithinPartitions(*order)
+    return with_sla_measures(wide).select(*WIDE_COLUMNS).orderBy(*order).limit(rows)
 
 
 def save_wide_table(
@@ -102,7 +100,9 @@ def save_wide_table(
 
 
 def database_folder(spark: SparkSession, output_dir: str | None, database: str) -> SharedPath:
-    """The folder that holds the tables of ``database``."""
+    """The folder for the tables of ``database``: in ``output_dir``, or where it already lies."""
+    if output_dir is None and spark.catalog.databaseExists(database):
+        return SharedPath(spark, spark.catalog.getDatabase(database).locationUri)
     return output_folder(spark, output_dir, "dashboard") / f"{database}.db"
 
 

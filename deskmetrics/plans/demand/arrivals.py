@@ -23,6 +23,7 @@ def arrivals_by_hour(tickets: DataFrame) -> DataFrame:
     first_day, last_day = map(F.unix_date, opening_days(tickets))
     day = F.date_from_unix_date(F.floor(F.col("hour_number") / 24).cast("int"))
     p90_position = F.ceil(F.count("*") * 9 / 10).cast("int")
+    p90 = F.element_at(F.sort_array(F.collect_list("tickets")), p90_position)
     return (
         fill_gaps(hourly, ["channel"], "hour_number", first_day * 24, last_day * 24 + 23)
         .groupBy(
@@ -33,7 +34,7 @@ def arrivals_by_hour(tickets: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days"),
             F.avg("tickets").alias("avg_tickets"),
-            F.element_at(F.sort_array(F.collect_list("tickets")), p90_position).alias("p90_tickets"),
+            p90.alias("p90_tickets"),
             F.max("tickets").alias("max_tickets"),
         )
     )

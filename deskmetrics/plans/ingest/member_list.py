@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.text import canonical_label, parse_date
+from deskmetrics.functions.text import canonical_label, names_where, parse_date
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.schemas import GENDERS
 from deskmetrics.sources.sinks import overwrite_table
@@ -22,13 +22,11 @@ def clean_members(members: DataFrame) -> DataFrame:
         "state": F.when(state.rlike(r"\A[A-Za-z]{2}\z"), F.upper(state)),
         "join_date": parse_date("join_date"),
     }
-    rejections = [
-        F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in cleaned.items()
-    ]
+    rejected = {name: F.col(name).isNotNull() & value.isNull() for name, value in cleaned.items()}
     return members.select(
         "member_id",
         *(value.alias(name) for name, value in cleaned.items()),
-        F.concat_ws(",", *rejections).alias("rejected"),
+        names_where(rejected).alias("rejected"),
     )
 
 

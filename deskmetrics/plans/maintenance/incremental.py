@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.clock import day_of
 from deskmetrics.functions.measures import sla_met
 from deskmetrics.functions.ratios import sums
+from deskmetrics.operators.joins import having_keys, narrowed_for
 from deskmetrics.operators.tickets import distinct_tickets, is_delete, latest_changes
 from deskmetrics.plans.dashboard.wide_table import widen
 from deskmetrics.sources.folders import output_folder
@@ -31,9 +32,8 @@ def refresh_wide_table(
     """
     changes = materialize(latest_changes(updates))
     tickets = changes.where(~is_delete()).select(*TICKET_COLUMNS)
-    # The small side of a left join can't be broadcast, but it can narrow the large sides first.
-    members = members.join(tickets.select("member_id").distinct(), "member_id", "left_semi")
-    surveys = surveys.join(tickets, "ticket_id", "left_semi")
+    members = narrowed_for(members, tickets, ["member_id"])
+    surveys = narrowed_for(surveys, tickets, ["ticket_id"])
     fresh = materialize(widen(tickets, agents, members, surveys))
     table.merge(fresh, ["ticket_id"], replacing=changes)
 
@@ -53,9 +53,8 @@ def restated_days(stored: DataFrame, tickets: DataFrame, updates: DataFrame) ->
 
     The changed tickets' old rows are subtracted and their new ones added; no day is recounted.
     """
-    changes = latest_changes(updates)
-    added = daily_counts(changes.where(~is_delete()))
-    removed = daily_counts(tickets.join(changes, "ticket_id", "left_semi"))
+    added = daily_counts(latest_changes(updates).where(~is_delete()))
+    removed = daily_counts(having_keys(tickets, updates, ["ticket_id"]))
     differences = (
         added.unionByName(removed.withColumns({name: -F.col(name) for name in DAILY_COUNTS}))
         .groupBy("date")

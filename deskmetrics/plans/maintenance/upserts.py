@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.joins import narrowed_for
 from deskmetrics.operators.tickets import CHANGE_ORDER, is_delete, latest_changes
 from deskmetrics.plans.ingest.survey_json import parse_survey_messages
 from deskmetrics.sources.folders import SharedPath, output_folder
@@ -38,7 +39,7 @@ def _merge_newer(
     position = F.struct(*order)
     with cached(changes):
         applied = (
-            table.read(table.partitions_of(changes))
+            narrowed_for(table.read(table.partitions_of(changes)), changes, keys)
             .where(F.col(order[-1]).isNotNull())
             .select(*keys, position.alias("applied"))
         )

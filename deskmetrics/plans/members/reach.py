@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import day_of
-from deskmetrics.operators.series import fill_gaps
 from deskmetrics.operators.tickets import distinct_tickets
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.sinks import overwrite_table
@@ -26,32 +25,27 @@ def daily_member_sketches(tickets: DataFrame) -> DataFrame:
     """Per day, the number of ``tickets`` and a sketch of the distinct ``members``."""
     # Ids are hashed because the sketch would skip one that is empty text.
     member = F.when(F.col("member_id").isNotNull(), F.xxhash64("member_id"))
-    return (
-        distinct_tickets(tickets, day_of("created_at").alias("day"), member.alias("member"))
-        .groupBy("day")
-        .agg(F.count("*").alias("tickets"), F.hll_sketch_agg("member", SKETCH_BITS).alias("members"))
+    rows = distinct_tickets(tickets, day_of("created_at").alias("day"), member.alias("member"))
+    return rows.groupBy("day").agg(
+        F.count("*").alias("tickets"), F.hll_sketch_agg("member", SKETCH_BITS).alias("members")
     )
 
 
 def trailing_members(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Estimated distinct members over the ``spans`` days ending on each day, from sketches alone."""
-    first_day, last_day = (sketches.agg(end("day")).scalar() for end in (F.min, F.max))
+    """Estimated distinct members over the ``spans`` days ending on each calendar day."""
     age = F.col("age")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("members")), True)).alias(
-            f"members_{days}d"
-        )
-        for days in spans
-    ]
+
+    def estimate(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < days, F.col("members")), True)
+        return F.hll_sketch_estimate(merged).alias(f"members_{days}d")
+
     covered = (
         sketches.withColumn("age", F.explode(F.lit(list(range(max(spans))))))
-        .withColumn("day", F.date_add("day", age))
-        .where(F.col("day") <= last_day)
-        .groupBy("day")
-        .agg(F.sum(F.when(age == 0, F.col("tickets")).otherwise(0)).alias("tickets"), *estimates)
+        .groupBy(F.date_add("day", age).alias("day"))
+        .agg(F.sum(F.when(age == 0, F.col("tickets"))).alias("tickets"), *map(estimate, spans))
     )
-    series = fill_gaps(covered.withColumn("desk", F.lit("all")), ["desk"], "day", first_day, last_day)
-    return series.drop("desk")
+    span = sketches.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    return span.select(F.explode("days").alias("day")).join(covered, "day", "left").fillna(0)
 
 
 def heavy_members(tickets: DataFrame, min_share: float = 0.002) -> DataFrame:

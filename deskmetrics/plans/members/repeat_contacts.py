@@ -66,17 +66,19 @@ def channel_switches(tickets: DataFrame, within: timedelta = RETURN_WINDOW) -> D
     )
     switches = (
         contacts.where(F.col("created_at") <= F.col("before.created_at") + within)
-        .groupBy(F.col("before.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
+        .withColumns({"from_channel": F.col("before.channel"), "to_channel": F.col("channel")})
+        .groupBy("from_channel", "to_channel")
         .agg(
             F.count("*").alias("pairs"),
             F.sum(seconds_between("before.created_at", "created_at")).alias("gap_seconds"),
         )
     )
+    from_same_channel = F.sum("pairs").over(Window.partitionBy("from_channel"))
     return switches.select(
         "from_channel",
         "to_channel",
         "pairs",
-        percent("pairs", F.sum("pairs").over(Window.partitionBy("from_channel"))).alias("share_pct"),
+        percent("pairs", from_same_channel).alias("share_pct"),
         ratio("gap_seconds", F.col("pairs") * 3600).alias("avg_gap_hours"),
     )
 

@@ -72,7 +72,8 @@ class OffsetModel:
         variance = predicted * (1 - predicted) if spec.is_binary else F.lit(1.0)
         for key, shrinkage in spec.offsets.items():
             offset = F.sum(F.col("label") - predicted) / (F.sum(variance) + shrinkage)
-            learned = model.score(rows.dropna(subset=[key])).groupBy(key).agg(offset.alias("offset"))
+            scored = model.score(rows.dropna(subset=[key]))
+            learned = scored.groupBy(key).agg(offset.alias("offset"))
             stored = overwrite_table(learned, folder, f"{key}_offsets")
             model = cls(spec, coefficients, {**model.offsets, key: stored})
         return model

@@ -41,6 +41,10 @@ HANDOVER_COST = 0.3
 # An agent offers up to this many times an even share of a channel's open tickets.
 CAPACITY_FACTOR = 3
 
+_QUEUE = ["pool", "agent_id"]
+_MOST_URGENT = ["patience", "created_at", "ticket_id"]
+_CHEAPEST = ["cost", "agent_id", "place"]
+
 
 def _pool() -> Column:
     return F.coalesce(canonical_label("channel", CHANNELS), F.lit("Other")).alias("pool")
@@ -55,8 +59,8 @@ def queued_tickets(tickets: DataFrame) -> DataFrame:
     """Open tickets with their ``pool`` and ``place`` in their agent's queue, most urgent first."""
     priority = F.array_position(F.lit(list(PRIORITIES)), canonical_label("priority", PRIORITIES))
     still_open = tickets.where("closed_at IS NULL").drop("closed_at", "status").distinct()
-    still_open = still_open.select("*", _pool(), (-F.coalesce(priority, F.lit(0))).alias("patience"))
-    return _ranked(still_open, "place", ["pool", "agent_id"], ["patience", "created_at", "ticket_id"])
+    patience = (-F.coalesce(priority, F.lit(0))).alias("patience")
+    return _ranked(still_open.select("*", _pool(), patience), "place", _QUEUE, _MOST_URGENT)
 
 
 def agent_costs(
@@ -78,7 +82,7 @@ def agent_costs(
 
 
 def cheapest_places(costs: DataFrame, queued: DataFrame) -> DataFrame:
-    """For each pool, as many ``(agent_id, place)`` pairs as it has open tickets, with their cost."""
+    """For each pool, as many ``(agent_id, place)`` pairs as it has open tickets, with costs."""
     demand = queued.groupBy("pool").agg(F.count("*").alias("wanted"))
     supply = costs.groupBy("pool").agg(F.count("*").alias("agents"))
     held = queued.groupBy("pool", "agent_id").agg(F.count("*").alias("held"))
@@ -89,13 +93,13 @@ def cheapest_places(costs: DataFrame, queued: DataFrame) -> DataFrame:
     handover = F.when(F.col("place") >= F.col("held"), HANDOVER_COST).otherwise(0.0)
     offered = materialize(
         lookup(costs, materialize(demand.join(supply, "pool")), ["pool"])
-        .join(held, ["pool", "agent_id"], "left")
+        .join(held, _QUEUE, "left")
         .join(load, "agent_id", "left")
         .fillna(0, ["held", "load"])
         .withColumn("place", F.explode(F.sequence(F.lit(0), capacity - 1)))
         .withColumn("cost", F.col("cost") + QUEUE_PLACE_COST * ahead + handover)
     )
-    ranked = _ranked(offered, "choice", ["pool"], ["cost", "agent_id", "place"])
+    ranked = _ranked(offered, "choice", ["pool"], _CHEAPEST)
     return ranked.where("choice < wanted").select("pool", "agent_id", "place", "cost")
 
 
@@ -105,15 +109,11 @@ def assign_tickets(queued: DataFrame, places: DataFrame) -> DataFrame:
     A ticket whose present place was chosen stays. The others take the vacant places, the most
     urgent ticket the cheapest.
     """
-    seat = ["pool", "agent_id", "place"]
+    seat = [*_QUEUE, "place"]
     recommended = F.col("agent_id").alias("recommended_agent_id")
     staying = queued.join(places, seat, "left_semi").select("*", recommended)
-    moving = _ranked(
-        queued.join(places, seat, "left_anti"), "turn", ["pool"], ["patience", "created_at", "ticket_id"]
-    )
-    vacant = _ranked(
-        places.join(queued, seat, "left_anti"), "turn", ["pool"], ["cost", "agent_id", "place"]
-    )
+    moving = _ranked(queued.join(places, seat, "left_anti"), "turn", ["pool"], _MOST_URGENT)
+    vacant = _ranked(places.join(queued, seat, "left_anti"), "turn", ["pool"], _CHEAPEST)
     moved = moving.join(vacant.select("pool", "turn", recommended), ["pool", "turn"], "left")
     return materialize(staying.unionByName(moved.drop("turn")))
 

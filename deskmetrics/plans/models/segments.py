@@ -56,17 +56,31 @@ def standardised(scaling: Mapping[str, tuple[float, float]]) -> Column:
 
 
 def nearest_centre(centres: Centres) -> Column:
-    """The squared ``distance`` from column ``point`` to its nearest centre, and that ``segment``."""
+    """The squared ``distance`` from column ``point`` to its nearest centre, and its ``segment``."""
+
+    def distance(centre: Sequence[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
     candidates = [
-        F.struct(
-            sum((F.col("point")[i] - value) ** 2 for i, value in enumerate(centre)).alias("distance"),
-            F.lit(segment).alias("segment"),
-        )
+        F.struct(distance(centre).alias("distance"), F.lit(segment).alias("segment"))
         for segment, centre in enumerate(centres)
     ]
     return F.array_min(F.array(*candidates))
 
 
+def fill_empty_segments(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Start new segments at the worst-placed points until ``segments`` centres have members."""
+    while True:
+        centres = sorted(centres)
+        placed = points.select("point", nearest_centre(centres).alias("nearest"))
+        used, worst = placed.agg(
+            F.collect_set("nearest.segment"), F.max_by("point", "nearest.distance")
+        ).first()
+        if len(used) == segments:
+            return centres
+        centres = [*(centres[segment] for segment in used), worst]
+
+
 def fit_centres(
     members: DataFrame, segments: int, restarts: int = 3, seed: int = DEFAULT_SEED
 ) -> Centres:
@@ -85,7 +99,7 @@ def fit_centres(
         for run in range(restarts)
     ]
     best = min(runs, key=lambda run: run.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return fill_empty_segments(points, [c.tolist() for c in best.clusterCenters()], segments)
 
 
 def member_segments(

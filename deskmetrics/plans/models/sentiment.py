@@ -1,13 +1,13 @@
 """Recognising dissatisfied comments from their text alone."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import has_low_rating, has_valid_rating
-from deskmetrics.functions.ratios import ratio
 from deskmetrics.functions.text import has_letter
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.models.evaluation import report_evaluation
@@ -15,7 +15,7 @@ from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.sinks import cached, overwrite_table
 from deskmetrics.sources.tables import Desk
 
-HASHED_FEATURES = 2**16
+HASH_BUCKETS = 2**16
 
 # A token is a character of a script written without spaces, a pictograph, or a word of any other.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -33,7 +33,7 @@ def with_text_features(rows: DataFrame) -> DataFrame:
     tokens = rows.withColumn("tokens", F.regexp_extract_all(folded, F.lit(_TOKEN), 0))
     paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(tokens)
     terms = paired.withColumn("terms", F.concat("tokens", "pairs"))
-    hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=HASHED_FEATURES, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=HASH_BUCKETS, binary=True)
     scaled = Normalizer(inputCol="used", outputCol="features").transform(hashing.transform(terms))
     return scaled.select(*rows.columns, "features")
 
@@ -57,15 +57,11 @@ def score_comments(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve, from counts per probability to four decimal places."""
-    levels = scored.groupBy(F.round("low_probability", 4).alias("level")).agg(
-        F.count_if(F.col("is_low") == 1).alias("low"), F.count_if(F.col("is_low") == 0).alias("fine")
-    )
-    outranked = F.sum("fine").over(Window.orderBy("level")) - F.col("fine") / 2
-    return levels.withColumn("wins", F.col("low") * outranked).agg(
-        F.sum(F.col("low") + F.col("fine")).alias("judged_surveys"),
-        ratio(ratio(F.sum("wins"), F.sum("low")), F.sum("fine")).alias("area_under_curve"),
-    )
+    """One row with the number of rated rows and the area under their ROC curve."""
+    judged = scored.where("is_low IS NOT NULL")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="low_probability", labelCol="is_low")
+    figures = [(judged.count(), evaluator.evaluate(judged))]
+    return literal_rows(scored.sparkSession, figures, "judged_surveys bigint, area double")
 
 
 def comment_sentiment(

@@ -99,7 +99,8 @@ def discover_subjects(comments: DataFrame) -> list[list[str]]:
     if len(vocabulary) < MIN_WORDS_PER_SUBJECT:
         return []
     groups = communities(word_affinities(comments, vocabulary))
-    return [[vocabulary[i] for i in group] for group in groups if len(group) >= MIN_WORDS_PER_SUBJECT]
+    subjects = [[vocabulary[index] for index in group] for group in groups]
+    return [subject for subject in subjects if len(subject) >= MIN_WORDS_PER_SUBJECT]
 
 
 def with_subject(comments: DataFrame, subjects: Sequence[Sequence[str]]) -> DataFrame:

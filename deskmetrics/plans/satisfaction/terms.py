@@ -17,7 +17,7 @@ def ratings_by_term(surveys: DataFrame, min_surveys: int = 5) -> DataFrame:
     commented = surveys.where(has_valid_rating() & has_letter("comments"))
     low_pct = percent(F.count_if(has_low_rating()), F.count("*"))
     return (
-        commented.select("csat_rating", F.explode(F.array_distinct(words("comments"))).alias("term"))
+        commented.withColumn("term", F.explode(F.array_distinct(words("comments"))))
         .groupBy("term")
         .agg(
             F.count("*").alias("surveys"),

@@ -25,9 +25,8 @@ def percentiles_by_kind(tickets: DataFrame) -> DataFrame:
 
 def sketched_percentiles(tickets: DataFrame, agents: DataFrame) -> DataFrame:
     """Estimated percentiles per team and month, and per team with a null month for all time."""
-    timed = team_tickets(
-        tickets, agents, month_of("created_at").alias("month"), resolution_minutes().alias("minutes")
-    ).where("minutes >= 0")
+    month, minutes = month_of("created_at").alias("month"), resolution_minutes().alias("minutes")
+    timed = team_tickets(tickets, agents, month, minutes).where("minutes >= 0")
     estimates = F.percentile_approx("minutes", [p / 100 for p in PERCENTILES], SKETCH_ACCURACY)
     return timed.groupingSets([["team", "month"], ["team"]], "team", "month").agg(
         F.count("*").alias("tickets"),

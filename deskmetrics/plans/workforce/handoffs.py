@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import seconds_between
+from deskmetrics.functions.measures import resolution_minutes, sla_met
+from deskmetrics.functions.ratios import percent
 from deskmetrics.operators.graph import page_rank
 from deskmetrics.operators.ordered import previous, scan_in_order
-from deskmetrics.operators.tickets import CHANGE_ORDER, is_delete
+from deskmetrics.operators.tickets import CHANGE_ORDER, is_delete, latest_changes
 from deskmetrics.sources.tables import Desk
 
 
@@ -64,11 +66,33 @@ def rank_by_handoffs(updates: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
 
+def results_by_handoffs(updates: DataFrame) -> DataFrame:
+    """Resolution time and compliance of the feed's closed tickets, by their number of hand-offs."""
+    outcomes = updates.select("ticket_id", *CHANGE_ORDER, "op", resolution_minutes(), sla_met())
+    closed = latest_changes(outcomes).where(~is_delete()).dropna()
+    return (
+        lifecycles(updates)
+        .join(closed, "ticket_id")
+        .groupBy("handoffs")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.avg("resolution_time_min").alias("avg_resolution"),
+            percent(F.sum("sla_met"), F.count("*")).alias("sla_pct"),
+            percent(F.count_if(F.col("reopenings") > 0), F.count("*")).alias("reopened_pct"),
+        )
+    )
+
+
 def ticket_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each ticket's hand-offs, reopenings and time spent open or on hold."""
     return lifecycles(Desk(spark, data_dir).updates)
 
 
+def handoff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how resolution time, compliance and reopenings change as tickets are handed on."""
+    return results_by_handoffs(Desk(spark, data_dir).updates)
+
+
 def agent_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the agents on whom handed-on work converges, and who may be bottlenecks."""
     return rank_by_handoffs(Desk(spark, data_dir).updates)

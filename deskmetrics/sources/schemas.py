@@ -65,7 +65,7 @@ class SchemaMismatch(ValueError):
 
 
 def require_schema(table: DataFrame, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless ``table`` has every declared column of table ``name``."""
+    """Raise :class:`SchemaMismatch` unless ``table`` has the columns declared for ``name``."""
     found = dict(table.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "

@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, together with the named aggregates over all stored rows."""
     stored = materialize(rows)
-    return stored, stored.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
+    return stored, dict(zip(totals, stored.agg(*totals.values()).first()))
 
 
 @contextmanager

@@ -54,7 +54,9 @@ def _staggered_date(first: date, days_apart: int, cycle: int) -> Column:
     return F.date_add(F.lit(first), days.cast("int")).cast("string")
 
 
-def generate_agents(spark: SparkSession, count: int = AGENTS, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_agents(
+    spark: SparkSession, count: int = AGENTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A roster of ``count`` agents."""
     return spark.range(count).select(
         _id("A", F.col("id")).alias("agent_id"),

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.functions.clock import day_of
-from deskmetrics.operators.joins import join_null_safe
+from deskmetrics.operators.joins import lacking_keys
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.sources.folders import SharedPath
 
 _PART = "part"
 
+# After this many appends a partition is rewritten, so that a stream leaves no heap of small files.
+MAX_APPENDS = 50
+
 
 def by_id_range(key: str, partitions: int = 256) -> Column:
     """Partition by an id's length and first three characters, hashed to a bounded number.
@@ -81,7 +84,9 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None, **notes: str) -> None:
         """Add ``rows``, and record ``notes`` in the same step."""
-        self._commit(self._gathered(rows), set(), version, **notes)
+        crowded = {part for part, writes in self._folders.items() if len(writes) >= MAX_APPENDS}
+        rows = self.read(crowded).unionByName(rows.select(*self.schema.names))
+        self._commit(self._gathered(rows), crowded, version, **notes)
 
     def merge(
         self,
@@ -98,8 +103,7 @@ class VersionedTable:
         """
         touched = self.partitions_of(rows, *([] if replacing is None else [replacing]))
         if touched:
-            outdated = (rows if replacing is None else replacing).select(*keys)
-            kept = join_null_safe(self.read(touched), outdated, keys, "left_anti")
+            kept = lacking_keys(self.read(touched), rows if replacing is None else replacing, keys)
             self._commit(self._placed(kept).union(self._gathered(rows)), touched, version)
 
     def retired(self) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import SLA_MINUTES
-from deskmetrics.operators.joins import lookup
+from deskmetrics.operators.joins import having_keys, lacking_keys, lookup
 from deskmetrics.operators.tickets import CHANGE_ORDER, leaves_open
 from deskmetrics.sources.folders import SharedPath, output_folder
 from deskmetrics.sources.sinks import cached
@@ -65,13 +65,12 @@ class BreachMonitor:
         (now,) = updates.agg(F.greatest(F.max("changed_at"), clock).cast("string")).first()
         self.history.append(updates.withColumn("is_open", leaves_open()), batch_id, clock=now)
 
-        touched = updates.select("ticket_id").distinct()
         history = self.history.read(self.history.partitions_of(updates))
-        judged = open_at_deadline(history.join(touched, "ticket_id", "left_semi"))
-        waiting = self.pending.read().join(touched, "ticket_id", "left_anti")
+        judged = open_at_deadline(having_keys(history, updates, ["ticket_id"]))
+        waiting = lacking_keys(self.pending.read(), updates, ["ticket_id"])
         is_due = F.col("due_at") < F.lit(now).cast("timestamp_ntz")
         with cached(judged.unionByName(waiting)) as candidates:
-            self.alerts.merge(candidates.where(is_due), ["ticket_id"], touched, batch_id)
+            self.alerts.merge(candidates.where(is_due), ["ticket_id"], updates, batch_id)
             self.pending.overwrite(candidates.where(~is_due), batch_id)
 
 

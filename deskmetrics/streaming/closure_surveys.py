@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import seconds_between
-from deskmetrics.operators.joins import join_null_safe, left_join_many
+from deskmetrics.operators.joins import join_null_safe, left_join_many, narrowed_for
 from deskmetrics.operators.tickets import is_delete
 from deskmetrics.plans.ingest.survey_json import parse_survey_messages
 from deskmetrics.sources.folders import SharedPath, output_folder
@@ -81,9 +81,11 @@ class ClosureMatcher:
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Store the events not seen before, and the matches that they complete."""
         touched = self.events.partitions_of(events)
-        fresh = join_null_safe(events.distinct(), self.events.read(touched), _EVENT, "left_anti")
+        known = narrowed_for(self.events.read(touched), events, ["ticket_id"])
+        fresh = join_null_safe(events.distinct(), known, _EVENT, "left_anti")
         self.events.append(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         nearby = self.events.read({part + step for part in touched for step in (-1, 0, 1)})
+        nearby = narrowed_for(nearby, events, ["ticket_id"])
         self.matches.append(match_events(nearby, batch_id), batch_id)
 
     def report(self) -> DataFrame:

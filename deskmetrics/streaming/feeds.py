@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmetrics.operators.sizing import shuffle_partitions
 from deskmetrics.sources.folders import SharedPath
 from deskmetrics.sources.schemas import SCHEMAS
 from deskmetrics.sources.tables import Desk
 
 REPLAY_BATCHES = 3
-MAX_FILES_PER_CORE = 4
+MAX_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -24,12 +25,14 @@ class Feed:
 
     folder: SharedPath
     schema: StructType
-    files_per_batch: int
+    files_per_batch: int = 1
 
     def stream(self) -> DataFrame:
         """The files in order of arrival, a bounded number per micro-batch."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(str(self.folder))
+        # By default a file that was written over a week before it is moved in would be skipped.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        reader = self.folder.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(str(self.folder))
 
     def so_far(self) -> DataFrame:
         """What has been delivered up to now, as a static table."""
@@ -43,22 +46,25 @@ def open_feed(desk: Desk, name: str, folder: SharedPath, batches: int = REPLAY_B
     that is a single file is first cut into consecutive pieces in ``folder``.
     """
     source = SharedPath(desk.spark, desk.path(name))
-    if source.is_folder():
-        most = MAX_FILES_PER_CORE * desk.spark.sparkContext.defaultParallelism
-        files = math.ceil(len(desk.read(name).inputFiles()) / batches)
-        return Feed(source, SCHEMAS[name], min(files, most) or most)
-
-    pieces = folder / "feeds" / name
-    if not (pieces / "_SUCCESS").exists():
-        rows = desk.read(name).withColumn("position", F.col("_metadata.row_index"))
-        rows = rows.repartitionByRange(batches, "position").drop("position")
-        rows.write.mode("overwrite").parquet(str(pieces))
-        # The stream takes files by modification time, and the pieces were written in parallel.
-        files = [file for file in pieces.names() if file.endswith(".parquet")]
-        now = int(time.time())
-        for age, file in enumerate(reversed(files)):
-            (pieces / file).set_modified((now - age) * 1000)
-    return Feed(pieces, SCHEMAS[name], 1)
+    if not source.is_folder():
+        source = folder / "feeds" / name
+        if not (source / "_SUCCESS").exists():
+            _cut_into_pieces(desk.read(name), source, batches)
+    files = len(Feed(source, SCHEMAS[name]).so_far().inputFiles())
+    most = MAX_FILES_PER_TASK * shuffle_partitions(desk.spark)
+    return Feed(source, SCHEMAS[name], min(math.ceil(files / batches), most) or most)
+
+
+def _cut_into_pieces(rows: DataFrame, pieces: SharedPath, batches: int) -> None:
+    """Copy a single file's rows, in order, into enough files to keep every batch parallel."""
+    numbered = rows.withColumn("position", F.col("_metadata.row_index"))
+    cut = numbered.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), "position")
+    cut.drop("position").write.mode("overwrite").parquet(str(pieces))
+    # The stream takes files by modification time, and the pieces were written in parallel.
+    files = [file for file in pieces.names() if file.endswith(".parquet")]
+    now = int(time.time())
+    for age, file in enumerate(reversed(files)):
+        (pieces / file).set_modified((now - age) * 1000)
 
 
 def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:

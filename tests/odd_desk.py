@@ -104,7 +104,8 @@ def _updates(draw: random.Random, tickets: list[tuple]) -> list[tuple]:
         ticket_id = ids[-1] if draw.random() < 1 / 3 else draw.choice(ids)
         changed = opened[ticket_id] + HOUR * draw.choice([0, 0.5, 1, 1, 2, 30, draw.random()])
         received = changed + draw.choice([-HOUR, TICK, HOUR, HOUR + TICK, HOUR * 100])
-        image = list(_ticket(draw, ticket_id, opened[ticket_id] + HOUR * draw.choice([0, 0, -24, 1])))
+        created = opened[ticket_id] + HOUR * draw.choice([0, 0, -24, 1])
+        image = list(_ticket(draw, ticket_id, created))
         image[2] = draw.choice([image[2], None])
         image[5] = draw.choice(["M1", "M1", "", None])
         op = draw.choice(["insert", "update", "update", "update", "delete", "DELETE"])
@@ -121,8 +122,8 @@ def _messages(draw: random.Random, updates: list[tuple]) -> list[tuple]:
             "csat_rating": draw.choice([1, 3, 5, "4", "five", 3.5, 4.0, 6, None]),
             "comments": draw.choice([*COMMENTS, 12, {"text": "nested"}]),
         }
-        payload = json.dumps(answer)
-        payload = draw.choice([payload] * 12 + [None, "", payload[:-3], f"[{payload}]", payload + "x"])
+        sound = json.dumps(answer)
+        payload = draw.choice([sound] * 12 + [None, "", sound[:-3], f"[{sound}]", sound + "x"])
         delay = draw.choice([-TICK, timedelta(0), HOUR, HOUR * 72, HOUR * 72 + TICK])
         messages.append((message_id, (update[6] or update[2]) + delay, payload))
     return messages + draw.choices(messages, k=30)
@@ -169,7 +170,10 @@ def _links(draw: random.Random, ids: list[str]) -> list[tuple]:
     pairs += [(ids[90], ids[91]), (ids[91], ids[92]), (ids[92], ids[90]), (ids[93], ids[90])]
     pairs += [(ids[94], ids[94]), (ids[95], ids[96]), (ids[96], ids[95])]
     pairs += [(draw.choice(ids[100:140]), draw.choice(ids[100:160])) for _ in range(50)]
-    links = [(*pair, draw.choice(["duplicate", None]), START + HOUR * draw.randrange(2)) for pair in pairs]
+    links = [
+        (*pair, draw.choice(["duplicate", None]), START + HOUR * draw.randrange(2))
+        for pair in pairs
+    ]
     return links + draw.choices(links, k=10)
 
 

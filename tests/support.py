@@ -52,7 +52,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                db.read_parquet(str(files)).create_view(name)
         return pa.table(db.sql(sql))
 
 
@@ -107,7 +108,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
     )
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
-        columns = [[(field.name, str(field.type)) for field in t.schema] for t in (actual, expected)]
+        columns = [[(f.name, str(f.type)) for f in t.schema] for t in (actual, expected)]
         assert columns[0] == columns[1], columns
 
     def same(a, b) -> bool:

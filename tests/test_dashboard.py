@@ -1,4 +1,5 @@
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
@@ -100,6 +101,16 @@ def test_the_sla_limit_is_a_parameter(spark, tiny_desk):
     assert_same_rows(wide.where("sla_met = 1").select("ticket_id"), [("T1003",), ("T1006",)])
 
 
+def test_a_salted_report_still_reads_only_its_columns(spark, odd_desk, as_if_large, capsys):
+    reports.daily_volume(spark, odd_desk).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SPARK_PARTITION_ID" in plan
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
+        "ticket_id:string,created_at:timestamp_ntz,member_id:string",
+        "ticket_id:string,member_id:string",
+    }
+
+
 def test_refresh_replaces_a_stopped_run_and_delivers_every_report(spark, odd_desk, tmp_path):
     leftover = tmp_path / "refreshed.db" / "dashboard_data"
     frame(spark, "agents", AGENTS).write.parquet(str(leftover))

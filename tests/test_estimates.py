@@ -118,10 +118,11 @@ def raked_ticket_by_ticket(desk: str, iterations: int) -> list[tuple]:
     for margin in ["band", "gender", "channel"] * iterations:
         weights = tickets.groupby(margin, dropna=False).weight
         tickets["weight"] *= weights.transform("size") / weights.transform("sum")
-    return [
-        (t.team.iloc[0], len(t), t.rating.mean(), np.average(t.rating, weights=t.weight), t.weight.sum())
-        for _, t in tickets.dropna(subset="rating").groupby("team", dropna=False)
-    ]
+    teams = []
+    for _, own in tickets.dropna(subset="rating").groupby("team", dropna=False):
+        weighted = np.average(own.rating, weights=own.weight)
+        teams.append((own.team.iloc[0], len(own), own.rating.mean(), weighted, own.weight.sum()))
+    return teams
 
 
 def test_weighted_csat_equals_raking_every_ticket(spark, desk):

@@ -37,7 +37,8 @@ def start_jobs(request, spark, data_dir: str) -> Iterator[dict[Job, Future[Run]]
         result = job(spark, data_dir, **({"database": job.__name__} if has_database else {}))
         return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
 
-    selected = {item.callspec.params["job"] for item in request.session.items if item.cls is request.cls}
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    selected = {test.callspec.params["job"] for test in tests}
     with ThreadPoolExecutor(6) as pool:
         yield {job: pool.submit(run, job) for job in JOBS if job in selected}
         pool.shutdown(cancel_futures=True)

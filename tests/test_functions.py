@@ -2,7 +2,6 @@ from datetime import date, datetime, time, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from deskmetrics.functions import clock, measures, ratios, text
 from deskmetrics.functions.office_hours import OfficeHours
@@ -18,7 +17,7 @@ def evaluate(spark, schema, rows, *columns):
 def test_rounded_ratio_is_exact_with_halves_away_from_zero(spark):
     pairs = [(part, whole) for part in range(-45, 46) for whole in (1, 3, 8, 40, 160, 200)]
     pairs += [(2300, 160), (49_999_999, 10**10), (9 * 10**18, 10**13)]
-    exact = [(Decimal(part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) for part, whole in pairs]
+    exact = [(Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
     found = evaluate(spark, "a bigint, b bigint", pairs, ratios.rounded_ratio("a", "b"))
     assert found == [(float(value),) for value in exact]
 
@@ -42,7 +41,8 @@ def test_ratios_over_nothing_are_null(spark):
 )
 def test_resolution_time_cuts_both_ends_to_seconds(spark, created, closed, seconds, met):
     ticket = frame(spark, "support_tickets", [("T1", at(created), closed and at(closed))])
-    assert ticket.select(measures.resolution_seconds(), measures.sla_met()).first() == (seconds, met)
+    found = ticket.select(measures.resolution_seconds(), measures.sla_met()).first()
+    assert found == (seconds, met)
 
 
 def test_calendar_buckets_ignore_the_session_time_zone(spark):

@@ -21,7 +21,8 @@ NOON = at("2025-01-01 12:00")
 
 def parsed_lines(spark, lines):
     rows = [(number, "desk.csv", line) for number, line in enumerate(lines)]
-    return parse_ticket_lines(frame(spark, "ticket_export_lines", rows)).orderBy("line_id").collect()
+    parsed = parse_ticket_lines(frame(spark, "ticket_export_lines", rows))
+    return parsed.orderBy("line_id").collect()
 
 
 def parsed_payloads(spark, payloads):
@@ -102,7 +103,7 @@ def test_fields_keep_their_json_types(spark):
         (survey_json_ingest, "survey_messages", "quarantined_messages", {"payload"}),
     ],
 )
-def test_a_rerun_loads_only_what_is_new(spark, odd_desk, tmp_path, job, table, quarantine, evidence):
+def test_a_rerun_loads_only_new_rows(spark, odd_desk, tmp_path, job, table, quarantine, evidence):
     earlier = write_desk(tmp_path / "earlier", **{table: odd_tables()[table][::2]})
     for desk in (earlier, odd_desk, odd_desk):
         loaded = job(spark, desk, str(tmp_path / "out"))

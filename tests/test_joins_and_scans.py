@@ -60,6 +60,15 @@ def test_a_hot_key_on_the_right_is_spread_without_false_misses(spark, skewed, la
     assert largest_task_share(salted) < 0.4
 
 
+def test_key_filters_split_the_rows_and_are_balanced(spark, skewed, largest_task_share):
+    listed = literal_rows(spark, [(None,), (1,), (1,), (2,)], "key bigint")
+    is_listed = F.col("key").isNull() | (F.col("key") == 1)
+    assert_same_rows(joins.having_keys(skewed, listed, ["key"]), skewed.where(is_listed))
+    others = joins.lacking_keys(skewed, listed, ["key"])
+    assert_same_rows(others, skewed.where(~is_listed))
+    assert largest_task_share(others) < 0.4
+
+
 def test_a_grid_with_empty_cells_gives_each_pair_once(spark):
     left = literal_rows(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, l string")
     right = literal_rows(spark, [(1, "x"), (1, "y"), (None, "z")], "key int, r string")

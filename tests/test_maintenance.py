@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.dashboard.wide_table import wide_table_publish
 from deskmetrics.plans.maintenance import backfill, incremental, upserts
+from deskmetrics.sources import versioned
 from deskmetrics.sources.folders import SharedPath, shared_root
 from deskmetrics.sources.tables import Desk
 from deskmetrics.sources.versioned import VersionedTable
@@ -46,6 +47,14 @@ def test_a_version_is_written_once(spark, reopen):
     assert (reopen().read().count(), reopen().notes) == (4, {"source": "test"})
 
 
+def test_a_partition_is_compacted_after_many_appends(spark, reopen, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
+    for key in (3, 4):
+        reopen().append(literal_rows(spark, [(key, "x")], SCHEMA))
+    assert_same_rows(reopen().read([0]).select("key"), [(1,), (2,), (3,), (4,)])
+    assert len(reopen().read([0]).inputFiles()) == 1
+
+
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, reopen):
     first, second = reopen(), reopen()
     first.append(literal_rows(spark, [(4, "first")], SCHEMA))
@@ -64,7 +73,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_ticket_batches_may_come_in_any_order_and_again(spark, odd_desk, tmp_path):
     newest_first = sorted(odd_tables()["ticket_updates"], key=lambda row: row[2], reverse=True)
     batches = [frame(spark, "ticket_updates", newest_first[start::2]) for start in range(2)]
-    table = upserts.open_ticket_table(SharedPath(spark, str(tmp_path)), Desk(spark, odd_desk).tickets)
+    snapshot = Desk(spark, odd_desk).tickets
+    table = upserts.open_ticket_table(SharedPath(spark, str(tmp_path)), snapshot)
     for batch in batches * 2:
         upserts.merge_ticket_updates(table, batch)
     assert_same_rows(upserts.current_tickets(table), expected_rows(upserts.ticket_upsert, odd_desk))

@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 
 from deskmetrics.functions.measures import sla_met
+from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.models import features, ticket_outcomes
 from deskmetrics.plans.models.forecast import volume_forecast
 from deskmetrics.plans.models.regression import OffsetModel
 from deskmetrics.plans.models.routing import agent_routing
-from deskmetrics.plans.models.segments import member_segments
+from deskmetrics.plans.models.segments import fill_empty_segments, member_segments
 from deskmetrics.plans.models.sentiment import comment_sentiment, score_comments
 from deskmetrics.plans.models.topics import comment_topics
 from deskmetrics.sources.folders import SharedPath
@@ -98,11 +99,10 @@ def test_forecast_beats_the_recent_mean(spark, medium_desk, outcomes, tmp_path):
     group = outcomes.channel.where(outcomes.channel.isin(["Phone", "Email", "Chat"]), "Other")
     counts = Counter(zip(group, outcomes.day))
     assert len(found) == 112
-    assert list(found.actual_tickets) == [counts[key] for key in zip(found.channel_group, found.day)]
+    assert list(found.actual_tickets) == [counts[k] for k in zip(found.channel_group, found.day)]
     recent_mean = found.channel_group.map(group[outcomes.age.between(28, 55)].value_counts() / 28)
-    model, baseline = (
-        (guess - found.actual_tickets).abs().mean() for guess in (found.forecast_tickets, recent_mean)
-    )
+    model = (found.forecast_tickets - found.actual_tickets).abs().mean()
+    baseline = (recent_mean - found.actual_tickets).abs().mean()
     assert model < 0.75 * baseline
     assert reported(tmp_path, "volume") == pytest.approx([model, baseline])
 
@@ -183,6 +183,11 @@ def test_segments_are_compact_and_stable(spark, request, desk):
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.97
 
 
+def test_a_segment_without_members_is_restarted_at_the_worst_placed_point(spark):
+    points = literal_rows(spark, [([0.0],), ([1.0],), ([5.0],), ([9.0],)], "point array<double>")
+    assert fill_empty_segments(points, [[0.5], [100.0]], 3) == [[0.5], [5.0], [9.0]]
+
+
 def test_topics_recover_planted_subjects_and_not_moods(spark, tmp_path):
     # Made-up comments on three subjects, each opened by a word that only gives the mood.
     subjects = [

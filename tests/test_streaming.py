@@ -93,6 +93,7 @@ def test_bounded_state_drops_no_late_rows(spark, odd_desk):
 def test_intake_replays_a_single_file_in_batches_into_daily_folders(spark, odd_desk, tmp_path):
     stream_update_intake(spark, odd_desk, str(tmp_path))
     assert len(list((tmp_path / "checkpoints" / "late_updates" / "commits").glob("[0-9]*"))) == 3
+    assert any((tmp_path / "checkpoints").rglob("*.changelog")), "state should be in RocksDB"
 
     updates = set(odd_tables()[UPDATES])
     late = {row for row in updates if (row[3] - row[2]).total_seconds() > 3600}
