@@ -136,4 +136,7 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         further = F.col("_slice") + 2**bit
         passed = F.try_element_at("_cuts", further) <= position
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    sliced = sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    # The optimizer traces a join key back through projections, which here would triple its work
+    # with every step of the search. It does not look through a generator.
+    return sliced.withColumn("_slice", F.explode(F.array("_slice")))

@@ -14,7 +14,7 @@ from deskmetrics.operators.tickets import CHANGE_ORDER, is_delete, latest_change
 from deskmetrics.plans.ingest.survey_json import parse_survey_messages
 from deskmetrics.sources.folders import SharedPath, output_folder
 from deskmetrics.sources.schemas import SURVEY_COLUMNS, SURVEY_KEY, TICKET_COLUMNS
-from deskmetrics.sources.sinks import cached
+from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
 from deskmetrics.sources.versioned import VersionedTable, by_id_range
 
@@ -37,17 +37,14 @@ def _merge_newer(
 ) -> None:
     """Upsert those ``changes``, one per key, that come later in ``order`` than the stored row."""
     position = F.struct(*order)
-    with cached(changes):
-        applied = (
-            narrowed_for(table.read(table.partitions_of(changes)), changes, keys)
-            .where(F.col(order[-1]).isNotNull())
-            .select(*keys, position.alias("applied"))
-        )
-        newer = changes.join(applied, list(keys), "left").where(
-            F.col("applied").isNull() | (position > F.col("applied"))
-        )
-        with cached(newer):
-            table.merge(newer, keys)
+    changes = materialize(changes)
+    applied = (
+        narrowed_for(table.read(table.partitions_of(changes)), changes, keys)
+        .where(F.col(order[-1]).isNotNull())
+        .select(*keys, position.alias("applied"))
+    )
+    is_newer = F.col("applied").isNull() | (position > F.col("applied"))
+    table.merge(materialize(changes.join(applied, list(keys), "left").where(is_newer)), keys)
 
 
 def open_ticket_table(path: SharedPath, tickets: DataFrame) -> VersionedTable:

@@ -12,7 +12,7 @@ from deskmetrics.functions.text import has_letter
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.models.evaluation import report_evaluation
 from deskmetrics.sources.folders import output_folder
-from deskmetrics.sources.sinks import cached, overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 HASH_BUCKETS = 2**16
@@ -46,8 +46,7 @@ def fit_sentiment(rated: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(
         labelCol="is_low", weightCol="weight", regParam=2e-5, standardization=False, maxIter=25
     )
-    with cached(with_text_features(pooled.union(prior)).drop("comments")) as examples:
-        return learner.fit(examples)
+    return learner.fit(materialize(with_text_features(pooled.union(prior)).drop("comments")))
 
 
 def score_comments(rows: DataFrame, model_path: str) -> DataFrame:

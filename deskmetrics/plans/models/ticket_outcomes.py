@@ -29,7 +29,7 @@ from deskmetrics.plans.models.features import (
 )
 from deskmetrics.plans.models.regression import OffsetModel, training_table
 from deskmetrics.sources.folders import output_folder
-from deskmetrics.sources.sinks import overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 HELD_OUT_DAYS = 56
@@ -55,7 +55,7 @@ def quote_margin(model: OffsetModel, training: DataFrame) -> DataFrame:
         F.lit(QUOTED_PERCENTILE).alias("percentile"),
         F.round(F.col("label") - F.col("prediction"), 3).alias("overrun"),
     )
-    found = exact_percentiles(overruns, ["percentile"], "overrun", [QUOTED_PERCENTILE])
+    found = exact_percentiles(materialize(overruns), ["percentile"], "overrun", [QUOTED_PERCENTILE])
     return found.agg(F.greatest(F.max(f"p{QUOTED_PERCENTILE}"), F.lit(0.0)).alias("margin"))
 
 

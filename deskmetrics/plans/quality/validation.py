@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.joins import lacking_keys
 from deskmetrics.operators.tickets import with_agent, with_member
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.schemas import CHANNELS, PRIORITIES, TICKET_COLUMNS
-from deskmetrics.sources.sinks import cached, overwrite_table
+from deskmetrics.sources.sinks import overwrite_table
 from deskmetrics.sources.tables import Desk
 
 
@@ -42,8 +43,8 @@ def ticket_validation(
     desk = Desk(spark, data_dir)
     desk.check("support_tickets", "agents", "members")
     folder = output_folder(spark, output_dir, "ticket_validation")
-    is_sound = F.size("broken_rules") == 0
-    with cached(check_tickets(desk.tickets, desk.agents, desk.members)) as checked:
-        overwrite_table(checked.where(is_sound).select(*TICKET_COLUMNS), folder, "sound_tickets")
-        faulty = overwrite_table(checked.where(~is_sound), folder, "quarantined_tickets")
+    checked = check_tickets(desk.tickets, desk.agents, desk.members)
+    faulty = overwrite_table(checked.where("size(broken_rules) > 0"), folder, "quarantined_tickets")
+    # Being repeated is a fault, so the remaining rows are distinct already.
+    overwrite_table(lacking_keys(desk.tickets, faulty, ["ticket_id"]), folder, "sound_tickets")
     return faulty.select("ticket_id", F.explode("broken_rules").alias("rule"), "copies")

@@ -83,7 +83,7 @@ def stream_sla_breach_alerts(
     be flagged. A late update corrects or withdraws its ticket's alert.
     """
     folder = output_folder(spark, output_dir, "stream_sla_breach_alerts")
-    updates = open_feed(Desk(spark, data_dir), "ticket_updates", folder).stream()
+    feed = open_feed(Desk(spark, data_dir), "ticket_updates", folder)
     monitor = BreachMonitor(folder)
-    run_streams(folder, every, breach_alerts=to_function(updates, monitor.apply))
+    run_streams(feed, folder, every, breach_alerts=to_function(feed.stream(), monitor.apply))
     return monitor.alerts.read()

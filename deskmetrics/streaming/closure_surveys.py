@@ -104,10 +104,9 @@ def stream_closure_survey_match(
     """Match closings with answers arriving within three days, and show those left unanswered."""
     desk = Desk(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_closure_survey_match")
-    events = closings_and_answers(
-        open_feed(desk, "ticket_updates", folder).stream(),
-        open_feed(desk, "survey_messages", folder).stream(),
-    )
+    updates = open_feed(desk, "ticket_updates", folder)
+    messages = open_feed(desk, "survey_messages", folder)
+    events = closings_and_answers(updates.stream(), messages.stream())
     matcher = ClosureMatcher(folder)
-    run_streams(folder, every, closure_matches=to_function(events, matcher.add))
+    run_streams(updates, folder, every, closure_matches=to_function(events, matcher.add))
     return matcher.report()

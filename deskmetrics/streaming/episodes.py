@@ -84,5 +84,5 @@ def stream_member_episodes(
     contacts = feed.stream().select("ticket_id", "member_id", "created_at", "closed_at")
     contacts = first_deliveries(contacts.where("member_id IS NOT NULL"), "ticket_id", forget_after)
     episodes = Episodes(folder)
-    run_streams(folder, every, episodes=to_function(contacts, episodes.add))
+    run_streams(feed, folder, every, episodes=to_function(contacts, episodes.add))
     return episodes.table.read().where("tickets >= 2")

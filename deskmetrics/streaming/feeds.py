@@ -21,11 +21,12 @@ MAX_FILES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files are delivered."""
+    """A folder into which Parquet files are delivered, and the shuffle partitions to work in."""
 
     folder: SharedPath
     schema: StructType
-    files_per_batch: int = 1
+    files_per_batch: int
+    partitions: int
 
     def stream(self) -> DataFrame:
         """The files in order of arrival, a bounded number per micro-batch."""
@@ -45,14 +46,22 @@ def open_feed(desk: Desk, name: str, folder: SharedPath, batches: int = REPLAY_B
     A table that is a folder is streamed where it lies, including files that arrive later. A table
     that is a single file is first cut into consecutive pieces in ``folder``.
     """
-    source = SharedPath(desk.spark, desk.path(name))
-    if not source.is_folder():
+    spark, schema = desk.spark, SCHEMAS[name]
+    source = SharedPath(spark, desk.path(name))
+    can_grow = source.is_folder()
+    if not can_grow:
         source = folder / "feeds" / name
         if not (source / "_SUCCESS").exists():
             _cut_into_pieces(desk.read(name), source, batches)
-    files = len(Feed(source, SCHEMAS[name]).so_far().inputFiles())
-    most = MAX_FILES_PER_TASK * shuffle_partitions(desk.spark)
-    return Feed(source, SCHEMAS[name], min(math.ceil(files / batches), most) or most)
+    files = len(spark.read.schema(schema).parquet(str(source)).inputFiles())
+    most = MAX_FILES_PER_TASK * shuffle_partitions(spark)
+    files_per_batch = min(math.ceil(files / batches), most) or most
+
+    # Every partition opens a state store in every micro-batch, so there are no more than the data
+    # calls for. But the first run fixes their number, so a feed that can grow takes the session's.
+    configured = can_grow and spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(configured or max(spark.sparkContext.defaultParallelism, files_per_batch))
+    return Feed(source, schema, files_per_batch, partitions)
 
 
 def _cut_into_pieces(rows: DataFrame, pieces: SharedPath, batches: int) -> None:

@@ -82,7 +82,7 @@ def stream_ticket_enrichment(
     feed = open_feed(desk, "support_tickets", folder)
     rows = enriched_tickets(feed, desk.agents, desk.members, forget_after)
     table = folder / "enriched_tickets"
-    run_streams(folder, every, enriched_tickets=to_files(rows, table))
+    run_streams(feed, folder, every, enriched_tickets=to_files(rows, table))
     return read_like(rows, table)
 
 
@@ -98,7 +98,7 @@ def stream_daily_metrics(
     feed = open_feed(Desk(spark, data_dir), "support_tickets", folder)
     days = running_daily_metrics(feed, forget_after)
     table = VersionedTable(folder / "live_daily_metrics", days.schema, F.year("date"))
-    run_streams(folder, every, live_daily_metrics=to_upserts(days, table, ["date"]))
+    run_streams(feed, folder, every, live_daily_metrics=to_upserts(days, table, ["date"]))
     return table.read()
 
 
@@ -115,5 +115,6 @@ def stream_team_sla_windows(
     feed = open_feed(desk, "support_tickets", folder)
     windows = running_team_windows(feed, desk.agents, forget_after=forget_after)
     table = VersionedTable(folder / "team_windows", windows.schema, by_period("window_start", 91))
-    run_streams(folder, every, team_windows=to_upserts(windows, table, ["team", "window_start"]))
+    writer = to_upserts(windows, table, ["team", "window_start"])
+    run_streams(feed, folder, every, team_windows=writer)
     return table.read()

@@ -1,5 +1,6 @@
 """Starting streaming queries and connecting them to tables."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,27 +9,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deskmetrics.sources.folders import SharedPath, fresh_folder
 from deskmetrics.sources.versioned import VersionedTable
+from deskmetrics.streaming.feeds import Feed
 
-# State has one entry per ticket or update, so it belongs on disk rather than on the heap.
+# State has one entry per ticket or update, so unless the session says otherwise it is kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _streaming_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Adjust the session for as long as it takes to start queries, which copy its settings."""
+    with _SETTINGS_LOCK:
+        wanted = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def to_files(stream: DataFrame, table: SharedPath) -> DataStreamWriter:
@@ -60,8 +69,10 @@ def to_upserts(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) ->
     return to_function(stream, lambda rows, batch_id: table.merge(rows, keys, version=batch_id))
 
 
-def run_streams(folder: SharedPath, every: str | None, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side, each from its own checkpoint in ``folder``.
+def run_streams(
+    feed: Feed, folder: SharedPath, every: str | None, **writers: DataStreamWriter
+) -> None:
+    """Run the named queries over ``feed`` side by side, each from its checkpoint in ``folder``.
 
     Without ``every`` they stop once they have caught up with their feeds. With an interval such as
     ``"1 minute"`` they keep polling until they are stopped. If one fails, all are stopped.
@@ -69,7 +80,7 @@ def run_streams(folder: SharedPath, every: str | None, **writers: DataStreamWrit
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        with _state_on_disk(folder.spark):
+        with _streaming_settings(folder.spark, feed.partitions):
             for name, writer in writers.items():
                 checkpoint = str(folder / "checkpoints" / name)
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

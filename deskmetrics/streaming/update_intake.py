@@ -51,7 +51,8 @@ def stream_update_intake(
     Copies of an update are all late or all timely, so the two tables remember disjoint sets of ids.
     """
     folder = output_folder(spark, output_dir, "stream_update_intake")
-    updates = open_feed(Desk(spark, data_dir), "ticket_updates", folder).stream()
+    feed = open_feed(Desk(spark, data_dir), "ticket_updates", folder)
+    updates = feed.stream()
     late = first_deliveries(updates.where(_is_late()), "update_id", forget_after)
     timely = first_deliveries(updates.where(~_is_late()), "update_id", forget_after)
     timely = timely.withColumn("received_day", day_of("received_at"))
@@ -60,6 +61,7 @@ def stream_update_intake(
     timely_table, late_table = folder / "timely_updates", folder / "late_updates"
     deliveries = VersionedTable(folder / "deliveries", counts.schema, F.year("received_hour"))
     run_streams(
+        feed,
         folder,
         every,
         timely_updates=to_files(timely, timely_table).partitionBy("received_day"),

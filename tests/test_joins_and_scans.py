@@ -1,10 +1,12 @@
 """The skew-proof operators equal their plain counterparts, and really spread a hot key."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import joins
+from deskmetrics.operators import joins, ordered
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.operators.ordered import (
     following,
@@ -95,6 +97,14 @@ def test_sliced_scans_equal_windows_and_are_balanced(skewed, largest_task_share)
     assert largest_task_share(sliced) < 0.3 < 0.5 <= largest_task_share(plain)
 
 
+def test_the_most_cuts_are_still_planned_quickly(skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "CUTS_PER_TASK", ordered.MAX_CUTS)
+    numbered = scan_in_order(skewed, ["key"], ["id"], position=total_before(F.lit(1)))
+    started = time.monotonic()
+    assert numbered.where("key = 0 AND id = 2 * position").count() == 4000
+    assert time.monotonic() - started < 60
+
+
 def test_exact_percentiles_equal_the_built_in_aggregate(skewed):
     wanted = (0, 50, 99, 100)
     plain = (
