@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import hot_keys, salted_left_join
-from deskmetrics.sources.sinks import materialize, materialize_measured
+from deskmetrics.sources.sinks import loop_store, measure
 
 
 def crossed_effects(
@@ -47,7 +47,8 @@ def crossed_effects(
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = count + penalty
-    state = materialize(
+    store = loop_store(cells.sparkSession)
+    state = store(
         absorbed(cells, F.col("total"))
         .withColumns({"effect": F.lit(0.0), "residual": F.col("total") - F.col("absorbed")})
         .withColumn("direction", residual / diagonal)
@@ -55,10 +56,13 @@ def crossed_effects(
     )
     for _ in range(max_iterations):
         shifted = absorbed(spread(state.select(factor, "direction"), factor), count * direction)
-        state, seen = materialize_measured(
+        state = store(
             state.join(shifted.select(factor, "absorbed"), factor)
             .withColumn("image", diagonal * direction - F.col("absorbed"))
-            .drop("absorbed"),
+            .drop("absorbed")
+        )
+        seen = measure(
+            state,
             worst=F.coalesce(F.max(F.abs(residual)), F.lit(0.0)),
             curvature=F.sum(direction * image),
             error=F.sum(residual * residual / diagonal),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.joins import lookup
-from deskmetrics.sources.sinks import materialize, materialize_measured
+from deskmetrics.operators.joins import hot_keys, lookup, salted_left_join
+from deskmetrics.sources.sinks import loop_store, materialize, measure
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     which doubles its length, so a chain of n links needs about log2(n) iterations. The shortest
     unfinished walk that can end always does; once none ends, the rest are caught in cycles.
     """
-    walks = materialize(
+    store = loop_store(parents.sparkSession)
+    walks = store(
         parents.select(
             "node",
             F.col("parent").alias("reached"),
@@ -36,12 +37,10 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        walks, seen = materialize_measured(
-            walks.where("ended").unionByName(advanced), unfinished=F.count_if(~F.col("ended"))
-        )
-        if seen["unfinished"] == unfinished:
+        walks = store(walks.where("ended").unionByName(advanced))
+        unfinished, before = walks.where(~F.col("ended")).count(), unfinished
+        if unfinished == before:
             break
-        unfinished = seen["unfinished"]
     return walks.select(
         "node",
         F.when(F.col("ended"), F.col("reached")).alias("root"),
@@ -62,8 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pairs = edges.where("a != b").select(
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
         )
-        edges, seen = materialize_measured(pairs.distinct(), edges=F.count("*"))
-        if not seen["edges"]:
+        edges = materialize(pairs.distinct())
+        if edges.isEmpty():
             return labels.select("node", "component")
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_to_roots(parents)
@@ -93,34 +92,33 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         F.struct(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
         F.struct(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
     )
-    is_dead_end = F.col("weight_out") == 0
-    nodes, seen = materialize_measured(
+    nodes = materialize(
         edges.select(F.inline(ends))
         .groupBy("node")
-        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(is_dead_end),
+        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
     )
-    even_share = 1 / max(seen["nodes"], 1)
+    even_share = 1 / max(nodes.count(), 1)
+    busy_sources = hot_keys(edges, ["source"])
+    store = loop_store(edges.sparkSession)
     scores = nodes.withColumn("score", F.lit(even_share))
-    stranded = seen["dead_ends"] * even_share
     for _ in range(iterations):
+        stranded = measure(scores.where("weight_out = 0"), score=F.sum("score"))["score"] or 0.0
         per_weight = scores.select(
-            F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("per_weight")
+            F.col("node").alias("source"),
+            F.try_divide(damping * F.col("score"), "weight_out").alias("per_weight"),
         )
-        passed = lookup(edges, per_weight, ["source"]).select(
+        passed = salted_left_join(edges, per_weight, ["source"], busy_sources, {}).select(
             F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("passed")
         )
-        received = F.coalesce(F.sum("passed"), F.lit(0.0)) + stranded * even_share
-        scores, seen = materialize_measured(
-            nodes.unionByName(passed, allowMissingColumns=True)
+        # Every node receives this much, whether or not an edge leads to it.
+        base = nodes.withColumn("passed", F.lit((damping * stranded + 1 - damping) * even_share))
+        scores = store(
+            base.unionByName(passed, allowMissingColumns=True)
             .groupBy("node")
             .agg(
                 F.max("weight_out").alias("weight_out"),
                 F.max("weight_in").alias("weight_in"),
-                (damping * received + (1 - damping) * even_share).alias("score"),
-            ),
-            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
+                F.sum("passed").alias("score"),
+            )
         )
-        stranded = seen["stranded"] or 0.0
     return scores

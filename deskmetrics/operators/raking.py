@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import join_null_safe
-from deskmetrics.sources.sinks import materialize, materialize_measured
+from deskmetrics.sources.sinks import loop_store
 
 # Up to this many cells, all iterations run in one task. Beyond it each one is a join.
 MAX_CELLS_IN_ONE_TASK = 1_000_000
@@ -23,14 +23,15 @@ def rake(
     weights within every value of each margin in turn to add up to that value's population. Null
     is a value like any other; one without sampled units is left alone.
     """
-    cells, seen = materialize_measured(cells.withColumn("weight", F.lit(1.0)), cells=F.count("*"))
-    if seen["cells"] <= MAX_CELLS_IN_ONE_TASK:
+    store = loop_store(cells.sparkSession)
+    cells = store(cells.withColumn("weight", F.lit(1.0)))
+    if cells.count() <= MAX_CELLS_IN_ONE_TASK:
         return _rake_in_one_task(cells, margins, population, sample, iterations)
 
     scale = F.try_divide(F.sum(population), F.sum(F.col(sample) * F.col("weight")))
     for margin in [*margins] * iterations:
         scales = cells.groupBy(margin).agg(F.coalesce(scale, F.lit(1.0)).alias("_scale"))
-        cells = materialize(
+        cells = store(
             join_null_safe(cells, scales, [margin], "inner")
             .withColumn("weight", F.col("weight") * F.col("_scale"))
             .drop("_scale")

@@ -121,7 +121,14 @@ def wide_table_publish(
 def wide_table_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show any ten rows of the wide table, through its view, without saving it."""
     desk = Desk(spark, data_dir)
-    view = publish_view(widen(desk.tickets, desk.agents, desk.members, desk.surveys), WIDE_TABLE)
+    # These joins are not salted, so that Spark can push the limit, or a filter on the view, down
+    # to the tickets. That leaves too few of them for any key to be hot.
+    joined = (
+        desk.tickets.join(desk.agents, "agent_id", "left")
+        .join(desk.members, "member_id", "left")
+        .join(desk.surveys, list(SURVEY_KEY), "left")
+    )
+    view = publish_view(with_sla_measures(joined).select(*WIDE_COLUMNS), WIDE_TABLE)
     report_schema(view, WIDE_TABLE)
     return view.limit(rows)
 

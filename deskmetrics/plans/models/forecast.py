@@ -11,7 +11,7 @@ from deskmetrics.operators.tickets import distinct_tickets
 from deskmetrics.plans.models.evaluation import report_evaluation
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.schemas import CHANNELS
-from deskmetrics.sources.sinks import materialize_measured, overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 HORIZON_DAYS = 28
@@ -81,12 +81,9 @@ def forecast_days(days: DataFrame, model: DataFrame) -> DataFrame:
 def volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast daily volume per channel four weeks ahead, tested against the last four weeks."""
     folder = output_folder(spark, output_dir, "volume_forecast")
-    counts, span = materialize_measured(
-        daily_group_counts(Desk(spark, data_dir).tickets),
-        first=F.coalesce(F.min("day"), F.current_date()).cast("string"),
-        last=F.coalesce(F.max("day"), F.current_date()).cast("string"),
-    )
-    first_day, last_day = date.fromisoformat(span["first"]), date.fromisoformat(span["last"])
+    counts = materialize(daily_group_counts(Desk(spark, data_dir).tickets))
+    span = counts.agg(F.min("day"), F.max("day")).first()
+    first_day, last_day = (day or date.today() for day in span)
     last_known = last_day - timedelta(days=HORIZON_DAYS)
     training = _every_day(counts, first_day, last_known)
     model = overwrite_table(fit_volume_model(training), folder, "volume_model")

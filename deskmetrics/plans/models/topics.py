@@ -18,7 +18,7 @@ from deskmetrics.functions.ratios import percent, ratio
 from deskmetrics.functions.text import has_letter, words
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.sources.folders import output_folder
-from deskmetrics.sources.sinks import materialize_measured, overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 # Subjects are built from the commonest words, so the word-by-word matrix is at most 8 MB.
@@ -116,9 +116,7 @@ def comment_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     Every comment counts under exactly one topic. Topic 0 holds those that name no known subject.
     """
     folder = output_folder(spark, output_dir, "comment_topics")
-    comments, seen = materialize_measured(
-        worded_surveys(Desk(spark, data_dir).surveys), comments=F.count("*")
-    )
+    comments = materialize(worded_surveys(Desk(spark, data_dir).surveys))
     subjects = discover_subjects(comments)
     listed = literal_rows(spark, list(enumerate([[], *subjects])), "topic int, words array<string>")
     stored = overwrite_table(listed.coalesce(1), folder, "topic_words")
@@ -129,7 +127,7 @@ def comment_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
         .groupBy("topic")
         .agg(
             F.count("*").alias("surveys"),
-            percent(F.count("*"), F.lit(seen["comments"])).alias("share_pct"),
+            percent(F.count("*"), F.lit(comments.count())).alias("share_pct"),
             F.avg(rating).alias("avg_csat"),
             percent(F.count_if(has_low_rating()), F.count(rating)).alias("low_pct"),
         )

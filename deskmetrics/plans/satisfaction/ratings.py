@@ -14,7 +14,7 @@ from deskmetrics.operators.effects import crossed_effects
 from deskmetrics.operators.ordered import scan_in_order, total_after, total_before
 from deskmetrics.operators.tickets import per_survey_key, rated_tickets, with_agent
 from deskmetrics.sources.schemas import SURVEY_KEY
-from deskmetrics.sources.sinks import materialize, materialize_measured
+from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
 
 
@@ -85,13 +85,12 @@ def ratings_net_of_members(
 
     ``penalty`` acts like that many average answers added for each agent and each member.
     """
-    cells, seen = materialize_measured(
+    cells = materialize(
         rated_tickets(tickets.where("agent_id IS NOT NULL"), surveys)
         .groupBy("agent_id", "member_id")
-        .agg(F.sum("ratings").alias("count"), *sums("rating_sum")),
-        mean=ratio(F.sum("rating_sum"), F.sum("count")),
+        .agg(F.sum("ratings").alias("count"), *sums("rating_sum"))
     )
-    mean = F.lit(seen["mean"]).cast("double")
+    mean = F.lit(cells.agg(ratio(F.sum("rating_sum"), F.sum("count"))).first()[0]).cast("double")
     cells = cells.withColumn("total", F.col("rating_sum") - mean * F.col("count"))
     return crossed_effects(cells, "agent_id", "member_id", penalty).select(
         "agent_id",

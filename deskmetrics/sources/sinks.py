@@ -1,10 +1,11 @@
 """Writing results and intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from deskmetrics.sources.folders import SharedPath, fresh_folder
 
@@ -44,10 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_like(rows, table)
 
 
-def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, together with the named aggregates over all stored rows."""
-    stored = materialize(rows)
-    return stored, dict(zip(totals, stored.agg(*totals.values()).first()))
+def loop_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """:func:`materialize` for the state of a loop, in which each state derives from the last.
+
+    The function takes turns between two scratch tables of its own, so the loop's use of space does
+    not grow with its iterations. Only the two latest states can be read.
+    """
+    folder, names = fresh_folder(spark, "loop"), cycle(["even", "odd"])
+    return lambda state: overwrite_table(state, folder, next(names))
+
+
+def measure(rows: DataFrame, **totals: Column) -> dict[str, Any]:
+    """The named aggregates over all rows, as Python values."""
+    return dict(zip(totals, rows.agg(*totals.values()).first()))
 
 
 @contextmanager

@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 from deskmetrics.operators import graph
 from deskmetrics.operators.literals import literal_rows
@@ -6,17 +7,13 @@ from tests.support import assert_same_rows
 
 
 def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch):
-    steps = []
-    measure = graph.materialize_measured
-    monkeypatch.setattr(
-        graph, "materialize_measured", lambda *a, **k: steps.append(1) or measure(*a, **k)
-    )
+    monkeypatch.setattr(graph, "lookup", mock.Mock(wraps=graph.lookup))
     chain = [(node, node - 1) for node in range(1, 501)]
     cycle = [(-1, -2), (-2, -3), (-3, -4), (-4, -1), (-5, -1)]
     roots = graph.follow_to_roots(literal_rows(spark, chain + cycle, "node int, parent int"))
     ended = [(node, 0, node) for node, _ in chain]
     assert_same_rows(roots, ended + [(node, None, None) for node, _ in cycle])
-    assert len(steps) <= 11
+    assert graph.lookup.call_count <= 11
 
 
 def test_components_agree_with_merging_sets(spark):
