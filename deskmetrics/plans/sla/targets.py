@@ -64,5 +64,5 @@ def sla_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_hours_sla(
     spark: SparkSession, data_dir: str, hours: OfficeHours = WEEKDAYS_8_TO_18
 ) -> DataFrame:
-    """Judge every ticket on a clock that stops outside office hours."""
+    """Give every ticket its deadline and SLA result on a clock that runs only in office hours."""
     return office_clock_sla(Desk(spark, data_dir).tickets, hours)

@@ -56,7 +56,7 @@ class BreachMonitor:
         self.pending = VersionedTable(folder / "pending_alerts", ALERT_SCHEMA)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Judge the updated tickets anew, and raise every alert that has fallen due.
+        """Re-examine the updated tickets, and raise every alert that has fallen due.
 
         ``pending`` is written last, so a batch that is repeated after a stop starts from the same
         pending alerts as the first time.
@@ -66,10 +66,10 @@ class BreachMonitor:
         self.history.append(updates.withColumn("is_open", leaves_open()), batch_id, clock=now)
 
         history = self.history.read(self.history.partitions_of(updates))
-        judged = open_at_deadline(having_keys(history, updates, ["ticket_id"]))
+        examined = open_at_deadline(having_keys(history, updates, ["ticket_id"]))
         waiting = lacking_keys(self.pending.read(), updates, ["ticket_id"])
         is_due = F.col("due_at") < F.lit(now).cast("timestamp_ntz")
-        with cached(judged.unionByName(waiting)) as candidates:
+        with cached(examined.unionByName(waiting)) as candidates:
             self.alerts.merge(candidates.where(is_due), ["ticket_id"], updates, batch_id)
             self.pending.overwrite(candidates.where(~is_due), batch_id)
 
