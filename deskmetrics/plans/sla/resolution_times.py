@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import month_of, seconds_between
-from deskmetrics.functions.measures import resolution_minutes
+from deskmetrics.functions.measures import resolution_minutes, resolution_seconds
+from deskmetrics.functions.ratios import sums
 from deskmetrics.operators.quantiles import exact_percentiles
 from deskmetrics.operators.tickets import distinct_tickets, team_tickets
 from deskmetrics.sources.tables import Desk
 
 PERCENTILES = (50, 90, 99)
 
-# The rank of an estimated percentile is off by about 1 / SKETCH_ACCURACY of the values at most.
-SKETCH_ACCURACY = 2_000
+# With a KLL sketch of this size, a percentile's rank is off by well under 0.1% of the values.
+SKETCH_SIZE = 8_000
 
 
 def percentiles_by_kind(tickets: DataFrame) -> DataFrame:
@@ -24,13 +25,23 @@ def percentiles_by_kind(tickets: DataFrame) -> DataFrame:
 
 
 def sketched_percentiles(tickets: DataFrame, agents: DataFrame) -> DataFrame:
-    """Estimated percentiles per team and month, and per team with a null month for all time."""
-    month, minutes = month_of("created_at").alias("month"), resolution_minutes().alias("minutes")
-    timed = team_tickets(tickets, agents, month, minutes).where("minutes >= 0")
-    estimates = F.percentile_approx("minutes", [p / 100 for p in PERCENTILES], SKETCH_ACCURACY)
-    return timed.groupingSets([["team", "month"], ["team"]], "team", "month").agg(
-        F.count("*").alias("tickets"),
-        *(estimates[index].alias(f"p{p}") for index, p in enumerate(PERCENTILES)),
+    """Estimated percentiles per team and month, and per team with a null month for all time.
+
+    Each ticket enters one sketch of bounded size, and a team's monthly sketches are then merged.
+    """
+    monthly = (
+        team_tickets(tickets, agents, month_of("created_at").alias("month"), resolution_seconds())
+        .where("seconds >= 0")
+        .groupBy("team", "month")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.kll_sketch_agg_bigint("seconds", SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+    seconds = {p: F.kll_sketch_get_quantile_bigint(merged, F.lit(p / 100)) for p in PERCENTILES}
+    return monthly.groupingSets([["team", "month"], ["team"]], "team", "month").agg(
+        *sums("tickets"), *((value / 60).alias(f"p{p}") for p, value in seconds.items())
     )
 
 

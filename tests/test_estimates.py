@@ -7,13 +7,17 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from deskmetrics.operators import raking
 from deskmetrics.plans.members import reach
 from deskmetrics.plans.satisfaction import ratings, response
-from deskmetrics.plans.sla.resolution_times import approx_resolution_percentiles
+from deskmetrics.plans.sla.resolution_times import (
+    approx_resolution_percentiles,
+    sketched_percentiles,
+)
 from deskmetrics.plans.workforce.performance import draw_for_review, quality_review_sample
-from deskmetrics.sources.synthetic import generate_tickets
+from deskmetrics.sources.synthetic import generate_agents, generate_tickets
 from deskmetrics.sources.tables import Desk
 from tests.support import as_tuples, assert_same_rows, read_rows, run_sql
 
@@ -108,6 +112,15 @@ def test_estimated_percentiles_have_nearly_the_right_rank(spark, desk):
             assert (minutes[team, month] <= estimate).sum() >= (p - 0.002) * n - 1
 
 
+def test_percentiles_stay_close_with_more_tickets_than_a_sketch_holds(spark):
+    count = 400_000
+    wait = F.make_dt_interval(secs=F.substring("ticket_id", 2, 9).cast("int") - 1000)
+    tickets = generate_tickets(spark, count).withColumn("closed_at", F.col("created_at") + wait)
+    overall = sketched_percentiles(tickets, generate_agents(spark, 0)).where("month IS NULL")
+    expected = [p * count / 60 for p in (0.5, 0.9, 0.99)]
+    assert overall.first()[-3:] == pytest.approx(expected, abs=0.002 * count / 60)
+
+
 def raked_ticket_by_ticket(desk: str, iterations: int) -> list[tuple]:
     query = f"""
         SELECT ticket_id, team, floor(age / 10) AS band, gender, channel, avg(csat_rating) AS rating
