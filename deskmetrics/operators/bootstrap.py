@@ -18,9 +18,9 @@ def clustered_mean_intervals(
     Each input row is a cluster with the integer ``count`` and ``total`` of its observations.
 
     This is the Poisson bootstrap: a cluster enters a resample a Poisson(1) number of times, which
-    tasks can draw independently and which approaches drawing with replacement as groups grow. The
-    m clusters of one shape, or count and total, take one Poisson(m) draw between them, so the work
-    follows the number of shapes, not of clusters. Each shape seeds its draws, so reruns agree.
+    tasks can draw independently and which approaches drawing with replacement as groups grow.
+    Clusters with the same count and total form a shape, and its m clusters take one Poisson(m) draw
+    between them, so the work follows the number of shapes. Each seeds its draws, so reruns agree.
     """
     shapes = clusters.groupBy(group, "count", "total").agg(F.count("*").alias("clusters"))
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), group, "count", "total"), 1)

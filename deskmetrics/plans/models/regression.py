@@ -102,14 +102,19 @@ def _logistic(value: Column) -> Column:
 
 
 def _fit_coefficients(spec: ModelSpec, rows: DataFrame) -> dict[str, float]:
-    if rows.isEmpty():
-        return dict.fromkeys([_INTERCEPT, *spec.terms], 0.0)
+    coefficients = dict.fromkeys([_INTERCEPT, *spec.terms], 0.0)
     # Rows with the same inputs are pooled, so the solver's passes don't grow with the history.
-    pooled = rows.groupBy(*spec.levels).agg(
-        F.avg("label").alias("label"), F.count("*").alias("weight")
+    pooled = materialize(
+        rows.groupBy(*spec.levels).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
-    inputs = F.expr(f"array({', '.join(f'double({term})' for term in spec.terms)})")
+    total, *counts = pooled.selectExpr("count(*)", *(f"count_if({t})" for t in spec.terms)).first()
+    if not total:
+        return coefficients
+    # A term that never varies would make the equations singular. The solver needs at least one.
+    terms = [term for term, count in zip(spec.terms, counts) if 0 < count < total] or spec.terms[:1]
+    inputs = F.expr(f"array({', '.join(f'double({term})' for term in terms)})")
     fitted = GeneralizedLinearRegression(
         family="binomial" if spec.is_binary else "gaussian", weightCol="weight", regParam=_RIDGE
     ).fit(pooled.select(array_to_vector(inputs).alias("features"), "label", "weight"))
-    return {_INTERCEPT: fitted.intercept, **dict(zip(spec.terms, fitted.coefficients.tolist()))}
+    learned = dict(zip(terms, fitted.coefficients.tolist()))
+    return coefficients | learned | {_INTERCEPT: fitted.intercept}

@@ -32,6 +32,9 @@ from deskmetrics.sources.tables import Desk
 # An agent is available for a channel if they are on the roster and worked it this recently.
 ACTIVE_DAYS = 90
 
+# The pool of tickets whose channel is unknown, which every active agent serves.
+ANY_CHANNEL = "Any"
+
 # Costs are in ln(minutes), where 0.1 is a wait about 10% longer. These are the worth of one rating
 # point, of each ticket ahead in an agent's queue, and of sparing a member a change of agent.
 RATING_POINT_WORTH = 1.0
@@ -47,7 +50,7 @@ _CHEAPEST = ["cost", "agent_id", "place"]
 
 
 def _pool() -> Column:
-    return F.coalesce(canonical_label("channel", CHANNELS), F.lit("Other")).alias("pool")
+    return F.coalesce(canonical_label("channel", CHANNELS), F.lit(ANY_CHANNEL)).alias("pool")
 
 
 def _ranked(rows: DataFrame, name: str, keys: list[str], order: list[str]) -> DataFrame:
@@ -68,16 +71,17 @@ def agent_costs(
 ) -> DataFrame:
     """The ``cost`` of giving a ticket of a ``pool`` to each available agent, if they were idle.
 
-    It is the expected wait less the worth of the agent's effect on ratings. In both models the
-    ticket's own features add the same to every agent, so a stand-in ticket ranks them correctly.
+    It is the expected wait less the worth of the expected rating. In both models a ticket's own
+    features add the same to every agent, so a stand-in ticket without any ranks them correctly.
     """
     now = recent.agg(F.max("created_at")).scalar()
-    available = recent.select("agent_id", _pool()).distinct().join(agents, "agent_id", "left_semi")
-    stand_in = {"created_at": now, "channel": F.col("pool"), "priority": F.lit(PRIORITIES[1])}
-    candidates = materialize(available.withColumns(stand_in))
-    waits = speed.score(with_opening_features(candidates, agents), "wait")
-    cost = F.col("wait") - RATING_POINT_WORTH * F.coalesce("offset", F.lit(0.0))
-    scored = waits.join(rating.offsets["agent_id"], "agent_id", "left")
+    pools = F.explode(F.array(_pool(), F.lit(ANY_CHANNEL))).alias("pool")
+    available = recent.select("agent_id", pools).distinct().join(agents, "agent_id", "left_semi")
+    unknown = ("channel", "priority", "member_id", "age_band", "gender_label", "wait_band")
+    candidates = materialize(available.withColumn("created_at", now))
+    candidates = candidates.withColumns(dict.fromkeys(unknown, F.lit(None).cast("string")))
+    scored = rating.score(speed.score(with_opening_features(candidates, agents), "wait"), "rating")
+    cost = F.col("wait") - RATING_POINT_WORTH * F.col("rating")
     return materialize(scored.select("pool", "agent_id", cost.alias("cost")))
 
 

@@ -1,4 +1,8 @@
-"""Enriched tickets, daily figures and sliding windows, kept current from the ticket stream."""
+"""Enriched tickets, daily figures and sliding windows, kept current from the ticket stream.
+
+Agents and members are static. If they are too large to broadcast, the keys to salt are those that
+are hot in the files delivered when the job starts; a restart picks up any that have become so.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

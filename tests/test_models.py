@@ -208,7 +208,7 @@ def test_topics_recover_planted_subjects_and_not_moods(spark, tmp_path):
     }
 
 
-def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path):
+def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path, as_if_large):
     history = {"quick": (10, 5), "decent": (20, 5), "slow": (600, 1), "departed": (1, 5)}
     tickets, surveys = [], []
     for agent, (minutes, rating) in history.items():
@@ -221,6 +221,7 @@ def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path):
     waiting += [
         ("urgent", opened, None, "Chat", None, "M404", "High"),
         ("kept", opened, None, "Chat", "decent", "M1", None),
+        ("no channel", opened, None, None, None, "M1", "Low"),
         ("unstaffed", opened, None, "Email", None, "M1", "Low"),
     ]
     roster = [(agent,) for agent in history if agent != "departed"]
@@ -232,6 +233,7 @@ def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path):
     routed = {row.ticket_id: row.recommended_agent_id for row in rows}
     assert len(rows) == len(waiting)
     assert (routed["urgent"], routed["kept"], routed["unstaffed"]) == ("quick", "decent", None)
+    assert routed["no channel"] == "quick"
     load = Counter(routed.values())
     assert load["quick"] > load["decent"] > 1
     assert set(load) == {"quick", "decent", None}
