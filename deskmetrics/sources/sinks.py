@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from deskmetrics.operators.joins import narrowed_for
 from deskmetrics.sources.folders import SharedPath, fresh_folder
 
 
@@ -29,7 +30,7 @@ def append_new_rows(rows: DataFrame, folder: SharedPath, name: str, key: str) ->
     table = folder / name
     missing = rows
     if table.exists():
-        missing = rows.join(read_like(rows, table).select(key), key, "left_anti")
+        missing = rows.join(narrowed_for(read_like(rows, table), rows, [key]), key, "left_anti")
     missing.write.mode("append").parquet(str(table))
     return read_like(rows, table)
 
