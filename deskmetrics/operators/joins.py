@@ -7,24 +7,73 @@ side's rows for them are copied to each. All other keys are joined as usual.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.literals import literal_rows
-from deskmetrics.operators.sizing import is_small, shuffle_partitions
+from deskmetrics.operators.sizing import has_fixed_order, is_small, shuffle_partitions
 
-# The sample holds about this many rows for each shuffle partition. A key is salted when it has
-# more than two splits' worth of them, so that no split exceeds half a task's fair share.
+# The sample holds about this many rows for each shuffle partition. A key with over half a task's
+# fair share is cut into splits of a tenth of that share, since several may meet in one task.
 _SAMPLE_ROWS_PER_TASK = 100
-_SAMPLE_ROWS_PER_SPLIT = 25
+_SAMPLE_ROWS_OF_HOT_KEY = 50
+_SAMPLE_ROWS_PER_SPLIT = 10
 
 _GRID = ("_rows", "_cols")
 _CELL = ("_row", "_col")
+_SALT = "_salt"
 
 HotKeys = dict[tuple, int]
 
 
+class Skew:
+    """The hot keys of a table under several sets of key columns, from one sample taken on demand.
+
+    They only steer where rows are joined, so the sampling never shows in a result.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self._rows = rows
+        self._key_sets = [tuple(keys) for keys in key_sets]
+
+    def hot(self, keys: Sequence[str]) -> HotKeys:
+        """The values of ``keys`` too frequent for one task, null included, with their splits.
+
+        At most a few per shuffle partition are returned, whatever the size of the table.
+        """
+        return self._found[self._key_sets.index(tuple(keys))]
+
+    @cached_property
+    def _found(self) -> list[HotKeys]:
+        found: list[HotKeys] = [{} for _ in self._key_sets]
+        if is_small(self._rows):
+            return found
+        wanted = _SAMPLE_ROWS_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        columns = dict.fromkeys(key for keys in self._key_sets for key in keys)
+        values = [
+            F.when(F.col("_set") == number, F.struct(*keys)).alias(f"_key_{number}")
+            for number, keys in enumerate(self._key_sets)
+        ]
+        frequent = (
+            self._rows.select(*columns)
+            .sample(min(1.0, wanted / max(self._rows.count(), 1)), seed=0)
+            .withColumn("_set", F.explode(F.lit(list(range(len(found))))))
+            .groupBy("_set", *values)
+            .agg(F.count("*").alias("_hits"))
+            .where(F.col("_hits") > _SAMPLE_ROWS_OF_HOT_KEY)
+            .orderBy(F.desc("_hits"))
+            .take(2 * len(found) * wanted // _SAMPLE_ROWS_OF_HOT_KEY)
+        )
+        for number, *keys, hits in frequent:
+            found[number][tuple(keys[number])] = math.ceil(hits / _SAMPLE_ROWS_PER_SPLIT)
+        return found
+
+
+SkewSource = DataFrame | Skew | None
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -32,28 +81,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The key values too frequent for one task, null included, with the tasks each one needs.
+def hot_keys(rows: DataFrame | Skew, keys: Sequence[str]) -> HotKeys:
+    """See :meth:`Skew.hot`."""
+    return (rows if isinstance(rows, Skew) else Skew(rows, keys)).hot(keys)
+
+
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add the number by which rows of a hot key are dealt out, unless they carry one already.
 
-    At most a few per shuffle partition are returned, whatever the size of ``rows``. They only
-    steer where rows are joined, so the sampling never shows in a result.
+    Each join does this itself. Do it before a chain of joins whose rows include exact copies, so
+    that they stay apart in all of them.
+
+    A retried task must deal out the same rows in the same way. Straight from files they come in a
+    fixed order and are numbered one by one, which parts copies even if one file holds them all.
+    After a shuffle only their partition is fixed, but then no partition is oversized.
     """
-    if is_small(rows):
-        return {}
-    wanted = _SAMPLE_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    frequent = (
-        sample.groupBy(*keys)
-        .agg(F.count("*").alias("_hits"))
-        .where(F.col("_hits") > 2 * _SAMPLE_ROWS_PER_SPLIT)
-        .orderBy(F.desc("_hits"))
-        .take(wanted // _SAMPLE_ROWS_PER_SPLIT)
-    )
-    return {tuple(key): math.ceil(hits / _SAMPLE_ROWS_PER_SPLIT) for *key, hits in frequent}
+    if _SALT in rows.columns:
+        return rows
+    if has_fixed_order(rows):
+        return rows.withColumn(_SALT, F.hash(F.monotonically_increasing_id()))
+    return rows.withColumn(_SALT, F.spark_partition_id())
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], skew_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], skew_from: SkewSource = None
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -67,7 +118,7 @@ def lookup(
 
 
 def left_join_many(
-    rows: DataFrame, matches: DataFrame, keys: Sequence[str], skew_from: DataFrame | None = None
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], skew_from: SkewSource = None
 ) -> DataFrame:
     """Like :func:`lookup`, for a right side whose keys repeat and may be hot as well."""
     if is_small(matches):
@@ -137,19 +188,13 @@ def _onto_grids(
     schema = left.select(*keys).schema.toNullable().add("_rows", "integer").add("_cols", "integer")
     grids = F.broadcast(literal_rows(left.sparkSession, shapes, schema))
 
-    def with_grid(side: DataFrame) -> DataFrame:
-        return join_null_safe(side, grids, keys, "left").fillna(1, list(_GRID))
-
-    left_cells = with_grid(left).withColumns({"_row": _one_of("_rows"), "_col": _each_of("_cols")})
-    right_cells = with_grid(right).withColumn("_col", _one_of("_cols"))
-    return left_cells, right_cells.withColumn("_row", _each_of("_rows")).drop(*_GRID)
-
-
-def _one_of(count: str) -> Column:
-    # The partition number parts exact copies, which a hash of the row cannot, and unlike rand()
-    # it gives a retried task the same salts in whatever order its rows arrive.
-    return F.pmod(F.spark_partition_id(), count)
-
+    def dealt(side: DataFrame, own: int) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0), F.col(_GRID[1 - own]) - 1))
+        return (
+            join_null_safe(with_salt(side), grids, keys, "left")
+            .fillna(1, list(_GRID))
+            .withColumns({_CELL[own]: F.pmod(_SALT, _GRID[own]), _CELL[1 - own]: every_other})
+        )
 
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left_cells = dealt(left, 0) if _SALT in left.columns else dealt(left, 0).drop(_SALT)
+    return left_cells, dealt(right, 1).drop(*_GRID, _SALT)

@@ -1,4 +1,6 @@
-"""What the session knows about the size of a table and of the cluster."""
+"""What the session knows about a table and the cluster without running a job."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,12 @@ def is_small(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def has_fixed_order(table: DataFrame) -> bool:
+    """Whether a retried task would see its rows in the same order, as it does before any shuffle."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return not re.search(r"\b(Exchange|ExistingRDD)\b", plan)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
