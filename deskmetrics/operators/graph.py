@@ -49,36 +49,41 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least id.
+    """Label every ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least id."""
+    alone = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    labels = alone.withColumn("component", F.col("node")).unionByName(component_stars(edges))
+    return labels.groupBy("node").agg(F.min("component").alias("component"))
 
-    Each pass hangs every node under its least smaller neighbour and contracts the resulting trees
-    to their roots. The nodes that still have edges halve at least every second pass. A hub's
-    neighbours are only ever aggregated, never listed.
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` without the rows of the least nodes themselves.
+
+    This is the connect, shortcut and alter loop of Liu and Tarjan (2019). A node's parent is its
+    least smaller neighbour. In each iteration the edge to the parent moves on to the grandparent,
+    and every other edge moves to the parents of its ends. That halves the paths and keeps the
+    components, until only stars are left. A hub's neighbours are aggregated, never listed, and its
+    edges lie spread over all files, so adaptive execution can split them in the joins.
     """
-    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = labels.withColumn("component", F.col("node"))
-    while True:
-        pairs = edges.where("a != b").select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        )
-        edges = materialize(pairs.distinct())
-        if edges.isEmpty():
-            return labels.select("node", "component")
-        parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = follow_to_roots(parents)
-        labels = materialize(_move_to_roots(labels, roots, "component"))
-        edges = _move_to_roots(edges, roots, "a", "b")
-
-
-def _move_to_roots(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
-    moved = rows
-    for column in columns:
-        moved = (
-            lookup(moved, roots.select(F.col("node").alias(column), "root"), [column], rows)
-            .withColumn(column, F.coalesce("root", column))
-            .drop("root")
+    store_edges, store_parents = loop_store(edges.sparkSession), loop_store(edges.sparkSession)
+
+    def pointing_down(rows: DataFrame) -> DataFrame:
+        ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+        return store_edges(rows.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved")))
+
+    edges = pointing_down(edges.withColumn("moved", F.lit(True)))
+    while not edges.where("moved").isEmpty():
+        parents = store_parents(edges.groupBy("a").agg(F.min("b").alias("above_a")))
+        to_parent = F.col("b") == F.col("above_a")
+        edges = pointing_down(
+            edges.join(parents, "a")
+            .join(parents.toDF("b", "above_b"), "b", "left")
+            .select(
+                F.when(to_parent, F.col("a")).otherwise(F.col("above_a")).alias("a"),
+                F.coalesce("above_b", "b").alias("b"),
+                (~to_parent | F.col("above_b").isNotNull()).alias("moved"),
+            )
         )
-    return moved
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
