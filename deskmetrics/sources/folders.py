@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,11 @@ class SharedPath:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute URI, with the scheme of the file system that the path resolves to."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         files, path = self._resolve()
@@ -88,6 +95,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return shared_root(spark) / "deskmetrics" / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
+    """A :func:`fresh_folder` that is removed on exit, for scratch tables as large as the input."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = folder._resolve()
+        files.delete(path, True)
+
+
+def warehouse(spark: SparkSession) -> SharedPath:
+    """The session's warehouse folder, where results outlive the scratch space."""
+    return SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir"))
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> SharedPath:
-    """Where a job keeps its tables: ``output_dir``, or else a fresh folder for this run."""
-    return SharedPath(spark, str(output_dir)) if output_dir else fresh_folder(spark, job)
+    """Where a job keeps its tables: ``output_dir``, or else a new folder in the warehouse."""
+    if output_dir:
+        return SharedPath(spark, str(output_dir))
+    return warehouse(spark) / "deskmetrics" / f"{job}-{uuid.uuid4().hex}"
