@@ -1,5 +1,7 @@
 """Iterative graph algorithms. Each iteration is a join whose result goes to the shared folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
     Each iteration lets every unfinished walk take over the progress of the node it has reached,
     which doubles its length, so a chain of n links needs about log2(n) iterations. The shortest
-    unfinished walk that can end always does; once none ends, the rest are caught in cycles.
+    unfinished walk that can end always does; once none ends, the rest are caught in cycles. A walk
+    that has ended is set aside and not written again.
     """
-    store = loop_store(parents.sparkSession)
-    walks = store(
+    going = materialize(
         parents.select(
             "node",
             F.col("parent").alias("reached"),
@@ -26,22 +28,25 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
             F.lit(False).alias("ended"),
         )
     )
-    unfinished = None
+    ended, unfinished = [], None
     while unfinished != 0:
-        onward = walks.select(
+        onward = reduce(DataFrame.union, ended, going).select(
             F.col("node").alias("reached"), F.struct("reached", "hops", "ended").alias("onward")
         )
-        advanced = lookup(walks.where(~F.col("ended")), onward, ["reached"]).select(
-            "node",
-            F.coalesce("onward.reached", "reached").alias("reached"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+        advanced = materialize(
+            lookup(going, onward, ["reached"]).select(
+                "node",
+                F.coalesce("onward.reached", "reached").alias("reached"),
+                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+                F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+            )
         )
-        walks = store(walks.where("ended").unionByName(advanced))
-        unfinished, before = walks.where(~F.col("ended")).count(), unfinished
+        ended.append(advanced.where("ended"))
+        going = advanced.where("NOT ended")
+        unfinished, before = going.count(), unfinished
         if unfinished == before:
             break
-    return walks.select(
+    return reduce(DataFrame.union, ended, going).select(
         "node",
         F.when(F.col("ended"), F.col("reached")).alias("root"),
         F.when(F.col("ended"), F.col("hops")).alias("hops"),

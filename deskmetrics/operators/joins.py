@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.literals import literal_rows
@@ -117,6 +117,11 @@ def lookup(
     return salted_left_join(rows, table, keys, hot, {})
 
 
+def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup`, with null equal to null."""
+    return _balanced_null_safe(rows, table, keys, "left")
+
+
 def left_join_many(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], skew_from: SkewSource = None
 ) -> DataFrame:
@@ -167,12 +172,18 @@ def salted_left_join(
 
 
 def _filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    if is_small(listed):
-        return join_null_safe(rows, F.broadcast(listed), keys, how)
+    return _balanced_null_safe(rows, listed if is_small(listed) else listed.distinct(), keys, how)
+
+
+def _balanced_null_safe(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    if is_small(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
     hot = hot_keys(rows, keys)
     if not hot:
-        return join_null_safe(rows, listed.distinct(), keys, how)
-    left_cells, right_cells = _onto_grids(rows, listed.distinct(), keys, hot, {})
+        return join_null_safe(rows, table, keys, how)
+    left_cells, right_cells = _onto_grids(rows, table, keys, hot, {})
     return join_null_safe(left_cells, right_cells, [*keys, *_CELL], how).drop(*_CELL, *_GRID)
 
 
@@ -188,13 +199,17 @@ def _onto_grids(
     schema = left.select(*keys).schema.toNullable().add("_rows", "integer").add("_cols", "integer")
     grids = F.broadcast(literal_rows(left.sparkSession, shapes, schema))
 
-    def dealt(side: DataFrame, own: int) -> DataFrame:
+    def dealt(side: DataFrame, hot: HotKeys, own: int) -> DataFrame:
+        # A side without hot keys needs no salt, and the static side of a stream may not have one.
+        salted, salt = (with_salt(side), F.col(_SALT)) if hot else (side, F.lit(0))
         every_other = F.explode(F.sequence(F.lit(0), F.col(_GRID[1 - own]) - 1))
         return (
-            join_null_safe(with_salt(side), grids, keys, "left")
+            join_null_safe(salted, grids, keys, "left")
             .fillna(1, list(_GRID))
-            .withColumns({_CELL[own]: F.pmod(_SALT, _GRID[own]), _CELL[1 - own]: every_other})
+            .withColumns({_CELL[own]: F.pmod(salt, _GRID[own]), _CELL[1 - own]: every_other})
         )
 
-    left_cells = dealt(left, 0) if _SALT in left.columns else dealt(left, 0).drop(_SALT)
-    return left_cells, dealt(right, 1).drop(*_GRID, _SALT)
+    left_cells, right_cells = dealt(left, hot_left, 0), dealt(right, hot_right, 1)
+    if _SALT not in left.columns:
+        left_cells = left_cells.drop(_SALT)
+    return left_cells, right_cells.drop(*_GRID, _SALT)

@@ -5,18 +5,24 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size, which starts from the sizes of the files read."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether :func:`estimated_bytes` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate starts from the sizes of the files read and runs no job. A threshold of -1 makes
-    every table count as large.
+    A threshold of -1 makes every table count as large.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def has_fixed_order(table: DataFrame) -> bool:
-    """Whether a retried task would see its rows in the same order, as it does before any shuffle."""
+    """Whether a retried task sees its rows in the same order, as it does before any shuffle."""
+    if table.isStreaming:
+        return False
     plan = table._jdf.queryExecution().executedPlan().toString()
     return not re.search(r"\b(Exchange|ExistingRDD)\b", plan)
 

@@ -1,10 +1,12 @@
 """The first steps of most jobs: dropping copies and attaching agents, members and surveys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import has_valid_rating
-from deskmetrics.operators.joins import lookup
+from deskmetrics.operators.joins import SkewSource, lookup
 from deskmetrics.sources.schemas import SURVEY_KEY
 
 # The order in which changes to one ticket were made, whenever they arrived.
@@ -31,14 +33,14 @@ def member_tickets(tickets: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_agent(
-    rows: DataFrame, agents: DataFrame, *columns: Column | str, skew_from: DataFrame | None = None
+    rows: DataFrame, agents: DataFrame, *columns: Column | str, skew_from: SkewSource = None
 ) -> DataFrame:
     """Add ``columns`` of each row's agent, null for a missing or unknown one."""
     return lookup(rows, agents.select("agent_id", *columns), ["agent_id"], skew_from)
 
 
 def with_member(
-    rows: DataFrame, members: DataFrame, *columns: Column | str, skew_from: DataFrame | None = None
+    rows: DataFrame, members: DataFrame, *columns: Column | str, skew_from: SkewSource = None
 ) -> DataFrame:
     """Add ``columns`` of each row's member, null for a missing or unknown one."""
     return lookup(rows, members.select("member_id", *columns), ["member_id"], skew_from)
@@ -89,8 +91,13 @@ def leaves_open() -> Column:
     return (F.col("closed_at").isNull() & ~is_delete()).alias("is_open")
 
 
+def latest_per_key(feed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in ``order``. The aggregate shrinks a busy key before the shuffle."""
+    others = [name for name in feed.columns if name not in (*keys, *order)]
+    latest = F.max(F.struct(*order, *others))
+    return feed.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+
+
 def latest_changes(updates: DataFrame) -> DataFrame:
-    """Each ticket's last change, as an aggregate that shrinks a busy ticket before the shuffle."""
-    others = [name for name in updates.columns if name not in ("ticket_id", *CHANGE_ORDER)]
-    latest = F.max(F.struct(*CHANGE_ORDER, *others))
-    return updates.groupBy("ticket_id").agg(latest.alias("latest")).select("ticket_id", "latest.*")
+    """Each ticket's last change."""
+    return latest_per_key(updates, ["ticket_id"], CHANGE_ORDER)

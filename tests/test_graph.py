@@ -3,6 +3,7 @@ from unittest import mock
 
 from deskmetrics.operators import graph
 from deskmetrics.operators.literals import literal_rows
+from deskmetrics.sources import sinks
 from tests.support import assert_same_rows
 
 
@@ -25,3 +26,13 @@ def test_components_agree_with_merging_sets(spark):
         component.update(dict.fromkeys(merged, merged))
     labels = graph.connected_components(literal_rows(spark, edges, "a int, b int"))
     assert_same_rows(labels, [(node, min(nodes)) for node, nodes in component.items()])
+
+
+def test_long_paths_and_hubs_become_components_in_few_iterations(spark, monkeypatch):
+    writes = mock.Mock(wraps=sinks.overwrite_table)
+    monkeypatch.setattr(sinks, "overwrite_table", writes)
+    path = random.Random(4).sample(range(300), 300)
+    edges = [*zip(path, path[1:]), *((1999, spoke) for spoke in range(1000, 1999))]
+    labels = graph.connected_components(literal_rows(spark, edges, "a int, b int"))
+    assert_same_rows(labels, [(node, node // 1000 * 1000) for node in [*path, *range(1000, 2000)]])
+    assert writes.call_count <= 2 * 15
