@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the data files at this path."""
+        files = self.spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        return files.drop("content")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         files, path = self._resolve()
@@ -90,9 +96,14 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root)
 
 
+def unique_name() -> str:
+    """A folder name that no other run uses. Such names sort by the time they were made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A path under :func:`shared_root` that no other run uses."""
-    return shared_root(spark) / "deskmetrics" / f"{purpose}-{uuid.uuid4().hex}"
+    return shared_root(spark) / "deskmetrics" / f"{purpose}-{unique_name()}"
 
 
 @contextmanager
@@ -115,4 +126,4 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Shar
     """Where a job keeps its tables: ``output_dir``, or else a new folder in the warehouse."""
     if output_dir:
         return SharedPath(spark, str(output_dir))
-    return warehouse(spark) / "deskmetrics" / f"{job}-{uuid.uuid4().hex}"
+    return warehouse(spark) / "deskmetrics" / f"{job}-{unique_name()}"

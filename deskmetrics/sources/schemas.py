@@ -32,10 +32,11 @@ _TICKET = {
     "priority": _TEXT,
     "status": _TEXT,
 }
+_MEMBER = {"member_id": _TEXT, "age": _NUMBER, "gender": _TEXT, "state": _TEXT, "join_date": _TEXT}
 
 SCHEMAS = {
     "agents": _schema(agent_id=_TEXT, name=_TEXT, team=_TEXT, location=_TEXT, hire_date=_TEXT),
-    "members": _schema(member_id=_TEXT, age=_NUMBER, gender=_TEXT, state=_TEXT, join_date=_TEXT),
+    "members": _schema(**_MEMBER),
     "support_tickets": _schema(**_TICKET),
     "survey_responses": _schema(
         ticket_id=_TEXT, member_id=_TEXT, csat_rating=_NUMBER, comments=_TEXT
@@ -51,9 +52,18 @@ SCHEMAS = {
     "ticket_links": _schema(
         ticket_id=_TEXT, parent_ticket_id=_TEXT, link_type=_TEXT, linked_at=_TIME
     ),
+    "member_updates": _schema(change_id=_NUMBER, op=_TEXT, changed_at=_TIME, **_MEMBER),
+    "erasure_requests": _schema(request_id=_NUMBER, member_id=_TEXT, requested_at=_TIME),
+    "agent_shifts": _schema(
+        shift_id=_NUMBER, agent_id=_TEXT, channel=_TEXT, starts_at=_TIME, ends_at=_TIME
+    ),
+    "ticket_work_log": _schema(
+        work_id=_NUMBER, ticket_id=_TEXT, agent_id=_TEXT, started_at=_TIME, ended_at=_TIME
+    ),
 }
 
 TICKET_COLUMNS = tuple(_TICKET)
+MEMBER_COLUMNS = tuple(_MEMBER)
 SURVEY_COLUMNS = tuple(SCHEMAS["survey_responses"].names)
 
 # A survey belongs to a ticket only if it was also filed under the ticket's member.

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from deskmetrics.operators.joins import narrowed_for
+from deskmetrics.operators.joins import lacking_keys, narrowed_for
 from deskmetrics.sources.folders import SharedPath, fresh_folder
 
 
@@ -22,16 +22,26 @@ def overwrite_table(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame
     return read_like(rows, folder / name)
 
 
+def not_stored(rows: DataFrame, key: str, *tables: SharedPath) -> DataFrame:
+    """The ``rows`` whose ``key`` is in none of the Parquet ``tables``, which need not exist."""
+    paths = [str(table) for table in tables if table.exists()]
+    if not paths:
+        return rows
+    stored = rows.sparkSession.read.schema(rows.select(key).schema).parquet(*paths)
+    return lacking_keys(rows, narrowed_for(stored, rows, [key]), [key])
+
+
 def append_new_rows(rows: DataFrame, folder: SharedPath, name: str, key: str) -> DataFrame:
     """Append the rows whose unique ``key`` the table lacks, and return the whole table.
 
     The table is its own record of what was loaded, so a rerun adds just what a stopped run missed.
     """
-    table = folder / name
-    missing = rows
-    if table.exists():
-        missing = rows.join(narrowed_for(read_like(rows, table), rows, [key]), key, "left_anti")
-    missing.write.mode("append").parquet(str(table))
+    return append_rows(not_stored(rows, key, folder / name), folder / name)
+
+
+def append_rows(rows: DataFrame, table: SharedPath) -> DataFrame:
+    """Append ``rows`` to a Parquet table, and return the whole table."""
+    rows.write.mode("append").parquet(str(table))
     return read_like(rows, table)
 
 

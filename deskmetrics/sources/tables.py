@@ -80,3 +80,23 @@ class Desk:
     def links(self) -> DataFrame:
         """Tickets marked as duplicates or follow-ups of others."""
         return self.read("ticket_links")
+
+    @property
+    def member_updates(self) -> DataFrame:
+        """The member change feed. Rows with the same ``change_id`` are exact copies."""
+        return self.read("member_updates")
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Members' requests to be forgotten, any number per member."""
+        return self.read("erasure_requests")
+
+    @property
+    def shifts(self) -> DataFrame:
+        """The rota, one row per shift. An unfilled shift has no agent."""
+        return self.read("agent_shifts")
+
+    @property
+    def work_log(self) -> DataFrame:
+        """Spells of hands-on work on tickets. Rows with the same ``work_id`` are exact copies."""
+        return self.read("ticket_work_log")

@@ -30,15 +30,6 @@ _PART = "part"
 MAX_APPENDS = 50
 
 
-def by_id_range(key: str, partitions: int = 256) -> Column:
-    """Partition by an id's length and first three characters, hashed to a bounded number.
-
-    Ids are issued in rising order, so at any table size the recent tickets, which get most of the
-    changes, share a few partitions. Ids of another kind merely touch more partitions per merge.
-    """
-    return F.pmod(F.xxhash64(F.length(key), F.substring(key, 1, 3)), F.lit(partitions))
-
-
 def by_period(time: Column | str, days: int) -> Column:
     """Partition by consecutively numbered periods of ``days`` days."""
     return F.floor(F.unix_date(day_of(time)) / days)
@@ -48,11 +39,19 @@ class VersionedTable:
     """A table at ``path``, split by the integer expression ``partition``.
 
     Each change takes an optional ``version``. A version that the table has already reached is not
-    written again, which makes a replayed micro-batch harmless.
+    written again, which makes a replayed micro-batch harmless. Unless ``gather`` is off, new rows
+    are shuffled by partition before they are written.
     """
 
-    def __init__(self, path: SharedPath, schema: StructType | str, partition: Column | None = None):
+    def __init__(
+        self,
+        path: SharedPath,
+        schema: StructType | str,
+        partition: Column | None = None,
+        gather: bool = True,
+    ):
         self.path = path
+        self._gather = gather
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = F.lit(0) if partition is None else partition
         committed = [name for name in (path / "versions").names() if name.endswith(".json")]
@@ -99,7 +98,8 @@ class VersionedTable:
 
         ``replacing`` defaults to ``rows``, which is an upsert; a key found only in ``replacing``
         is deleted. Only the partitions of the two are read and rewritten. Both are evaluated more
-        than once, so cache what is costly.
+        than once, so cache what is costly. For changes that are scattered over all partitions, use
+        a :class:`~deskmetrics.sources.patched.PatchedTable`.
         """
         touched = self.partitions_of(rows, *([] if replacing is None else [replacing]))
         if touched:
@@ -136,7 +136,7 @@ class VersionedTable:
     def _gathered(self, rows: DataFrame) -> DataFrame:
         # Otherwise every task writes a small file into every partition. Unlike repartitioning,
         # rebalancing splits a large partition between tasks.
-        return self._placed(rows).hint("rebalance", _PART)
+        return self._placed(rows).hint("rebalance", _PART) if self._gather else self._placed(rows)
 
     def _commit(
         self, placed: DataFrame, replaced: set[int], version: int | None, **notes: str
