@@ -13,6 +13,7 @@ from deskmetrics.functions.clock import month_of
 from deskmetrics.functions.measures import resolution_seconds, sla_met
 from deskmetrics.functions.ratios import percent, ratio, sums
 from deskmetrics.functions.text import names_where
+from deskmetrics.operators.joins import Skew
 from deskmetrics.operators.tickets import surveyed_tickets, with_agent
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.sinks import overwrite_table
@@ -30,12 +31,14 @@ def _token(name: str) -> Column:
     return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
 
 
-def _additive_measures(tickets: DataFrame, agents: DataFrame, surveys: DataFrame) -> DataFrame:
+def _additive_measures(
+    tickets: DataFrame, agents: DataFrame, surveys: DataFrame, skew: Skew
+) -> DataFrame:
     month = month_of("created_at").alias("month")
     columns = ("agent_id", month, "channel", "priority", resolution_seconds(), sla_met())
     rows = surveyed_tickets(tickets.select("ticket_id", "member_id", *columns), surveys)
     finest = (
-        with_agent(rows, agents, "team", skew_from=tickets)
+        with_agent(rows, agents, "team", skew_from=skew)
         .groupBy(*FILTERS)
         .agg(
             F.count("*").alias("tickets"),
@@ -55,7 +58,7 @@ def _additive_measures(tickets: DataFrame, agents: DataFrame, surveys: DataFrame
     )
 
 
-def _member_counts(tickets: DataFrame, agents: DataFrame) -> DataFrame:
+def _member_counts(tickets: DataFrame, agents: DataFrame, skew: Skew) -> DataFrame:
     """Distinct members per cell. A member's list of cells can't be longer than the cube itself."""
 
     def enclosing_cells(finest: Column) -> Column:
@@ -64,7 +67,7 @@ def _member_counts(tickets: DataFrame, agents: DataFrame) -> DataFrame:
 
     rows = tickets.where("member_id IS NOT NULL").withColumn("month", month_of("created_at"))
     return (
-        with_agent(rows, agents, "team")
+        with_agent(rows, agents, "team", skew_from=skew)
         .select("member_id", *FILTERS)
         .distinct()
         .groupBy("member_id")
@@ -77,9 +80,10 @@ def _member_counts(tickets: DataFrame, agents: DataFrame) -> DataFrame:
 
 def build_cube(tickets: DataFrame, agents: DataFrame, surveys: DataFrame) -> DataFrame:
     """The measures for every subset of the filters. ``grouped_by`` names the subset."""
+    skew = Skew(tickets, ["agent_id"])
     return (
-        _additive_measures(tickets, agents, surveys)
-        .join(_member_counts(tickets, agents), "cell", "left")
+        _additive_measures(tickets, agents, surveys, skew)
+        .join(_member_counts(tickets, agents, skew), "cell", "left")
         .fillna(0, ["member_count"])
         .select(
             "grouped_by",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import age_band
 from deskmetrics.functions.ratios import rounded_ratio
-from deskmetrics.operators.tickets import with_member
 from deskmetrics.plans.dashboard.facts import avg_csat, source_facts
 from deskmetrics.sources.schemas import GENDERS
 from deskmetrics.sources.tables import Desk
@@ -35,8 +34,7 @@ def csat_matrix(
 
 
 def _demographic_facts(desk: Desk) -> DataFrame:
-    facts = source_facts(desk, "team", "location")
-    return with_member(facts, desk.members, age_band(), "gender", "state", skew_from=desk.tickets)
+    return source_facts(desk, "team", "location", member_columns=[age_band(), "gender", "state"])
 
 
 def csat_by_demographic(

@@ -1,14 +1,14 @@
 """The wide table: every ticket row with its SLA measures, agent, member and survey answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import SLA_MINUTES, resolution_minutes, sla_met
-from deskmetrics.operators.joins import left_join_many, lookup
+from deskmetrics.operators.joins import Skew, left_join_many, lookup, with_salt
 from deskmetrics.sources.catalog import create_database, publish_view, report_schema, save_table
 from deskmetrics.sources.csv_extract import read_extract, write_extract
-from deskmetrics.sources.folders import SharedPath, output_folder
-from deskmetrics.sources.schemas import SURVEY_KEY
+from deskmetrics.sources.folders import SharedPath, output_folder, warehouse
+from deskmetrics.sources.schemas import SURVEY_KEY, TICKET_COLUMNS
 from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
 
@@ -17,28 +17,19 @@ WIDE_TABLE = "dashboard_data"
 MAX_EXTRACT_ROWS = 10_000
 
 # The columns of the wide table, in order.
-WIDE_COLUMNS = (
-    "ticket_id",
-    "member_id",
-    "agent_id",
-    "created_at",
-    "closed_at",
-    "channel",
-    "priority",
-    "status",
-    "resolution_time_min",
-    "sla_met",
-    "name",
-    "team",
-    "location",
-    "hire_date",
-    "age",
-    "gender",
-    "state",
-    "join_date",
-    "csat_rating",
-    "comments",
+WIDE_SCHEMA = (
+    "ticket_id string, member_id string, agent_id string, created_at timestamp_ntz, "
+    "closed_at timestamp_ntz, channel string, priority string, status string, "
+    "resolution_time_min double, sla_met int, name string, team string, location string, "
+    "hire_date string, age bigint, gender string, state string, join_date string, "
+    "csat_rating bigint, comments string"
 )
+WIDE_COLUMNS = tuple(field.split()[0] for field in WIDE_SCHEMA.split(","))
+
+
+def ticket_skew(tickets: DataFrame) -> Skew:
+    """One sample of ``tickets`` for their joins with agents, members and surveys."""
+    return Skew(tickets, ["agent_id"], ["member_id"], SURVEY_KEY)
 
 
 def with_sla_measures(tickets: DataFrame, sla_minutes: int = SLA_MINUTES) -> DataFrame:
@@ -56,13 +47,15 @@ def widen(
     """The wide rows of ``tickets``.
 
     Nothing is cleaned or deduplicated: each ticket row gives one row per matching survey, or a
-    single row if there is none.
+    single row if there is none. Any further columns of ``tickets`` come last.
     """
-    rows = lookup(tickets, agents, ["agent_id"])
-    rows = lookup(rows, members, ["member_id"], skew_from=tickets)
+    skew = ticket_skew(tickets)
+    rows = lookup(with_salt(tickets), agents, ["agent_id"], skew)
+    rows = lookup(rows, members, ["member_id"], skew)
     # Surveys come last so that their comments, the bulkiest column, are shuffled only once.
-    rows = left_join_many(rows, surveys, SURVEY_KEY, skew_from=tickets)
-    return with_sla_measures(rows, sla_minutes).select(*WIDE_COLUMNS)
+    rows = left_join_many(rows, surveys, SURVEY_KEY, skew)
+    further = [name for name in tickets.columns if name not in TICKET_COLUMNS]
+    return with_sla_measures(rows, sla_minutes).select(*WIDE_COLUMNS, *further)
 
 
 def first_wide_rows(
@@ -92,7 +85,7 @@ def first_wide_rows(
 def save_wide_table(
     desk: Desk, database: str, folder: SharedPath, table_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite the wide table in ``database``, created if missing, and return it as stored."""
+    """Replace the wide table in ``database``, created if missing, and return it as stored."""
     wide = widen(desk.tickets, desk.agents, desk.members, desk.surveys)
     report_schema(wide, WIDE_TABLE)
     create_database(desk.spark, database, folder)
@@ -100,10 +93,12 @@ def save_wide_table(
 
 
 def database_folder(spark: SparkSession, output_dir: str | None, database: str) -> SharedPath:
-    """The folder for the tables of ``database``: in ``output_dir``, or where it already lies."""
-    if output_dir is None and spark.catalog.databaseExists(database):
+    """The folder of ``database``: in ``output_dir``, where it already lies, or in the warehouse."""
+    if output_dir:
+        return SharedPath(spark, str(output_dir)) / f"{database}.db"
+    if spark.catalog.databaseExists(database):
         return SharedPath(spark, spark.catalog.getDatabase(database).locationUri)
-    return output_folder(spark, output_dir, "dashboard") / f"{database}.db"
+    return warehouse(spark) / f"{database}.db"
 
 
 def wide_table_publish(
@@ -118,11 +113,23 @@ def wide_table_publish(
     return save_wide_table(Desk(spark, data_dir), database, folder, table_format)
 
 
+def _tickets_to_show(desk: Desk, count: int) -> list[Row]:
+    """The ids of ``count`` ticket rows: of the first ones read, those with fewest answers."""
+    if count > MAX_EXTRACT_ROWS:
+        raise ValueError(f"a preview holds at most {MAX_EXTRACT_ROWS} rows")
+    first = desk.tickets.select("ticket_id", "agent_id", "member_id").take(3 * count)
+    theirs = desk.surveys.where(F.col("ticket_id").isin([row.ticket_id for row in first]))
+    answers = dict(theirs.groupBy("ticket_id").count().collect())
+    return sorted(first, key=lambda row: answers.get(row.ticket_id, 1))[:count]
+
+
 def wide_table_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """Show any ten rows of the wide table, through its view, without saving it."""
+    """Show any ten rows of the wide table, through its view, without saving it.
+
+    The view is asked for a few tickets by all three of their ids. Its joins are plain ones, so that
+    Spark pushes those filters into the scans of all four tables and only their matches move.
+    """
     desk = Desk(spark, data_dir)
-    # These joins are not salted, so that Spark can push the limit, or a filter on the view, down
-    # to the tickets. That leaves too few of them for any key to be hot.
     joined = (
         desk.tickets.join(desk.agents, "agent_id", "left")
         .join(desk.members, "member_id", "left")
@@ -130,6 +137,11 @@ def wide_table_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> Da
     )
     view = publish_view(with_sla_measures(joined).select(*WIDE_COLUMNS), WIDE_TABLE)
     report_schema(view, WIDE_TABLE)
+    chosen = _tickets_to_show(desk, rows)
+    for key in ("ticket_id", "agent_id", "member_id"):
+        ids = {row[key] for row in chosen}
+        is_missing = F.col(key).isNull() & F.lit(None in ids)
+        view = view.where(F.col(key).isin(list(ids - {None})) | is_missing)
     return view.limit(rows)
 
 

@@ -177,9 +177,49 @@ def _links(draw: random.Random, ids: list[str]) -> list[tuple]:
     return links + draw.choices(links, k=10)
 
 
+def _member_updates(draw: random.Random) -> list[tuple]:
+    images = _members(draw)[:25] + _members(draw)[:25] + [("M404", 50, "Male", "TX", None)]
+    instants = [_time(draw) for _ in range(12)]
+    changes = [
+        (
+            change_id,
+            draw.choice(["insert", "update", "update", "delete", "DELETE"]),
+            draw.choice(instants),
+            *(images[0] if draw.random() < 1 / 3 else draw.choice(images)),
+        )
+        for change_id in draw.sample(range(-50, 1000), 120)
+    ]
+    return changes + draw.choices(changes, k=15)
+
+
+def _erasure_requests(draw: random.Random) -> list[tuple]:
+    askers = ["M1", "M1", "M2", "M7", "M44", "M404", "M505", None]
+    return [(request_id, member, _time(draw)) for request_id, member in enumerate(askers)]
+
+
+def _shifts(draw: random.Random) -> list[tuple]:
+    shifts = []
+    for shift_id in range(300):
+        start = _time(draw) + timedelta(days=draw.choice([0, 7]))
+        end = None if (length := draw.choice(WAITS)) is None else start + length
+        shifts.append((shift_id, draw.choice(AGENT_IDS), draw.choice(CHANNELS), start, end))
+    return shifts
+
+
+def _work_log(draw: random.Random, tickets: list[tuple]) -> list[tuple]:
+    busy = next(ticket for ticket in tickets if ticket[2] == ticket[1] + HOUR * 900)
+    entries = []
+    for work_id, ticket in enumerate(draw.choices(tickets[:300], k=600) + [busy] * 300):
+        start = ticket[1] + HOUR * draw.choice([-1, 0, 0.5, 2, 2, draw.random() * 900])
+        end = None if (length := draw.choice(WAITS[:-3])) is None else start + length
+        ticket_id = draw.choice([ticket[0]] * 20 + [None, "T404404"])
+        entries.append((work_id, ticket_id, draw.choice(AGENT_IDS), start, end))
+    return entries + draw.choices(entries, k=40)
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The rows of all nine tables, each in random order."""
-    draw = random.Random(seed)
+    """The rows of all thirteen tables, each in random order."""
+    draw, other = random.Random(seed), random.Random(seed + 100)
     tickets = [_ticket(draw, f"T{number}", _time(draw)) for number in range(700, 1400)]
     updates = _updates(draw, tickets)
     tables = {
@@ -192,6 +232,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "ticket_export_lines": _export_lines(),
         "agent_moves": _moves(draw),
         "ticket_links": _links(draw, [ticket[0] for ticket in tickets]),
+        "member_updates": _member_updates(other),
+        "erasure_requests": _erasure_requests(other),
+        "agent_shifts": _shifts(other),
+        "ticket_work_log": _work_log(other, tickets),
     }
     for rows in tables.values():
         draw.shuffle(rows)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -10,7 +10,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic import dataframe as classic
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from deskmetrics.jobs import Job, equivalent_sql
@@ -88,6 +89,33 @@ def stop_before_commit(table: str, version: int):
     return mock.patch.object(SharedPath, "create_text", create_or_stop)
 
 
+def data_files(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file at any depth of ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the plans of everything that is written, counted or collected, in any thread."""
+    plans: list[str] = []
+
+    def recording(owner: type, name: str, rows_of):
+        action = getattr(owner, name)
+
+        def record_and_act(self, *args, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *args, **options)
+
+        return mock.patch.object(owner, name, record_and_act)
+
+    with ExitStack() as patches:
+        for name in ("parquet", "csv", "save"):
+            patches.enter_context(recording(DataFrameWriter, name, lambda writer: writer._df))
+        for name in ("collect", "count", "isEmpty", "toArrow"):
+            patches.enter_context(recording(classic.DataFrame, name, lambda rows: rows))
+        yield plans
+
+
 def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows in a canonical order, in which floats decide last."""
     if isinstance(rows, DataFrame):

@@ -4,10 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from deskmetrics.plans.dashboard import heatmaps, refresh, reports, wide_table
+from deskmetrics.sources.catalog import create_database, save_table
 from deskmetrics.sources.csv_extract import read_extract, write_extract
-from deskmetrics.sources.folders import SharedPath
+from deskmetrics.sources.folders import SharedPath, output_folder, shared_root, warehouse
 from deskmetrics.sources.tables import CORE_TABLES, Desk
 from tests.support import as_tuples, assert_same_rows, at, expected_rows, frame, write_desk
 
@@ -104,7 +107,7 @@ def test_the_sla_limit_is_a_parameter(spark, tiny_desk):
 def test_a_salted_report_still_reads_only_its_columns(spark, odd_desk, as_if_large, capsys):
     reports.daily_volume(spark, odd_desk).explain("formatted")
     plan = capsys.readouterr().out
-    assert "SPARK_PARTITION_ID" in plan
+    assert "monotonically_increasing_id" in plan
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "ticket_id:string,created_at:timestamp_ntz,member_id:string",
         "ticket_id:string,member_id:string",
@@ -134,6 +137,51 @@ def test_publishing_again_replaces_the_table(spark, odd_desk, tiny_desk, tmp_pat
     assert_same_rows(stored, expected_rows(wide_table.wide_table_publish, tiny_desk))
 
 
+def test_a_refresh_that_fails_in_mid_write_leaves_the_old_table(
+    spark, odd_desk, tiny_desk, monkeypatch
+):
+    begun = wide_table.wide_table_publish(spark, tiny_desk, database="guarded")
+    old_rows, widen = expected_rows(wide_table.wide_table_publish, tiny_desk), wide_table.widen
+    failing = F.when(F.col("ticket_id") == "T1399", F.raise_error("disk full")).otherwise("ok")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
+        patch.setattr(wide_table, "widen", lambda *t: widen(*t).withColumn("status", failing))
+        refresh.dashboard_refresh(spark.newSession(), odd_desk, database="guarded")
+    assert_same_rows(spark.newSession().table("guarded.dashboard_data"), old_rows)
+
+    stored = wide_table.wide_table_publish(spark, odd_desk, database="guarded")
+    assert_same_rows(stored, expected_rows(wide_table.wide_table_publish, odd_desk))
+    assert_same_rows(begun, old_rows)
+
+
+def test_results_default_to_the_warehouse_and_not_to_scratch(spark):
+    for folder in (
+        wide_table.database_folder(spark, None, "new"), output_folder(spark, None, "job")
+    ):
+        assert folder.qualified().startswith(warehouse(spark).qualified())
+        assert not folder.qualified().startswith(shared_root(spark).qualified())
+
+
+def test_a_table_may_change_its_columns_and_format(spark, tmp_path):
+    folder = SharedPath(spark, str(tmp_path / "it's 100% mine"))
+    create_database(spark, "changing", folder)
+    for column, table_format in (("a", "parquet"), ("b", "parquet"), ("b", "orc"), ("b", "orc")):
+        stored = save_table(
+            spark.range(2).toDF(column), "changing", "numbers", folder, table_format
+        )
+        assert (stored.columns, sorted(stored.collect())) == ([column], [(0,), (1,)])
+
+
+def test_preview_filters_every_table_in_its_scan(spark, odd_desk, as_if_large, capsys):
+    preview = wide_table.wide_table_preview(spark, odd_desk, rows=40)
+    preview.explain("formatted")
+    filters = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
+    assert len(filters) == 4 and all("In(" in pushed for pushed in filters)
+    shown = as_tuples(preview)
+    whole = as_tuples(expected_rows(wide_table.wide_table_publish, odd_desk))
+    assert len(shown) == 40
+    assert all(shown.count(row) <= whole.count(row) for row in shown)
+
+
 def test_preview_shows_ten_rows_of_the_wide_table(spark, small_desk):
     shown = as_tuples(wide_table.wide_table_preview(spark, small_desk))
     whole = as_tuples(expected_rows(wide_table.wide_table_publish, small_desk))

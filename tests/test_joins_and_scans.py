@@ -1,7 +1,11 @@
 """The skew-proof operators equal their plain counterparts, and really spread a hot key."""
 
+import statistics
 import time
+from collections import Counter
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,17 +21,22 @@ from deskmetrics.operators.ordered import (
 )
 from deskmetrics.operators.quantiles import exact_percentiles
 from deskmetrics.operators.series import fill_gaps
-from tests.support import assert_same_rows
+from deskmetrics.operators.tickets import with_agent
+from deskmetrics.plans.dashboard.facts import source_facts
+from deskmetrics.plans.dashboard.wide_table import widen
+from deskmetrics.sources.tables import Desk
+from tests.support import arrow_table, assert_same_rows, at, write_desk
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@pytest.fixture
-def skewed(spark):
+@pytest.fixture(params=[1, 16], ids="{} splits".format)
+def skewed(spark, request):
     """Half the rows have key 0, a quarter have no key, and the rest have 200 keys between them."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 800)
     value = F.when(F.col("id") % 7 < 2, F.col("id") * 37 % 101)
-    return spark.range(8000, numPartitions=16).select(key.alias("key"), "id", value.alias("value"))
+    numbers = spark.range(8000, numPartitions=request.param)
+    return numbers.select(key.alias("key"), "id", value.alias("value"))
 
 
 @pytest.fixture
@@ -71,6 +80,58 @@ def test_key_filters_split_the_rows_and_are_balanced(spark, skewed, largest_task
     assert largest_task_share(others) < 0.4
 
 
+def test_a_null_safe_lookup_matches_the_hot_null_key(spark, skewed, largest_task_share):
+    table = literal_rows(spark, [(None, "none"), (0, "zero")], "key bigint, name string")
+    joined = joins.lookup_null_safe(skewed, table, ["key"])
+    assert dict(joined.groupBy("name").count().collect()) == {
+        "zero": 4000, "none": 2000, None: 2000
+    }
+    assert largest_task_share(joined) < 0.3
+
+
+@pytest.fixture(scope="module")
+def flooded_desk(spark, tmp_path_factory) -> Desk:
+    """Twenty files of tickets, and one whose copies of a single ticket are a third of all rows."""
+    folder = tmp_path_factory.mktemp("flooded")
+    tickets = [
+        (f"T{n}", at("2025-01-01"), None, "Chat", f"A{n % 2000}", f"M{n}") for n in range(20_000)
+    ]
+    write_desk(
+        folder,
+        agents=[(f"A{n}",) for n in range(2000)],
+        members=[ticket[5:] for ticket in tickets],
+        survey_responses=[(ticket[0], ticket[5], 5) for ticket in tickets],
+    )
+    (files := folder / "support_tickets.parquet").unlink()
+    files.mkdir()
+    for number, rows in enumerate([*(tickets[n::20] for n in range(20)), tickets[:1] * 10_000]):
+        pq.write_table(arrow_table("support_tickets", rows), files / f"{number}.parquet")
+    return Desk(spark, str(folder))
+
+
+@pytest.mark.parametrize(
+    ("joined", "samples"),
+    [
+        (lambda desk: widen(desk.tickets, desk.agents, desk.members, desk.surveys), 2),
+        (lambda desk: source_facts(desk), 1),
+        (lambda desk: source_facts(desk, "team"), 1),
+        (lambda desk: source_facts(desk, "team", member_columns=["age"]), 1),
+        (lambda desk: with_agent(desk.tickets, desk.agents, "team"), 1),
+    ],
+)
+def test_copies_in_one_file_are_spread_over_all_join_tasks(spark, flooded_desk, joined, samples):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    frame = type(spark.range(1))
+    with mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sample:
+        rows = joined(Desk(session, flooded_desk.data_dir))
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert (tasks.total(), len(tasks), sample.call_count) == (30_000, 32, samples)
+    assert max(tasks.values()) < 2 * statistics.median(tasks.values())
+
+
 def test_a_grid_with_empty_cells_gives_each_pair_once(spark):
     left = literal_rows(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, l string")
     right = literal_rows(spark, [(1, "x"), (1, "y"), (None, "z")], "key int, r string")
