@@ -7,35 +7,49 @@ from deskmetrics.functions.clock import day_of
 from deskmetrics.functions.measures import sla_met
 from deskmetrics.functions.ratios import sums
 from deskmetrics.operators.joins import having_keys, narrowed_for
-from deskmetrics.operators.tickets import distinct_tickets, is_delete, latest_changes
-from deskmetrics.plans.dashboard.wide_table import widen
+from deskmetrics.operators.tickets import CHANGE_ORDER, distinct_tickets, is_delete, latest_changes
+from deskmetrics.plans.dashboard.wide_table import WIDE_COLUMNS, WIDE_SCHEMA, widen
+from deskmetrics.plans.maintenance.upserts import before_any_change, unapplied
 from deskmetrics.sources.folders import output_folder
+from deskmetrics.sources.patched import PatchedTable
 from deskmetrics.sources.schemas import TICKET_COLUMNS
 from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
-from deskmetrics.sources.versioned import VersionedTable, by_id_range
+from deskmetrics.sources.versioned import VersionedTable
 
 DAILY_COUNTS = ("tickets", "closed", "sla_met")
 
+# Wide rows with the position of the change that made them. A deleted ticket keeps one marked row.
+TRACKED_WIDE_SCHEMA = f"{WIDE_SCHEMA}, changed_at timestamp_ntz, update_id bigint, deleted boolean"
+
+
+def widen_some(
+    tickets: DataFrame, agents: DataFrame, members: DataFrame, surveys: DataFrame
+) -> DataFrame:
+    """The stored wide rows of stored ``tickets``. If they are few, no large table is shuffled."""
+    members = narrowed_for(members, tickets, ["member_id"])
+    surveys = narrowed_for(surveys, tickets, ["ticket_id"])
+    return materialize(widen(tickets, agents, members, surveys))
+
 
 def refresh_wide_table(
-    table: VersionedTable,
+    table: PatchedTable,
     updates: DataFrame,
     agents: DataFrame,
     members: DataFrame,
     surveys: DataFrame,
 ) -> None:
-    """Replace the wide rows of the tickets in ``updates`` by those of their last change.
+    """Replace the wide rows of the tickets for which ``updates`` has a change not yet applied.
 
-    Only those tickets are joined again, and only their partitions are rewritten. ``updates`` must
-    include each one's latest change so far.
+    Only those tickets are joined again and written. Batches may come in any order, and again.
     """
-    changes = materialize(latest_changes(updates))
-    tickets = changes.where(~is_delete()).select(*TICKET_COLUMNS)
-    members = narrowed_for(members, tickets, ["member_id"])
-    surveys = narrowed_for(surveys, tickets, ["ticket_id"])
-    fresh = materialize(widen(tickets, agents, members, surveys))
-    table.merge(fresh, ["ticket_id"], replacing=changes)
+    changes = unapplied(latest_changes(updates), table, CHANGE_ORDER)
+    if changes.isEmpty():
+        return
+    changes = changes.select(*TICKET_COLUMNS, *CHANGE_ORDER, is_delete().alias("deleted"))
+    fresh = widen_some(changes.where("NOT deleted"), agents, members, surveys)
+    marks = changes.where("deleted").select("ticket_id", *CHANGE_ORDER, "deleted")
+    table.patch(fresh.unionByName(marks, allowMissingColumns=True))
 
 
 def daily_counts(tickets: DataFrame) -> DataFrame:
@@ -79,11 +93,12 @@ def wide_table_incremental_refresh(
     """
     desk = Desk(spark, data_dir)
     folder = output_folder(spark, output_dir, "wide_table_incremental_refresh")
-    wide = widen(desk.tickets, desk.agents, desk.members, desk.surveys)
-    table = VersionedTable(folder / "current_wide_table", wide.schema, by_id_range("ticket_id"))
-    table.overwrite(wide, version=0)
+    table = PatchedTable(folder / "current_wide_table", TRACKED_WIDE_SCHEMA, ["ticket_id"])
+    if table.version < 0:
+        wide = widen(desk.tickets, desk.agents, desk.members, desk.surveys)
+        table.overwrite(before_any_change(wide, CHANGE_ORDER).withColumn("deleted", F.lit(False)))
     refresh_wide_table(table, desk.updates, desk.agents, desk.members, desk.surveys)
-    return table.read()
+    return table.read().where("NOT deleted").select(*WIDE_COLUMNS)
 
 
 def daily_metrics_restatement(

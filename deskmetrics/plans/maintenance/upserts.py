@@ -1,7 +1,8 @@
 """Merging the ticket and survey feeds into their stored tables.
 
 Each stored row keeps the position in its feed of the change that produced it, and only a later
-change replaces it. So the order of arrival, redelivery and the split into batches don't matter.
+change replaces it. So the order of arrival, redelivery and the split into batches don't matter. A
+merge writes the changed rows and nothing else.
 """
 
 from collections.abc import Sequence
@@ -11,78 +12,74 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import narrowed_for
 from deskmetrics.operators.tickets import CHANGE_ORDER, is_delete, latest_changes
-from deskmetrics.plans.ingest.survey_json import parse_survey_messages
+from deskmetrics.plans.maintenance.changes import ANSWER_ORDER, newest_answers
 from deskmetrics.sources.folders import SharedPath, output_folder
+from deskmetrics.sources.patched import PatchedTable
 from deskmetrics.sources.schemas import SURVEY_COLUMNS, SURVEY_KEY, TICKET_COLUMNS
 from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
-from deskmetrics.sources.versioned import VersionedTable, by_id_range
 
-ANSWER_ORDER = ("received_at", "message_id")
 
-
-def _start_table(path: SharedPath, snapshot: DataFrame, order: Sequence[str]) -> VersionedTable:
-    """Open the table at ``path``, first storing ``snapshot`` there if it does not exist."""
+def before_any_change(snapshot: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``snapshot`` with an empty position in the feed, under the names in ``order``."""
     time, number = order
-    rows = snapshot.withColumns(
+    return snapshot.withColumns(
         {time: F.lit(None).cast("timestamp_ntz"), number: F.lit(None).cast("bigint")}
     )
-    table = VersionedTable(path, rows.schema, by_id_range("ticket_id"))
-    table.overwrite(rows, version=0)
-    return table
 
 
-def _merge_newer(
-    table: VersionedTable, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Upsert those ``changes``, one per key, that come later in ``order`` than the stored row."""
+def unapplied(changes: DataFrame, table: PatchedTable, order: Sequence[str]) -> DataFrame:
+    """Those ``changes``, one per key, that come later in ``order`` than what ``table`` holds."""
     position = F.struct(*order)
-    changes = materialize(changes)
+    changed_before = table.entries().where(F.col(order[-1]).isNotNull())
     applied = (
-        narrowed_for(table.read(table.partitions_of(changes)), changes, keys)
-        .where(F.col(order[-1]).isNotNull())
-        .select(*keys, position.alias("applied"))
+        narrowed_for(changed_before, changes, table.keys)
+        .groupBy(*table.keys)
+        .agg(F.max(position).alias("applied"))
     )
     is_newer = F.col("applied").isNull() | (position > F.col("applied"))
-    table.merge(materialize(changes.join(applied, list(keys), "left").where(is_newer)), keys)
+    return materialize(changes.join(applied, table.keys, "left").where(is_newer).drop("applied"))
+
 
+def _start_table(
+    path: SharedPath, snapshot: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> PatchedTable:
+    """Open the table at ``path``, first storing ``snapshot`` there if it does not exist."""
+    rows = before_any_change(snapshot, order)
+    table = PatchedTable(path, rows.schema, keys)
+    table.overwrite(rows, version=0)
+    return table
 
-def open_ticket_table(path: SharedPath, tickets: DataFrame) -> VersionedTable:
+
+def open_ticket_table(path: SharedPath, tickets: DataFrame) -> PatchedTable:
     """The stored tickets, starting from the snapshot ``tickets`` if the table is new."""
-    return _start_table(path, tickets.distinct().withColumn("deleted", F.lit(False)), CHANGE_ORDER)
+    snapshot = tickets.distinct().withColumn("deleted", F.lit(False))
+    return _start_table(path, snapshot, ["ticket_id"], CHANGE_ORDER)
 
 
-def merge_ticket_updates(table: VersionedTable, updates: DataFrame) -> None:
+def merge_ticket_updates(table: PatchedTable, updates: DataFrame) -> None:
     """Apply a batch of the change feed.
 
-    A deleted ticket stays as a tombstone, so that an older update arriving late can't revive it.
+    A deleted ticket stays as a marked row, so that an older update arriving late can't revive it.
     """
     changes = latest_changes(updates).withColumn("deleted", is_delete())
-    _merge_newer(table, changes, ["ticket_id"], CHANGE_ORDER)
+    table.patch(unapplied(changes, table, CHANGE_ORDER))
 
 
-def current_tickets(table: VersionedTable) -> DataFrame:
+def current_tickets(table: PatchedTable) -> DataFrame:
     """The stored tickets that are not deleted, each with its ``last_update_id``."""
     existing = table.read().where(~F.col("deleted"))
     return existing.select(*TICKET_COLUMNS, F.col("update_id").alias("last_update_id"))
 
 
-def open_survey_table(path: SharedPath, surveys: DataFrame) -> VersionedTable:
+def open_survey_table(path: SharedPath, surveys: DataFrame) -> PatchedTable:
     """The stored surveys, starting from ``surveys`` if the table is new."""
-    return _start_table(path, surveys, ANSWER_ORDER)
+    return _start_table(path, surveys, SURVEY_KEY, ANSWER_ORDER)
 
 
-def merge_survey_messages(table: VersionedTable, messages: DataFrame) -> None:
+def merge_survey_messages(table: PatchedTable, messages: DataFrame) -> None:
     """Let the newest message with both ids and a valid rating replace a member's other answers."""
-    newest = F.max(F.struct(*ANSWER_ORDER, "csat_rating", "comments"))
-    answers = (
-        parse_survey_messages(messages)
-        .where("ticket_id != '' AND member_id != '' AND csat_rating IS NOT NULL")
-        .groupBy(*SURVEY_KEY)
-        .agg(newest.alias("newest"))
-        .select(*SURVEY_KEY, "newest.*")
-    )
-    _merge_newer(table, answers, SURVEY_KEY, ANSWER_ORDER)
+    table.patch(unapplied(materialize(newest_answers(messages)), table, ANSWER_ORDER))
 
 
 def arrival_batches(feed: DataFrame, batches: int) -> list[DataFrame]:

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,13 +8,23 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators.literals import literal_rows
 from deskmetrics.plans.dashboard.wide_table import wide_table_publish
-from deskmetrics.plans.maintenance import backfill, incremental, upserts
-from deskmetrics.sources import versioned
+from deskmetrics.plans.maintenance import backfill, dimension_refresh, incremental, upserts
+from deskmetrics.sources import patched, versioned
 from deskmetrics.sources.folders import SharedPath, shared_root
+from deskmetrics.sources.patched import PatchedTable
 from deskmetrics.sources.tables import Desk
 from deskmetrics.sources.versioned import VersionedTable
 from tests.odd_desk import odd_tables
-from tests.support import Stopped, assert_same_rows, expected_rows, frame, stop_before_commit
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    data_files,
+    expected_rows,
+    frame,
+    stop_before_commit,
+    write_desk,
+)
 
 SCHEMA = "key int, value string"
 
@@ -62,6 +73,67 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, reopen):
         second.append(literal_rows(spark, [(4, "second")], SCHEMA))
 
 
+def test_patches_replace_whole_keys_and_are_folded_in_once_large(spark, tmp_path, monkeypatch):
+    def table() -> PatchedTable:
+        return PatchedTable(SharedPath(spark, str(tmp_path)), SCHEMA, ["key"])
+
+    def rows(*values):
+        return literal_rows(spark, values, SCHEMA)
+
+    monkeypatch.setattr(patched, "MAX_PATCH_SHARE", 100)
+    table().overwrite(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
+    table().patch(rows((1, "x"), (4, "y"), (4, "y")), deleting=rows((1, None), (2, None)))
+    table().patch(rows((2, "back"), (1, "z")), deleting=rows((3, None)))
+    expected = [(1, "z"), (2, "back"), (4, "y"), (4, "y"), (None, "e")]
+    assert_same_rows(table().read(), expected)
+    assert table().entries().count() == 10
+
+    monkeypatch.undo()
+    table().patch(rows((5, "new")))
+    assert_same_rows(table().entries(), [*expected, (5, "new")])
+
+
+@pytest.fixture(scope="module")
+def scattered_changes(tmp_path_factory) -> str:
+    """A desk of 5,000 tickets on which each feed changes 20, spread evenly over all ids."""
+    day, ids = at("2025-01-01"), range(5000)
+    tickets = [(f"T{n}", day, None, "Chat", f"A{n}", f"M{n}") for n in ids]
+    answers = ({"ticket_id": f"T{n}", "member_id": f"M{n}", "csat_rating": 1} for n in ids[3::250])
+    return write_desk(
+        tmp_path_factory.mktemp("scattered"),
+        support_tickets=tickets,
+        agents=[(f"A{n}", None, "Amber") for n in ids],
+        members=[(f"M{n}", 30) for n in ids],
+        survey_responses=[(f"T{n}", f"M{n}", 5) for n in ids],
+        ticket_updates=[
+            (n, "update" if n % 500 else "delete", day, day, *tickets[n]) for n in ids[::250]
+        ],
+        agent_moves=[(n, f"A{n}", "Birch" if n % 250 == 1 else "Amber", None, day) for n in ids],
+        member_updates=[(n, "update", day, f"M{n}", 31 if n % 250 == 2 else 30) for n in ids],
+        survey_messages=[(n, day, json.dumps(answer)) for n, answer in enumerate(answers)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (upserts.ticket_upsert, 20),
+        (upserts.survey_upsert, 20),
+        (incremental.wide_table_incremental_refresh, 20),
+        (dimension_refresh.wide_table_dimension_refresh, 60),
+    ],
+)
+def test_a_merge_writes_what_changed_and_a_rerun_nothing(
+    spark, scattered_changes, tmp_path, job, changed
+):
+    merged = job(spark, scattered_changes, str(tmp_path))
+    assert_same_rows(merged, expected_rows(job, scattered_changes))
+    written = data_files(tmp_path)
+    assert sum(written.values()) == 5000 + changed
+    job(spark, scattered_changes, str(tmp_path))
+    assert data_files(tmp_path) == written
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
@@ -87,6 +159,7 @@ def test_ticket_batches_may_come_in_any_order_and_again(spark, odd_desk, tmp_pat
         (upserts.ticket_upsert, "current_tickets"),
         (upserts.survey_upsert, "current_surveys"),
         (incremental.wide_table_incremental_refresh, "current_wide_table"),
+        (dimension_refresh.wide_table_dimension_refresh, "refreshed_wide_table"),
     ],
 )
 def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, odd_desk, tmp_path, job, table):
