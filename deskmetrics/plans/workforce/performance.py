@@ -8,9 +8,10 @@ from deskmetrics.functions.draws import DEFAULT_SEED, random_bits
 from deskmetrics.functions.measures import resolution_seconds, sla_counts, sla_met
 from deskmetrics.functions.ratios import percent, ratio, sums
 from deskmetrics.functions.text import parse_date
-from deskmetrics.operators.joins import join_null_safe
+from deskmetrics.operators.joins import lookup_null_safe
 from deskmetrics.operators.ordered import scan_in_order, total_after
 from deskmetrics.operators.tickets import assigned_tickets, with_agent
+from deskmetrics.sources.sinks import materialize
 from deskmetrics.sources.tables import Desk
 
 
@@ -22,14 +23,14 @@ def against_peers(tickets: DataFrame) -> DataFrame:
     kind = ["channel", "priority", "month"]
     month = month_of("created_at").alias("month")
     rows = assigned_tickets(tickets, "channel", "priority", month, sla_met())
-    own = rows.groupBy("agent_id", *kind).agg(*sla_counts())
+    own = materialize(rows.groupBy("agent_id", *kind).agg(*sla_counts()))
     everyone = own.groupBy(*kind).agg(
         F.sum("tickets").alias("all_tickets"), F.sum("sla_met_count").alias("all_met")
     )
     peer_tickets = F.col("all_tickets") - F.col("tickets")
     peer_rate = ratio(F.col("all_met") - F.col("sla_met_count"), peer_tickets)
     return (
-        join_null_safe(own, everyone, kind, "inner")
+        lookup_null_safe(own, everyone, kind)
         .where(peer_tickets > 0)
         .withColumn("expected_met", F.col("tickets") * peer_rate)
         .groupBy("agent_id")
