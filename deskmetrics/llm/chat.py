@@ -36,10 +36,10 @@ def unescape(text: Column) -> Column:
 def format_chats(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """Format each of the :func:`best_paths` through the reply trees as one conversation.
 
-    Returns ``conv_id``, ``branch``, ``branch_score``, the ``formatted`` text and its ``loss_spans``:
-    the ``start`` from 0 and ``length`` of each assistant text, in UTF-8 bytes. Null roles and texts
-    are empty, and no text is shortened. A conversation is one value, so it must fit into a task.
-    For ties, repeated rows, missing ids and empty tables, see :func:`best_paths`.
+    Returns ``conv_id``, ``branch``, ``branch_score``, the ``formatted`` text and its
+    ``loss_spans``: the ``start`` from 0 and ``length`` of each assistant text, in UTF-8 bytes. Null
+    roles and texts are empty, and no text is shortened. A conversation is one value, so it must fit
+    into a task. For ties, repeated rows, missing ids and empty tables, see :func:`best_paths`.
     """
     path = ("conv_id", "branch")
     earlier = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +55,11 @@ def format_chats(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .withColumn("text", escape("text"))
         .withColumn("span", F.when(F.col("role") == LEARNED_ROLE, span))
         .groupBy(*path, "branch_score")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", piece.alias("piece"), "span"))).alias("turns"))
+        .agg(
+            F.sort_array(
+                F.collect_list(F.struct("turn", piece.alias("piece"), "span"))
+            ).alias("turns")
+        )
         .select(
             *path,
             "branch_score",

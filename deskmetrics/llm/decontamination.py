@@ -24,7 +24,9 @@ def benchmark_matches(
     :meth:`PositionalIndex.search`. An item shorter than a window is one window, and a null or blank
     one has none. A window that several items share is searched once.
     """
-    phrase = F.explode(let(terms_of(F.col("text")), lambda terms: windows(terms, window_words, True)))
+    phrase = F.explode(
+        let(terms_of(F.col("text")), lambda terms: windows(terms, window_words, True))
+    )
     quoted = materialize(items.select("item_id", phrase.alias("phrase")).distinct())
     phrases = materialize(
         quoted.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id())

@@ -26,10 +26,10 @@ def drop_shared_lines(
     ``min_chars`` or more that ``min_documents`` distinct ids hold stays only in the largest
     ``doc_id``, as often as it occurs there. All other lines stay as they are, in order.
 
-    Every row is returned, with an empty text if it loses all lines. A null text stays null and, like
-    the empty text, counts as one line. Repeated rows count as one document and are cut alike. Rows
-    without an id lose shared lines but do not count towards making them so. The two counts replace
-    columns of the same name; others pass through. No documents give no rows.
+    Every row is returned, with an empty text if it loses all lines. A null text stays null and,
+    like the empty text, counts as one line. Repeated rows count as one document and are cut alike.
+    Rows without an id lose shared lines but do not count towards making them so. The two counts
+    replace columns of the same name; others pass through. No documents give no rows.
     """
     rows = packed(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
     keys = F.transform(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskmetrics.llm.prefix_sums import with_totals_before
 from deskmetrics.llm.tables import packed, read_table, unpacked
 from deskmetrics.llm.text import words_of
-from deskmetrics.operators.joins import join_null_safe, lookup
+from deskmetrics.operators.joins import join_null_safe, lookup_null_safe
 from deskmetrics.sources.sinks import materialize, measure
 
 MAX_EPOCHS = 3
@@ -74,19 +74,15 @@ def plan_mix(
     totals = measure(sources, size=F.sum("source_size"), weight=F.sum("weight"))
     budget = (totals["size"] or 0) if budget is None else budget
     targets = _source_targets(sources, budget, totals["weight"] or 0.0, max_epochs)
-
-    # Unlike the source, this key is never null.
-    queue = F.to_json(F.struct("source"))
-    targets = targets.withColumn("queue", queue).drop("source")
-    documents = lookup(sizes.withColumn("queue", queue), targets, ["queue"]).drop("queue")
+    documents = lookup_null_safe(sizes, targets, ["source"])
 
     shuffled = ["source_start", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     queued = with_totals_before(documents.where("size > 0 AND target > 0"), shuffled, start="size")
-    served = F.expr("epoch * source_size + start - source_start + size")
+    finish = F.expr("(epoch * source_size + start - source_start + size) / target")
     copies = (
         materialize(queued)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select(*_DOCUMENT, "size", "epoch", "source_start", (served / F.col("target")).alias("finish"))
+        .select(*_DOCUMENT, "size", "epoch", "source_start", finish.alias("finish"))
     )
     schedule = with_totals_before(copies, ["finish", "source_start"], mix_offset="size")
     schedule = schedule.where(F.col("mix_offset") + F.col("size") <= budget)
@@ -116,7 +112,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     ``epoch`` and ``mix_offset`` are added, in place of any columns of those names.
     """
     taken = join_null_safe(packed(docs, *_DOCUMENT), materialize(mix.schedule), _DOCUMENT, "inner")
-    return unpacked(taken, epoch=F.col("epoch"), mix_offset=F.col("mix_offset")).orderBy("mix_offset")
+    copies = unpacked(taken, epoch=F.col("epoch"), mix_offset=F.col("mix_offset"))
+    return copies.orderBy("mix_offset")
 
 
 def words_taken(mix: Mix) -> DataFrame:

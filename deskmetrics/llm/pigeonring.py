@@ -66,7 +66,7 @@ class Ring:
         return (length - self.budget(length)) * BITS / self.size
 
     def linked(self, start: np.ndarray, difference: np.ndarray) -> np.ndarray:
-        """The indices of the XORed pairs that pass every budget from ``start``, and the full check."""
+        """The indices of the XORed pairs within every budget from ``start``, and the distance."""
         alive = np.arange(len(difference))
         for length in range(2, self.size, 2):
             in_chain = difference[alive] & self.chains[start[alive], length - 1]
@@ -81,13 +81,10 @@ def spanning_links(nodes: DataFrame, max_distance: int, block_size: int = BLOCK_
     are never emitted: a task unites the nodes that it finds linked and returns one edge for each.
     """
     ring = Ring(max_distance)
-    keys = [
-        F.struct(
-            F.lit(start).alias("start"),
-            F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(_signed(mask))).alias("bucket"),
-        )
-        for number, (start, mask) in enumerate(ring.key_masks(nodes.count()))
-    ]
+    keys = []
+    for number, (start, mask) in enumerate(ring.key_masks(nodes.count())):
+        bucket = F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(_signed(mask)))
+        keys.append(F.struct(F.lit(start).alias("start"), bucket.alias("bucket")))
     keyed = nodes.select("node", "fingerprint", F.inline(F.array(*keys)))
     blocks = F.ceil(F.count("*") / block_size).alias("blocks")
     crowded = materialize(keyed.groupBy("bucket").agg(blocks).where("blocks > 1"))

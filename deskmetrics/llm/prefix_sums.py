@@ -26,7 +26,9 @@ def with_totals_before(
     if is_small(rows):
         return rows.withColumns({name: total(value, earlier) for name, value in values.items()})
 
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     starts = (
         ranged.groupBy("_range")
         .agg(*(F.sum(value).alias(f"_{name}") for name, value in values.items()))

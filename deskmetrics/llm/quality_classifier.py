@@ -103,7 +103,9 @@ def fit_discriminant(
     products = let(
         F.array_prepend("statistics", 1.0),
         lambda x: F.flatten(
-            F.transform(x, lambda a, at: F.transform(F.slice(x, at + 1, F.size(x)), lambda b: a * b))
+            F.transform(
+                x, lambda a, at: F.transform(F.slice(x, at + 1, F.size(x)), lambda b: a * b)
+            )
         ),
     )
     sums = (

@@ -51,7 +51,7 @@ def ngram_buckets(words: Column, buckets: int) -> Column:
 def fit_log_ratios(
     trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
 ) -> list[float]:
-    """Per bucket, the log of its probability in the ``trusted`` texts over that in the ``raw`` ones.
+    """Per bucket, the log of its probability in ``trusted`` texts over that in ``raw`` ones.
 
     Every text of both tables is counted. The raw counts are scaled to the trusted total before both
     get the pseudo-count, so the two are smoothed alike and a bucket with little evidence stays near
@@ -69,14 +69,18 @@ def fit_log_ratios(
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     ngrams = let(words_of("text"), lambda words: ngram_buckets(words, buckets))
-    counts = dict(docs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count().collect())
+    counts = dict(
+        docs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count().collect()
+    )
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
 def words_in_repeats(words: Column) -> Column:
     """The number of words inside three-word windows that occur twice or more in the text."""
     placed = F.transform(
-        windows(words, _REPEAT_WORDS), lambda window, at: F.struct(window.alias("window"), at.alias("at"))
+        windows(words, _REPEAT_WORDS), lambda window, at: F.struct(
+            window.alias("window"), at.alias("at")
+        )
     )
 
     def covered(ordered: Column) -> Column:
@@ -93,7 +97,9 @@ def words_in_repeats(words: Column) -> Column:
     return let(F.sort_array(placed), covered)
 
 
-def verdict(text: Column | str, log_ratios: list[float], limits: Thresholds = Thresholds()) -> Column:
+def verdict(
+    text: Column | str, log_ratios: list[float], limits: Thresholds = Thresholds()
+) -> Column:
     """A struct of a text's counts, ``base_failed``, ``kept`` and ``log_ratio``.
 
     A null or blank text has all counts and the ratio 0, and fails the base rules. A text exactly at
@@ -134,7 +140,9 @@ def verdict(text: Column | str, log_ratios: list[float], limits: Thresholds = Th
     return let(let(words_of(text), measures), judged)
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """The ``doc_id`` and :func:`verdict` of every row, against the texts of ``trusted``.
 
     Only ``text`` decides, so null ids and repeated rows are judged like any others; further columns

@@ -35,12 +35,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
     other columns are ignored. The result has ``conv_id``, ``branch`` from 1, ``branch_score``, the
-    message's ``turn`` from 0, ``role`` and ``text``. Paths rank by their mean score, then by length,
-    then by the lesser leaf id.
+    message's ``turn`` from 0, ``role`` and ``text``. Paths rank by their mean score, then by
+    length, then by the lesser leaf id.
 
     A null score counts as 0. A message whose parent is null or missing is a root. Messages in or
-    below a cycle lie on no path, nor do those without ``conv_id`` or ``message_id``. Of rows with the
-    same ids, the one with the highest score counts. No messages give no rows.
+    below a cycle lie on no path, nor do those without ``conv_id`` or ``message_id``. Of rows with
+    the same ids, the one with the highest score counts. No messages give no rows.
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
     messages = materialize(
@@ -51,7 +51,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     rooted, jumps = _walk_to_roots(messages)
     answered = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    ranking = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
+    ranking = Window.partitionBy("conv_id").orderBy(
+        F.desc("branch_score"), F.desc("length"), "message_id"
+    )
     leaves = (
         rooted.join(answered, ["conv_id", "message_id"], "left_anti")
         .withColumn("branch_score", F.col("score") / F.col("length"))
@@ -64,7 +66,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     steps = leaves.select(*path, "message_id", (F.col("length") - 1).alias("turn"))
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "turn")
-        above = F.struct(F.col("reached").alias("message_id"), (F.col("turn") - 2**level).alias("turn"))
+        above = F.struct(
+            F.col("reached").alias("message_id"), (F.col("turn") - 2**level).alias("turn")
+        )
         steps = (
             steps.join(jump, ["conv_id", "message_id"], "left")
             .select(*path, F.inline(F.array(here, above)))
@@ -90,7 +94,9 @@ def _walk_to_roots(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         going = walks.where("reached IS NOT NULL")
         jumps.append(going.select("conv_id", "message_id", "reached"))
         onward = reduce(DataFrame.union, ended, going).select(
-            "conv_id", F.col("message_id").alias("reached"), F.struct(*going.columns[2:]).alias("onward")
+            "conv_id", F.col("message_id").alias("reached"), F.struct(
+                *going.columns[2:]
+            ).alias("onward")
         )
         walks = materialize(
             lookup(going, onward, _TARGET).select(

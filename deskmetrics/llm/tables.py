@@ -10,7 +10,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` beside a struct ``row`` of all input columns, whose names then clash with none."""
+    """``columns`` beside a struct ``row`` of all input columns, where no name can clash."""
     return rows.select(F.struct("*").alias("row"), *columns)
 
 

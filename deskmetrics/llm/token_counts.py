@@ -23,7 +23,9 @@ from deskmetrics.sources.sinks import materialize, measure
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level rank files split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+)
 # The look-ahead above overflows the matcher's stack on a huge run of white space, unless the run
 # ends the text. The pattern splits before a run's last character, so a text can be cut there.
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
@@ -36,7 +38,9 @@ def _rank_file_counter(vocabulary: bytes) -> Counter:
 
     entries = map(bytes.split, vocabulary.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def count(text: str) -> int:
         runs = _LONG_SPACE.finditer(text) if len(text) > 100_000 else ()
@@ -63,7 +67,9 @@ def _piece_model_counter(vocabulary: bytes) -> Counter:
     return lambda text: len(processor.encode(text))
 
 
-_COUNTERS = {".tiktoken": _rank_file_counter, ".json": _json_counter, ".model": _piece_model_counter}
+_COUNTERS = {
+    ".tiktoken": _rank_file_counter, ".json": _json_counter, ".model": _piece_model_counter
+}
 
 
 def encoded_lengths(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -100,16 +106,18 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")))
     tokens = F.col("n_tokens") * F.col("documents")
     totals = measure(counts, total_documents=F.sum("documents"), total_tokens=F.sum(tokens))
+    suffix_sums = {"longer_documents": F.col("documents"), "longer_tokens": tokens}
+    truncated = F.expr("total_tokens - longer_tokens + n_tokens * longer_documents")
     return (
-        with_totals_before(counts, [F.desc("n_tokens")], longer_documents="documents", longer_tokens=tokens)
+        with_totals_before(counts, [F.desc("n_tokens")], **suffix_sums)
         .withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
         .withColumn("quantile", F.expr("(total_documents - longer_documents) / total_documents"))
-        .withColumn("truncated_tokens", F.expr("total_tokens - longer_tokens + n_tokens * longer_documents"))
+        .withColumn("truncated_tokens", truncated)
     )
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> dict[float, int | None]:
-    """For each share, the least length that so many documents stay within; None if there are none."""
+    """For each share, the least length that so many documents stay within; None without any."""
     within = F.col("total_documents") - F.col("longer_documents")
     answers = []
     for share in shares:

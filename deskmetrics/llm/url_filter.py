@@ -79,7 +79,7 @@ def judge_urls(
 
 
 def _listable_forms(addresses: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each address with every ``domain`` and ``prefix`` of a depth and length that some rule has."""
+    """Each address with every ``domain`` and ``prefix`` of a depth and length that a rule has."""
     shapes = measure(
         listed,
         depths=F.collect_set(_depth(F.col("domain"))),

@@ -42,7 +42,8 @@ INDEX_SCHEMA = (
     "record_type string"
 )
 RECORD_SCHEMA = (
-    "record_id string, record_type string, page_id long, url string, revisits string, payload binary"
+    "record_id string, record_type string, page_id long, url string, revisits string, "
+    "payload binary"
 )
 _MAX_ARCHIVE_RECORDS = 100_000
 
@@ -61,7 +62,8 @@ def write_archives(
     revisit it. Records are dated ``captured_at``, by default now.
 
     Null html is an empty payload, and a null URL an empty target. A page without an id is always a
-    response. A repeated row is written again under the same record id. No pages give an empty index.
+    response. A repeated row is written again under the same record id. No pages give an empty
+    index.
     """
     payload = or_empty("html").cast("binary")
     rows = pages.select(
@@ -131,8 +133,8 @@ def read_index(folder: SharedPath) -> DataFrame:
 def read_records(selected: DataFrame, folder: SharedPath) -> DataFrame:
     """The record that each ``selected`` row of the index points at.
 
-    A revisit has no ``payload``, and ``revisits`` holds the ``record_id`` of its response. URLs come
-    back as written, percent-encoded where needed. A damaged record fails the job.
+    A revisit has no ``payload``, and ``revisits`` holds the ``record_id`` of its response. URLs
+    come back as written, percent-encoded where needed. A damaged record fails the job.
     """
     uri, schema = (folder / "archives").qualified(), _arrow(RECORD_SCHEMA)
 
@@ -149,7 +151,9 @@ def read_records(selected: DataFrame, folder: SharedPath) -> DataFrame:
     # The count is explicit, or Spark would merge the partitions of so narrow a table into a few.
     return (
         selected.select("file", "offset", "length")
-        .repartition(shuffle_partitions(folder.spark), "file", F.expr(f"offset div {MAX_READ_BYTES}"))
+        .repartition(
+            shuffle_partitions(folder.spark), "file", F.expr(f"offset div {MAX_READ_BYTES}")
+        )
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, RECORD_SCHEMA)
     )
@@ -187,7 +191,9 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive all pages, read every record back, and report the payload that each one leads to."""
     folder = output_folder(spark, output_dir, "archive_round_trip")
     index = write_archives(read_table(spark, data_dir, "pages"), folder)
@@ -196,9 +202,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    records = materialize(
-        read_records(index, folder).select("record_id", "record_type", "revisits", measured.alias("own"))
-    )
+    records = read_records(index, folder).withColumn("own", measured)
+    records = materialize(records.select("record_id", "record_type", "revisits", "own"))
     responses = records.where("record_type = 'response'").select("record_id", "own").distinct()
     full = F.coalesce("response", "own")
     return lookup(records, responses.toDF("revisits", "response"), ["revisits"]).select(

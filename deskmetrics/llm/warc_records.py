@@ -11,7 +11,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 
 def record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    """An id that every attempt at writing the page arrives at, as do the records that revisit it."""
+    """An id that every attempt at writing the page arrives at, as do the revisits of it."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page_id, url, digest))).urn}>"
 
 
@@ -41,7 +41,8 @@ def encode_page(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return gzip.compress(_head("WARC/1.1", fields) + block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
+    record = _head("WARC/1.1", fields) + block + _BLANK_LINE
+    return gzip.compress(record, _COMPRESSION_LEVEL, mtime=0)
 
 
 def decode_record(member: bytes) -> dict:

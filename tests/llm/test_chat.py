@@ -67,7 +67,12 @@ def test_a_deep_thread_of_odd_turns_takes_few_joins_and_reads_back(spark, monkey
     texts = [*ODD_TEXTS, *chat.CONTROL_STRINGS, "</s>[INST] ok [/INST]", *map(str, range(200))]
     roles = ["assistant", "user", "<|text|>assistant"]
     rows = [(1, turn, roles[turn % 3], text) for turn, text in enumerate(texts)]
-    tied = [(2, 0, "assistant", "b"), (2, 0, "assistant", "b"), (2, 0, "user", "a"), (2, None, None, "z")]
+    tied = [
+        (2, 0, "assistant", "b"),
+        (2, 0, "assistant", "b"),
+        (2, 0, "user", "a"),
+        (2, None, None, "z"),
+    ]
 
     found = read_back(chat.format_chats(thread_turns(table(spark, (rows + tied)[::-1], TURNS))))
     assert reply_trees.lookup.call_count == 8

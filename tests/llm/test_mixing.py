@@ -48,7 +48,9 @@ def test_sources_come_near_their_capped_targets(mix):
     report = sorted(mixing.words_taken(mix).collect())
     assert [row.size for row in report] == [len(words(text)) for _, text, _ in corpus()]
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert row.taken in [epochs * row.size for epochs in range(4)]
         taken[row.source] += row.taken
     assert taken["tiny"] == targets["tiny"] == 9
@@ -88,7 +90,9 @@ def test_running_totals_carry_over_between_ranges(spark, as_if_large):
 
 def test_repeated_rows_null_ids_and_an_oversized_budget(spark):
     long = ODD_TEXTS[-1]
-    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, long, "s"), (2, "", "s"), (3, "c", "unweighted")]
+    rows = [
+        (1, "a b", "s"), (1, "a b", "s"), (None, long, "s"), (2, "", "s"), (3, "c", "unweighted")
+    ]
     docs = table(spark, rows, SCHEMA)
     weights = literal_rows(spark, [("s", 1), ("absent", 5)], "source string, weight int")
     mixed = mixing.mixed_documents(docs, mixing.plan_mix(docs, weights, 10**9, max_epochs=2))

@@ -39,7 +39,9 @@ def test_held_out_documents_are_classified_accurately(spark, medium_desk):
 
 def test_scores_equal_the_ratio_of_shrunk_normal_densities(spark):
     draw = np.random.default_rng(0)
-    classes = [draw.normal(size=(40, 3)) * [1, 3, 0], draw.normal(size=(90, 3)) @ draw.random((3, 3))]
+    classes = [
+        draw.normal(size=(40, 3)) * [1, 3, 0], draw.normal(size=(90, 3)) @ draw.random((3, 3))
+    ]
     rows = [(point.tolist(), label) for label in (0, 1) for point in classes[label]]
     unusable = [([9.0, 9.0, 9.0], None), ([9.0, 9.0, 9.0], 2)]
     examples = literal_rows(spark, rows + unusable, "statistics array<double>, label int")
@@ -52,7 +54,8 @@ def test_scores_equal_the_ratio_of_shrunk_normal_densities(spark):
         covariance = 0.9 * (0.8 * covariance + 0.2 * pooled) + 0.1 * np.diag(points.var(axis=0))
         offsets = points - members.mean(axis=0)
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
-        weights.append((len(members) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
+        density = np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5
+        weights.append((len(members) + 1) * density)
 
     model = fit_discriminant(examples, pooling=0.2, shrinkage=0.1)
     assert model.probabilities(points) == pytest.approx(weights[1] / sum(weights), abs=1e-5)

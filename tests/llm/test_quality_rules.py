@@ -19,7 +19,9 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = list(zip(found, found[1:], found[2:]))
     seen = Counter(triples)
-    repeats = len({at + n for at, triple in enumerate(triples) if seen[triple] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, triple in enumerate(triples) if seen[triple] > 1 for n in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(found) < 50 or 100 * repeats > 50 * len(found)
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -51,7 +53,9 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     ratio = {b: math.log((good[b] + 5) / (raw[b] * scale + 5)) for b in raw}
 
     docs = table(spark, enumerate(texts))
-    scores = dict(judge_quality(docs, docs.where("doc_id < 8")).select("doc_id", "log_ratio").collect())
+    scores = dict(
+        judge_quality(docs, docs.where("doc_id < 8")).select("doc_id", "log_ratio").collect()
+    )
     expected = {n: np.mean([ratio[bucket[g]] for g in own]) for n, own in enumerate(grams)}
     assert scores == pytest.approx(expected, abs=1e-4)
 
@@ -62,7 +66,9 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     # The last texts are deliberately corrupted.
     texts[270:] = [text.replace(" ", "$$$ ") for text in texts[270:]]
     docs = table(spark, [*enumerate(texts), (200, texts[200]), (300, None)])
-    marks = [(n, 1, None) for n in range(100)] + [(270, 0, 0), (271, 1, 1), (272, None, 0), (None, 1, 0)]
+    marks = [(n, 1, None) for n in range(100)] + [
+        (270, 0, 0), (271, 1, 1), (272, None, 0), (None, 1, 0)
+    ]
     labels = table(spark, marks * 2, "doc_id int, quality int, toxic int")
     trusted = quality_rules.trusted_documents(docs, labels)
     kept = drop_low_quality(docs, trusted)

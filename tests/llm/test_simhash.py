@@ -52,7 +52,9 @@ def test_groups_agree_with_comparing_all_pairs(spark, tmp_path):
     prints = {doc_id: fingerprint(text) for doc_id, text in docs}
     least = components(prints, close_pairs(prints, 4))
     assert any((prints[doc_id] ^ prints[root]).bit_count() > 4 for doc_id, root in least.items())
-    groups = simhash.near_duplicate_groups(spark, write_tables(tmp_path, documents=table(spark, docs)))
+    groups = simhash.near_duplicate_groups(
+        spark, write_tables(tmp_path, documents=table(spark, docs))
+    )
     assert_same_rows(groups, [(n, f"{prints[n]:016x}", least[n]) for n in prints])
 
 
@@ -91,7 +93,9 @@ def test_a_crowd_of_near_copies_is_split_without_emitting_its_pairs(spark, as_if
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(8), 100)
-    rows = [(2, text), (2, text), (3, text), (3, text), (4, "alone"), (5, None), (6, ""), (None, text)]
+    rows = [
+        (2, text), (2, text), (3, text), (3, text), (4, "alone"), (5, None), (6, ""), (None, text)
+    ]
     docs = table(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -58,7 +58,9 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark, as_if_large):
     }
     for row in histogram.collect():
         longer = [n for n in lengths if n > row.n_tokens]
-        assert row[1:6] == (lengths.count(row.n_tokens), len(longer), sum(longer), 100, sum(lengths))
+        assert row[1:6] == (
+            lengths.count(row.n_tokens), len(longer), sum(longer), 100, sum(lengths)
+        )
         assert row[6:] == ((100 - len(longer)) / 100, left[row.n_tokens])
 
 

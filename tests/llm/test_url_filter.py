@@ -63,7 +63,9 @@ def test_a_long_list_is_exact_even_if_the_filter_overflows(spark, as_if_large, m
 
 
 def test_odd_rules_and_extra_columns(spark):
-    rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, ""), (None, "org", "")]
+    rules = [
+        ("allow", "A.org", None), ("block", "a.org", ""), ("block", None, ""), (None, "org", "")
+    ]
     pages = table(spark, [(1, "http://a.org"), (2, "http://b.org"), (3, None)], URLS)
     judged = judge_urls(pages, table(spark, rules * 2, RULE_SCHEMA))
     assert judged.columns == [*pages.columns, "path", "rule", "verdict"]
@@ -75,7 +77,9 @@ def test_odd_rules_and_extra_columns(spark):
 
 def test_either_table_may_be_empty(spark):
     assert judge_urls(table(spark, [], URLS), table(spark, CRAWL_RULES, RULE_SCHEMA)).count() == 0
-    unruled = judge_urls(table(spark, [(1, "http://a.net/es/")], URLS), table(spark, [], RULE_SCHEMA))
+    unruled = judge_urls(
+        table(spark, [(1, "http://a.net/es/")], URLS), table(spark, [], RULE_SCHEMA)
+    )
     assert_same_rows(unruled.select("rule", "verdict"), [(None, "allow")])
 
 

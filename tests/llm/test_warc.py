@@ -57,7 +57,9 @@ def test_the_index_points_at_standard_records_that_fill_the_archives(archived):
         assert sum(line.startswith("WARC-Type") for line in lines) == 1
         assert {"WARC-Date: 2025-01-02T00:00:00Z", f"Content-Length: {len(block) - 4}"} < set(lines)
     first = next(entry for entry in index if entry.page_id == -5)
-    assert (first.url, first.digest) == (ODD_PAGES[0][1], hashlib.sha256(FORGED.encode()).hexdigest())
+    assert (first.url, first.digest) == (
+        ODD_PAGES[0][1], hashlib.sha256(FORGED.encode()).hexdigest()
+    )
 
 
 def test_only_selected_records_are_decoded_and_damage_is_an_error(archived):
@@ -80,7 +82,9 @@ def test_neighbouring_ranges_share_a_read():
     places = [("a", 0), ("a", 0), ("a", 15), ("a", 31), ("a", 41), ("a", 51), ("a", 61), ("b", 71)]
     entries = [{"file": file, "offset": offset, "length": 10} for file, offset in places]
     runs = warc.coalesced(entries, max_gap=5, max_read=30)
-    assert [[each["offset"] for each in run] for run in runs] == [[0, 0, 15], [31, 41, 51], [61], [71]]
+    assert [[each["offset"] for each in run] for run in runs] == [
+        [0, 0, 15], [31, 41, 51], [61], [71]
+    ]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
