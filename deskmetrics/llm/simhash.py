@@ -4,7 +4,9 @@ Texts are read once and reduced to 64 bits each. Equal fingerprints are merged b
 a group of exact copies is one node however large it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.pigeonring import spanning_links
@@ -17,46 +19,62 @@ from deskmetrics.sources.sinks import materialize
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
+# A long serves as eight one-byte counters. So many hashes can be added before it overflows.
+_LOW_BITS = 0x0101010101010101
+_HASHES_PER_TALLY = 127
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each ``doc_id`` with its ``fingerprint`` as a signed long, and its number of ``rows``.
 
-    A bit is set if it is set in over half of the XXH64 hashes of the shingles, repeats included.
-    """
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A signed long with the bits that are set in over half of the shingles' XXH64 hashes."""
     hashes = let(
-        words_of(lower_ascii(F.col("text"))),
+        words_of(lower_ascii(text)),
         lambda words: F.transform(windows(words, shingle_words, True), lambda s: F.xxhash64(s)),
     )
-    # Each sum counts two bits, one in each half of a long, so that 32 sums do for all 64.
-    votes = [F.expr(f"sum((hash >>> {bit}) & {2**32 + 1}) AS votes_{bit}") for bit in range(32)]
-    majorities = " | ".join(
-        f"if(2 * ((votes_{bit % 32} >>> {bit & 32}) & {2**32 - 1}) > shingles, 1L << {bit}, 0L)"
-        for bit in range(64)
-    )
-    return (
-        docs.select("doc_id", F.posexplode_outer(hashes).alias("place", "hash"))
-        .groupBy("doc_id")
-        .agg(
-            F.count("hash").alias("shingles"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows"),
-            *votes,
-        )
-        .select("doc_id", F.expr(majorities).alias("fingerprint"), "rows")
-    )
+    return let(hashes, lambda each: let(_tallies(each), lambda t: _majority(t, F.size(each))))
+
+
+def _tallies(hashes: Column) -> Column:
+    """Eight longs per run of hashes. Byte b of long s counts those that have bit 8b + s set."""
+
+    def tally(run: Column, shift: int) -> Column:
+        return _sum(run, lambda each: F.shiftrightunsigned(each, shift).bitwiseAND(_LOW_BITS))
+
+    starts = F.sequence(F.lit(1), F.size(hashes) + 1, F.lit(_HASHES_PER_TALLY))
+    runs = F.transform(starts, lambda start: F.slice(hashes, start, _HASHES_PER_TALLY))
+    return F.transform(runs, lambda run: F.array(*(tally(run, shift) for shift in range(8))))
+
+
+def _majority(tallies: Column, voters: Column) -> Column:
+    def if_carried(bit: Column) -> Column:
+        def votes(tally: Column) -> Column:
+            return F.call_function("shiftright", tally[bit % 8], bit - bit % 8).bitwiseAND(0xFF)
+
+        is_carried = 2 * _sum(tallies, votes) > voters
+        return F.call_function("shiftleft", is_carried.cast("bigint"), bit)
+
+    return _sum(F.sequence(F.lit(0), F.lit(63)), if_carried)
+
+
+def _sum(values: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, each: total + term(each))
 
 
 def simhash_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """:func:`fingerprints` with ``component_id``, the least id that a path of links reaches.
+    """Each ``doc_id``, its ``fingerprint``, its ``rows`` and the least ``component_id`` it reaches.
 
     ``docs`` has an integer ``doc_id`` and ``text``; other columns are ignored. Documents link if
     their fingerprints differ in at most ``max_distance`` bits. Case is ignored for A-Z. A text
     shorter than a shingle is one shingle. Null and blank texts have fingerprint zero and link like
-    any other. Rows with the same id are one document with all their shingles, so repeating a row
-    changes nothing. A null id links to nothing and has no component. No documents give no rows.
+    any other. Rows with the same id are one document, with the least of their fingerprints. A
+    null id links to nothing and has no component. No documents give no rows.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    prints = materialize(
+        docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+        .groupBy("doc_id")
+        .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("rows"))
+    )
     nodes = materialize(
         prints.where("doc_id IS NOT NULL")
         .groupBy("fingerprint")
