@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import day_of
-from deskmetrics.operators.joins import join_null_safe
+from deskmetrics.operators.joins import lookup_null_safe
 from deskmetrics.sources.folders import SharedPath
-from deskmetrics.sources.sinks import overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,13 @@ def split_by_recency(tickets: DataFrame, days: int) -> tuple[DataFrame, DataFram
 
 def with_channel_baseline(held_out: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``baseline``: the training mean of ``label`` for the row's channel, or overall if new."""
-    means = training.groupBy("channel").agg(F.avg("label").alias("baseline"))
-    overall = training.agg(F.avg("label")).scalar()
-    joined = join_null_safe(held_out, means, ["channel"], "left")
+    channels = materialize(
+        training.groupBy("channel").agg(
+            F.avg("label").alias("baseline"), F.count("*").alias("rows")
+        )
+    )
+    overall = channels.agg(F.sum(F.col("baseline") * F.col("rows")) / F.sum("rows")).scalar()
+    joined = lookup_null_safe(held_out, channels.drop("rows"), ["channel"])
     return joined.withColumn("baseline", F.coalesce("baseline", overall))
 
 

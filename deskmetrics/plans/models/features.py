@@ -11,9 +11,6 @@ from deskmetrics.operators.tickets import surveyed_tickets, with_agent, with_mem
 from deskmetrics.plans.models.regression import ModelSpec
 from deskmetrics.sources.schemas import CHANNELS, GENDERS, PRIORITIES
 
-# Teams and locations have no fixed list of values, so they are hashed into this many codes.
-_LABEL_CODES = 16
-
 # Tenure in months and waits in minutes are banded by powers of two, up to these bands.
 _LAST_TENURE_BAND = 5
 _LAST_WAIT_BAND = 12
@@ -23,23 +20,23 @@ _KNOWN_AT_OPENING = {
     "priority_label": PRIORITIES,
     "shift": range(13),
     "tenure_band": range(_LAST_TENURE_BAND + 1),
-    "team_code": range(_LABEL_CODES),
-    "location_code": range(_LABEL_CODES),
 }
 
-SLA_MISS = ModelSpec(is_binary=True, levels=_KNOWN_AT_OPENING, offsets={"agent_id": 4.0})
-LOG_MINUTES = ModelSpec(is_binary=False, levels=_KNOWN_AT_OPENING, offsets={"agent_id": 10.0})
+# Teams and locations have no fixed list of values, so like agents they get tables of offsets.
+_WHO = ("team_label", "location_label", "agent_id")
+
+SLA_MISS = ModelSpec(is_binary=True, levels=_KNOWN_AT_OPENING, offsets=dict.fromkeys(_WHO, 4))
+LOG_MINUTES = ModelSpec(is_binary=False, levels=_KNOWN_AT_OPENING, offsets=dict.fromkeys(_WHO, 10))
 RATING = ModelSpec(
     is_binary=False,
     levels={
         "channel_label": CHANNELS,
         "priority_label": PRIORITIES,
-        "team_code": range(_LABEL_CODES),
         "wait_band": range(_LAST_WAIT_BAND + 1),
         "age_band": range(10, 100, 10),
         "gender_label": GENDERS,
     },
-    offsets={"agent_id": 10.0, "member_id": 5.0},
+    offsets={"team_label": 10, "agent_id": 10, "member_id": 5},
 )
 
 
@@ -57,21 +54,16 @@ def _doubling_band(amount: Column, last: int) -> Column:
     return F.when(amount >= 0, F.least(F.floor(F.log2(amount + 1)), F.lit(last)))
 
 
-def _label_code(column: str) -> Column:
-    code = F.pmod(F.xxhash64(F.lower(F.trim(column))), F.lit(_LABEL_CODES))
-    return F.when(F.col(column).isNotNull(), code).alias(f"{column}_code")
-
-
 def with_opening_features(
     rows: DataFrame, agents: DataFrame, skew_from: DataFrame | None = None
 ) -> DataFrame:
     """Add what is known when a ticket is opened. Odd spellings count as the label they mean."""
     hired = parse_date("hire_date").alias("hired")
-    codes = (_label_code("team"), _label_code("location"))
+    labels = (F.lower(F.trim(name)).alias(f"{name}_label") for name in ("team", "location"))
     months_served = F.datediff(day_of("created_at"), "hired") / 30
     # The twelve two-hour stretches of a working day, and the weekend as a thirteenth.
     shift = F.when(F.weekday("created_at") < 5, F.floor(F.hour("created_at") / 2)).otherwise(12)
-    return with_agent(rows, agents, hired, *codes, skew_from=skew_from).withColumns(
+    return with_agent(rows, agents, hired, *labels, skew_from=skew_from).withColumns(
         {
             "channel_label": canonical_label("channel", CHANNELS),
             "priority_label": canonical_label("priority", PRIORITIES),

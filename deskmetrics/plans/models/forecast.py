@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import day_of
@@ -21,18 +21,28 @@ OTHER_CHANNELS = "Other"
 MIN_DAYS_FOR_TREND = 84
 
 
+def channel_group() -> Column:
+    """The ``channel`` if it is exactly a valid one, and otherwise "Other"."""
+    channel = F.col("channel")
+    return F.when(channel.isin(*CHANNELS), channel).otherwise(OTHER_CHANNELS).alias("channel_group")
+
+
 def daily_group_counts(tickets: DataFrame) -> DataFrame:
     """Distinct tickets per ``channel_group`` and ``day``, for the days that have any."""
-    channel = F.col("channel")
-    group = F.when(channel.isin(*CHANNELS), channel).otherwise(OTHER_CHANNELS)
     return (
-        distinct_tickets(tickets, group.alias("channel_group"), day_of("created_at").alias("day"))
+        distinct_tickets(tickets, channel_group(), day_of("created_at").alias("day"))
         .groupBy("channel_group", "day")
         .agg(F.count("*").alias("tickets"))
     )
 
 
-def _every_day(counts: DataFrame, first: date, last: date) -> DataFrame:
+def day_span(counts: DataFrame) -> tuple[date, date]:
+    """The first and the last ``day``; both are today if there is none."""
+    first, last = counts.agg(F.min("day"), F.max("day")).first()
+    return first or date.today(), last or date.today()
+
+
+def every_day(counts: DataFrame, first: date, last: date) -> DataFrame:
     """The counts of every group, present or not, on each day from ``first`` to ``last``."""
     days = counts.sparkSession.range(max((last - first).days + 1, 0), numPartitions=1)
     grid = days.select(
@@ -82,13 +92,12 @@ def volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Forecast daily volume per channel four weeks ahead, tested against the last four weeks."""
     folder = output_folder(spark, output_dir, "volume_forecast")
     counts = materialize(daily_group_counts(Desk(spark, data_dir).tickets))
-    span = counts.agg(F.min("day"), F.max("day")).first()
-    first_day, last_day = (day or date.today() for day in span)
+    first_day, last_day = day_span(counts)
     last_known = last_day - timedelta(days=HORIZON_DAYS)
-    training = _every_day(counts, first_day, last_known)
+    training = every_day(counts, first_day, last_known)
     model = overwrite_table(fit_volume_model(training), folder, "volume_model")
 
-    held_out = _every_day(counts, last_known + timedelta(days=1), last_day)
+    held_out = every_day(counts, last_known + timedelta(days=1), last_day)
     forecast = forecast_days(held_out.withColumnRenamed("tickets", "actual_tickets"), model)
     forecast = overwrite_table(forecast, folder, "volume_forecast")
 

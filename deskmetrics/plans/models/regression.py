@@ -1,4 +1,4 @@
-"""A generalised linear model with a learned offset for each agent or member.
+"""A generalised linear model with a learned offset for each team, site, agent or member.
 
 MLlib fits the few dozen ordinary coefficients. Ids are too many for a coefficient vector, so their
 offsets are a table that is joined to the rows being scored and can grow with the data.

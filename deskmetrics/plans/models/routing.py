@@ -2,14 +2,17 @@
 
 Scoring each ticket against each agent would be quadratic. Instead every agent offers places in
 their queue, each dearer than the last, and a channel's open tickets take its cheapest places.
-Places and tickets are ranked separately and meet in an equi-join on their rank.
+An agent has one queue for all channels. Places and tickets are ranked separately and meet in an
+equi-join on their rank.
 """
 
+import math
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.text import canonical_label
-from deskmetrics.operators.joins import lookup
 from deskmetrics.operators.ordered import scan_in_order, total_before
 from deskmetrics.plans.models.evaluation import split_by_recency
 from deskmetrics.plans.models.features import (
@@ -32,7 +35,7 @@ from deskmetrics.sources.tables import Desk
 # An agent is available for a channel if they are on the roster and worked it this recently.
 ACTIVE_DAYS = 90
 
-# The pool of tickets whose channel is unknown, which every active agent serves.
+# The pool of tickets whose channel is unknown or unstaffed, which every active agent serves.
 ANY_CHANNEL = "Any"
 
 # Costs are in ln(minutes), where 0.1 is a wait about 10% longer. These are the worth of one rating
@@ -58,12 +61,13 @@ def _ranked(rows: DataFrame, name: str, keys: list[str], order: list[str]) -> Da
     return materialize(scan_in_order(rows, keys, order, **{name: total_before(F.lit(1))}))
 
 
-def queued_tickets(tickets: DataFrame) -> DataFrame:
-    """Open tickets with their ``pool`` and ``place`` in their agent's queue, most urgent first."""
+def queued_tickets(tickets: DataFrame, staffed: Collection[str]) -> DataFrame:
+    """Open tickets with their ``pool`` and ``place`` among their agent's, most urgent first."""
     priority = F.array_position(F.lit(list(PRIORITIES)), canonical_label("priority", PRIORITIES))
     still_open = tickets.where("closed_at IS NULL").drop("closed_at", "status").distinct()
     patience = (-F.coalesce(priority, F.lit(0))).alias("patience")
-    return _ranked(still_open.select("*", _pool(), patience), "place", _QUEUE, _MOST_URGENT)
+    pool = F.when(_pool().isin(list(staffed)), _pool()).otherwise(ANY_CHANNEL).alias("pool")
+    return _ranked(still_open.select("*", pool, patience), "place", _QUEUE, _MOST_URGENT)
 
 
 def agent_costs(
@@ -85,30 +89,41 @@ def agent_costs(
     return materialize(scored.select("pool", "agent_id", cost.alias("cost")))
 
 
-def cheapest_places(costs: DataFrame, queued: DataFrame) -> DataFrame:
-    """For each pool, as many ``(agent_id, place)`` pairs as it has open tickets, with costs."""
-    demand = queued.groupBy("pool").agg(F.count("*").alias("wanted"))
-    supply = costs.groupBy("pool").agg(F.count("*").alias("agents"))
-    held = queued.groupBy("pool", "agent_id").agg(F.count("*").alias("held"))
-    load = queued.groupBy("agent_id").agg(F.count("*").alias("load"))
-
-    capacity = F.ceil(CAPACITY_FACTOR * F.col("wanted") / F.col("agents"))
-    ahead = F.col("load") - F.col("held") + F.col("place")
-    handover = F.when(F.col("place") >= F.col("held"), HANDOVER_COST).otherwise(0.0)
-    offered = materialize(
-        lookup(costs, materialize(demand.join(supply, "pool")), ["pool"])
-        .join(held, _QUEUE, "left")
-        .join(load, "agent_id", "left")
-        .fillna(0, ["held", "load"])
-        .withColumn("place", F.explode(F.sequence(F.lit(0), capacity - 1)))
-        .withColumn("cost", F.col("cost") + QUEUE_PLACE_COST * ahead + handover)
-    )
-    ranked = _ranked(offered, "choice", ["pool"], _CHEAPEST)
-    return ranked.where("choice < wanted").select("pool", "agent_id", "place", "cost")
+def _pool_sizes(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("pool").count().collect())
+
+
+def cheapest_places(costs: DataFrame, queued: DataFrame, agents: Mapping[str, int]) -> DataFrame:
+    """For each pool, as many ``(agent_id, place)`` pairs as it has open tickets, with costs.
+
+    The pools choose in turn, starting with that of the fewest ``agents``. Each finds in an agent's
+    queue the places that earlier pools chose, and the present tickets of the pools still to come.
+    """
+    demand = _pool_sizes(queued)
+    places = queued.select(*_QUEUE, "place", F.lit(None).cast("double").alias("cost"))
+    for pool in sorted(agents.keys() & demand, key=lambda p: (agents[p], p == ANY_CHANNEL, p)):
+        own = F.col("pool") == pool
+        queues = places.groupBy("agent_id").agg(
+            F.count_if(own).alias("held"), F.count_if(~own).alias("others")
+        )
+        capacity = math.ceil(CAPACITY_FACTOR * demand[pool] / agents[pool])
+        ahead = F.col("others") + F.col("place")
+        handover = F.when(F.col("place") >= F.col("held"), HANDOVER_COST).otherwise(0.0)
+        offered = materialize(
+            costs.where(own)
+            .join(queues, "agent_id", "left")
+            .fillna(0, ["held", "others"])
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(capacity - 1))))
+            .withColumn("cost", F.col("cost") + QUEUE_PLACE_COST * ahead + handover)
+        )
+        chosen = scan_in_order(offered, ["pool"], _CHEAPEST, choice=total_before(F.lit(1)))
+        chosen = materialize(chosen.where(F.col("choice") < demand[pool]).select(*places.columns))
+        places = places.where(~own).union(chosen)
+    return places.where("cost IS NOT NULL")
 
 
 def assign_tickets(queued: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``recommended_agent_id``: null only where a pool has no available agent.
+    """Add ``recommended_agent_id``: null only if no agent at all is active.
 
     A ticket whose present place was chosen stays. The others take the vacant places, the most
     urgent ticket the cheapest.
@@ -136,8 +151,10 @@ def agent_routing(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rating = OffsetModel.fit(RATING, rated, folder / "routing_rating_model")
 
     _, recent = split_by_recency(tickets, ACTIVE_DAYS)
-    queued = queued_tickets(tickets)
-    places = cheapest_places(agent_costs(recent, agents, speed, rating), queued)
+    costs = agent_costs(recent, agents, speed, rating)
+    staff = _pool_sizes(costs)
+    queued = queued_tickets(tickets, staff)
+    places = cheapest_places(costs, queued, staff)
     routed = assign_tickets(queued, places).withColumnsRenamed(
         {"agent_id": "current_agent_id", "recommended_agent_id": "agent_id"}
     )

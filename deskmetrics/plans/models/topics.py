@@ -1,34 +1,35 @@
 """The recurring subjects of survey comments.
 
 Comments are too short for per-document topic mixtures to be reliable, so subjects are found among
-the words instead: a subject is a community of words that tend to be used together. That takes a few
-passes over the comments, and the number of subjects follows from the data.
+the words instead: a subject is a community of words that tend to be used near each other. Words,
+their associations and their communities are all tables, so any number of subjects can be found.
 """
 
-from collections.abc import Sequence
+import math
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import RATINGS, has_low_rating, has_valid_rating
 from deskmetrics.functions.ratios import percent, ratio
 from deskmetrics.functions.text import has_letter, words
-from deskmetrics.operators.literals import literal_rows
+from deskmetrics.operators.communities import communities
+from deskmetrics.operators.joins import having_keys, lookup
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
-# Subjects are built from the commonest words, so the word-by-word matrix is at most 8 MB.
-VOCABULARY_SIZE = 1000
+# A subject recurs, so its words occur in at least this many comments.
 MIN_COMMENTS_PER_WORD = 5
 
 # A word expresses mood, not subject, if its ratings are this far from the usual ones, measured as
 # the share of them that would have to change.
 MOOD_DISTANCE = 0.2
 
+# Along the whole comment, each subject word is paired with this many that follow it.
+NEIGHBOURS = 8
+
 # Two words are related if their correlation is above this and too high to be chance.
 MIN_CORRELATION = 0.05
 MIN_WORDS_PER_SUBJECT = 4
@@ -36,19 +37,25 @@ KEYWORDS = 8
 
 
 def worded_surveys(surveys: DataFrame) -> DataFrame:
-    """The ``csat_rating`` and the distinct ``words`` of each distinct survey that has any."""
+    """A ``comment_id``, the rating and the distinct ``words`` of each survey that has any."""
     distinct = surveys.where(has_letter("comments")).distinct()
-    return distinct.select("csat_rating", F.array_distinct(words("comments")).alias("words"))
+    return materialize(
+        distinct.select(
+            F.monotonically_increasing_id().alias("comment_id"),
+            "csat_rating",
+            F.array_distinct(words("comments")).alias("words"),
+        )
+    )
 
 
-def subject_vocabulary(comments: DataFrame) -> list[str]:
-    """The commonest words, in that order, without stop words and those that only show a mood."""
+def subject_vocabulary(comments: DataFrame) -> DataFrame:
+    """Each recurring ``word`` with its ``comments``, except stop words and those of mood."""
     rated = F.count_if(has_valid_rating())
     shares = F.array(*(ratio(F.count_if(F.col("csat_rating") == r), rated) for r in RATINGS))
     usual = comments.agg(shares).scalar()
     distance = sum(F.abs(F.col("shares")[i] - F.col("usual")[i]) for i in range(len(RATINGS))) / 2
-    sampling_noise = ratio(F.lit(0.5), F.sqrt("rated"))
-    commonest = (
+    sampling_noise = ratio(F.lit(1), F.sqrt("rated"))
+    return materialize(
         comments.select("csat_rating", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("comments"), rated.alias("rated"), shares.alias("shares"))
@@ -56,71 +63,85 @@ def subject_vocabulary(comments: DataFrame) -> list[str]:
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .withColumn("usual", usual)
         .where((F.col("rated") == 0) | (distance < MOOD_DISTANCE + sampling_noise))
-        .orderBy(F.desc("comments"), "word")
+        .select("word", "comments")
     )
-    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
-
 
-def _words_among(wanted: Sequence[str]) -> Column:
-    return F.size(F.filter("words", lambda word: word.isin(*wanted)))
 
-
-def word_affinities(comments: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
-    """The correlation between the use of each two words, or 0 where it is weak."""
+def word_affinities(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The related words ``a`` and ``b``, with the correlation of their use as ``weight``."""
+    uses = comments.select("comment_id", F.posexplode("words").alias("place", "word"))
     # Comments that say next to nothing would make all words look related, by lacking all of them.
-    telling = comments.where(_words_among(vocabulary) >= 2)
-    count = telling.count()
-    if count < 2:
-        return np.zeros((len(vocabulary), len(vocabulary)))
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "used")
-    (matrix,) = Correlation.corr(vectorizer.transform(telling), "used").first()
-    affinity = np.nan_to_num(matrix.toArray())
-    np.fill_diagonal(affinity, 0)
-    return np.where(affinity > max(MIN_CORRELATION, 6 / np.sqrt(count)), affinity, 0)
-
-
-def communities(affinity: np.ndarray) -> list[list[int]]:
-    """Group the indices by greedily merging whichever two groups most raise the modularity."""
-    groups = [[index] for index in range(len(affinity))]
-    strength = affinity.sum(axis=1)
-    gain = affinity - np.outer(strength, strength) / (strength.sum() or 1)
-    np.fill_diagonal(gain, -np.inf)
-    while gain.max() > 0:
-        kept, merged = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        groups[kept], groups[merged] = sorted(groups[kept] + groups[merged]), []
-        gain[kept, :] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged, :] = gain[:, merged] = -np.inf
-    return [group for group in groups if group]
-
-
-def discover_subjects(comments: DataFrame) -> list[list[str]]:
-    """The words of each subject, commonest first."""
-    vocabulary = subject_vocabulary(comments)
-    if len(vocabulary) < MIN_WORDS_PER_SUBJECT:
-        return []
-    groups = communities(word_affinities(comments, vocabulary))
-    subjects = [[vocabulary[index] for index in group] for group in groups]
-    return [subject for subject in subjects if len(subject) >= MIN_WORDS_PER_SUBJECT]
+    telling = materialize(
+        having_keys(uses, vocabulary, ["word"])
+        .groupBy("comment_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+        .where(F.size("words") >= 2)
+    )
+    total = float(max(telling.count(), 1))
+    singles = telling.select(F.explode("words").alias("a")).groupBy("a").count()
+
+    def with_followers(word: Column, at: Column) -> Column:
+        followers = F.array(*(F.get("words", at + step) for step in range(1, NEIGHBOURS + 1)))
+        return F.struct(word.alias("word"), F.array_compact(followers).alias("followers"))
+
+    pairs = materialize(
+        telling.select(F.inline(F.transform("words", with_followers)))
+        .withColumn("other", F.explode("followers"))
+        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
+        .agg(F.count("*").alias("both"))
+    )
+    counted = lookup(pairs, singles.toDF("a", "with_a"), ["a"])
+    counted = lookup(counted, singles.toDF("b", "with_b"), ["b"], skew_from=pairs)
+    a, b, both = (F.col(name) / total for name in ("with_a", "with_b", "both"))
+    correlation = ratio(both - a * b, F.sqrt(a * (1 - a) * b * (1 - b)))
+    related = counted.where(correlation > max(MIN_CORRELATION, 6 / math.sqrt(total)))
+    return related.select("a", "b", correlation.alias("weight"))
 
 
-def with_subject(comments: DataFrame, subjects: Sequence[Sequence[str]]) -> DataFrame:
-    """Add ``topic``: the number, from 1, of the subject with most words in the comment, else 0."""
-    best = F.array_position("hits", F.array_max("hits")) - 1
-    counted = comments.withColumn("hits", F.array(F.lit(0), *map(_words_among, subjects)))
-    return counted.withColumn("topic", best.cast("int")).drop("hits")
+def discover_subjects(comments: DataFrame) -> DataFrame:
+    """Each subject's ``word`` with its ``comments``. Its commonest word is the ``topic``."""
+    vocabulary = subject_vocabulary(comments)
+    groups = communities(word_affinities(comments, vocabulary)).withColumnRenamed("node", "word")
+    members = materialize(groups.join(vocabulary, "word"))
+    commonest = F.min(F.struct(-F.col("comments"), "word"))["word"]
+    subjects = members.groupBy("community").agg(
+        commonest.alias("topic"), F.count("*").alias("size")
+    )
+    named = lookup(members, subjects, ["community"]).where(F.col("size") >= MIN_WORDS_PER_SUBJECT)
+    return named.select("topic", "word", "comments")
+
+
+def with_subject(comments: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Add the ``topic`` with most words in the comment, ties to the first named, or else null."""
+    uses = comments.select("comment_id", F.posexplode("words").alias("place", "word"))
+    best = (
+        lookup(uses, subjects.select("word", "topic"), ["word"])
+        .where("topic IS NOT NULL")
+        .groupBy("comment_id", "topic")
+        .agg(F.struct(-F.count("*"), F.min("place")).alias("rank"))
+        .groupBy("comment_id")
+        .agg(F.min_by("topic", "rank").alias("topic"))
+    )
+    return comments.join(best, "comment_id", "left")
 
 
 def comment_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover the subjects of survey comments, and report each one's volume and satisfaction.
 
-    Every comment counts under exactly one topic. Topic 0 holds those that name no known subject.
+    Every comment counts under exactly one topic. The null topic holds those that name no subject.
     """
     folder = output_folder(spark, output_dir, "comment_topics")
-    comments = materialize(worded_surveys(Desk(spark, data_dir).surveys))
-    subjects = discover_subjects(comments)
-    listed = literal_rows(spark, list(enumerate([[], *subjects])), "topic int, words array<string>")
-    stored = overwrite_table(listed.coalesce(1), folder, "topic_words")
-
+    comments = worded_surveys(Desk(spark, data_dir).surveys)
+    subjects = overwrite_table(discover_subjects(comments), folder, "topic_words")
+
+    by_use = Window.partitionBy("topic").orderBy(F.desc("comments"), "word")
+    leading = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    keywords = (
+        subjects.withColumn("rank", F.row_number().over(by_use))
+        .where(F.col("rank") <= KEYWORDS)
+        .groupBy("topic")
+        .agg(F.array_join(leading, ", ").alias("keywords"))
+    )
     rating = F.when(has_valid_rating(), F.col("csat_rating"))
     totals = (
         with_subject(comments, subjects)
@@ -132,5 +153,4 @@ def comment_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
             percent(F.count_if(has_low_rating()), F.count(rating)).alias("low_pct"),
         )
     )
-    keywords = F.array_join(F.slice("words", 1, KEYWORDS), ", ").alias("keywords")
-    return stored.select("topic", keywords).join(totals, "topic")
+    return keywords.join(totals, "topic", "right").fillna("", ["keywords"])

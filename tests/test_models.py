@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -208,6 +209,34 @@ def test_topics_recover_planted_subjects_and_not_moods(spark, tmp_path):
     }
 
 
+def test_topics_are_not_limited_in_number(spark, tmp_path):
+    # Made-up words of four letters, five to a subject.
+    made_up = ["q" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    subjects = [made_up[start : start + 5] for start in range(0, 260 * 5, 5)]
+    draw = random.Random(3)
+    comments = [" ".join(draw.sample(subject, 5)) for subject in subjects * 10]
+    surveys = [(f"T{number}", "M1", 4, comment) for number, comment in enumerate(comments)]
+    found = comment_topics(spark, write_desk(tmp_path, survey_responses=surveys)).collect()
+    assert {frozenset(row.keywords.split(", ")): row.surveys for row in found} == {
+        frozenset(subject): 10 for subject in subjects
+    }
+
+
+def test_every_site_has_an_effect_of_its_own(spark, tmp_path):
+    opened, sites = at("2025-01-01 10:00"), range(40)
+    agents = [(f"A{n}", None, None, f"Site {n}") for n in sites] + [("new", None, None, "SITE 0 ")]
+    tickets = [(f"T{n}", opened, opened + timedelta(hours=n), None, f"A{n}") for n in sites]
+    examples = features.opening_examples(
+        frame(spark, "support_tickets", [*tickets, ("T", opened, opened, None, "new")]),
+        frame(spark, "agents", agents),
+        features.log_minutes(),
+    )
+    model = OffsetModel.fit(features.LOG_MINUTES, examples, SharedPath(spark, str(tmp_path)))
+    effects = dict(model.offsets["location_label"].collect())
+    assert len(set(effects.values())) == 40
+    assert sorted(effects, key=effects.get) == [f"site {n}" for n in sites]
+
+
 def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path, as_if_large):
     history = {"quick": (10, 5), "decent": (20, 5), "slow": (600, 1), "departed": (1, 5)}
     tickets, surveys = [], []
@@ -232,8 +261,17 @@ def test_routing_prefers_good_agents_but_spreads_the_load(spark, tmp_path, as_if
     rows = agent_routing(spark, desk).collect()
     routed = {row.ticket_id: row.recommended_agent_id for row in rows}
     assert len(rows) == len(waiting)
-    assert (routed["urgent"], routed["kept"], routed["unstaffed"]) == ("quick", "decent", None)
-    assert routed["no channel"] == "quick"
+    assert (routed["urgent"], routed["kept"]) == ("quick", "decent")
     load = Counter(routed.values())
     assert load["quick"] > load["decent"] > 1
-    assert set(load) == {"quick", "decent", None}
+    assert set(load) == {"quick", "decent"}
+
+
+def test_equal_idle_agents_share_the_tickets_of_all_channels_evenly(spark, tmp_path):
+    agents, opened = [f"A{number}" for number in range(12)], at("2025-01-01 10:00")
+    channels = ["Phone", "Email", "Chat"]
+    done = [(agent + c, opened, opened, c, agent) for agent in agents for c in channels]
+    waiting = [(f"T{n}", opened, None, c) for n, c in enumerate([*channels, None] * 3)]
+    desk = write_desk(tmp_path, agents=zip(agents), support_tickets=done + waiting)
+    routed = [row.recommended_agent_id for row in agent_routing(spark, desk).collect()]
+    assert sorted(routed) == sorted(agents)
