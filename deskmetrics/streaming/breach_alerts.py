@@ -1,8 +1,9 @@
 """Alerts for tickets that are still open at their SLA deadline.
 
 A late update can turn out to be a ticket's first and move its deadline, after which any of its
-other updates may be the state at the deadline. The whole history is therefore needed, and it is
-kept in a table: as streaming state, one busy ticket's would grow without limit in a single task.
+other updates may be the state at the deadline. So the stream's state holds each ticket's first
+update, and all updates go to a table partitioned by day. A micro-batch reads only the days between
+the first update and the deadline of the tickets whose alert it can change.
 """
 
 from datetime import timedelta
@@ -11,33 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import SLA_MINUTES
-from deskmetrics.operators.joins import having_keys, lacking_keys, lookup
+from deskmetrics.operators.joins import lacking_keys, lookup
 from deskmetrics.operators.tickets import CHANGE_ORDER, leaves_open
-from deskmetrics.sources.folders import SharedPath, output_folder
-from deskmetrics.sources.sinks import cached
+from deskmetrics.sources.folders import SharedPath, output_folder, temporary_folder
+from deskmetrics.sources.patched import PatchedTable
+from deskmetrics.sources.sinks import overwrite_table
 from deskmetrics.sources.tables import Desk
-from deskmetrics.sources.versioned import VersionedTable, by_id_range
+from deskmetrics.sources.versioned import VersionedTable, by_period
 from deskmetrics.streaming.feeds import open_feed
 from deskmetrics.streaming.runs import run_streams, to_function
 
 _SHOWN = ("agent_id", "priority", "status")
 HISTORY_SCHEMA = (
-    "ticket_id string, changed_at timestamp_ntz, update_id bigint, created_at timestamp_ntz, "
-    "is_open boolean, agent_id string, priority string, status string"
+    "ticket_id string, changed_at timestamp_ntz, update_id bigint, is_open boolean, "
+    "agent_id string, priority string, status string"
 )
 ALERT_SCHEMA = (
     "ticket_id string, due_at timestamp_ntz, agent_id string, priority string, status string"
 )
 
 
-def open_at_deadline(history: DataFrame, sla_minutes: int = SLA_MINUTES) -> DataFrame:
-    """The tickets whose last update up to their deadline left them open, with that state."""
+def updates_and_deadlines(updates: DataFrame, sla_minutes: int = SLA_MINUTES) -> DataFrame:
+    """A stream of the updates, and for each updated ticket a row of ``first_at`` and ``due_at``."""
     first = F.min(F.struct(*CHANGE_ORDER, "created_at"))
-    deadlines = history.groupBy("ticket_id").agg(
-        (first["created_at"] + timedelta(minutes=sla_minutes)).alias("due_at")
+    deadlines = updates.groupBy("ticket_id").agg(
+        first["changed_at"].alias("first_at"),
+        (first["created_at"] + timedelta(minutes=sla_minutes)).alias("due_at"),
     )
+    states = updates.select("ticket_id", *CHANGE_ORDER, leaves_open(), *_SHOWN)
+    return states.unionByName(deadlines, allowMissingColumns=True)
+
+
+def open_at_deadline(history: DataFrame, deadlines: DataFrame) -> DataFrame:
+    """The tickets whose last update up to their ``due_at`` left them open, with that state."""
     return (
-        lookup(history, deadlines, ["ticket_id"])
+        lookup(history, deadlines.select("ticket_id", "due_at"), ["ticket_id"])
         .where("changed_at <= due_at")
         .groupBy("ticket_id", "due_at")
         .agg(F.max(F.struct(*CHANGE_ORDER, "is_open", *_SHOWN)).alias("state"))
@@ -50,27 +59,36 @@ class BreachMonitor:
     """The raised ``alerts``, and the ``pending`` ones whose deadline the feed has yet to pass."""
 
     def __init__(self, folder: SharedPath):
-        by_ticket = by_id_range("ticket_id")
-        self.history = VersionedTable(folder / "update_history", HISTORY_SCHEMA, by_ticket)
-        self.alerts = VersionedTable(folder / "breach_alerts", ALERT_SCHEMA, by_ticket)
+        by_day = by_period("changed_at", 1)
+        self.history = VersionedTable(folder / "update_history", HISTORY_SCHEMA, by_day)
+        self.alerts = PatchedTable(folder / "breach_alerts", ALERT_SCHEMA, ["ticket_id"])
         self.pending = VersionedTable(folder / "pending_alerts", ALERT_SCHEMA)
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Re-examine the updated tickets, and raise every alert that has fallen due.
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch of :func:`updates_and_deadlines`, and raise the alerts now due.
 
         ``pending`` is written last, so a batch that is repeated after a stop starts from the same
         pending alerts as the first time.
         """
         clock = F.lit(self.history.notes.get("clock")).cast("timestamp_ntz")
-        (now,) = updates.agg(F.greatest(F.max("changed_at"), clock).cast("string")).first()
-        self.history.append(updates.withColumn("is_open", leaves_open()), batch_id, clock=now)
-
-        history = self.history.read(self.history.partitions_of(updates))
-        examined = open_at_deadline(having_keys(history, updates, ["ticket_id"]))
-        waiting = lacking_keys(self.pending.read(), updates, ["ticket_id"])
+        (now,) = rows.agg(F.greatest(F.max("changed_at"), clock).cast("string")).first()
+        self.history.append(rows.where("update_id IS NOT NULL"), batch_id, clock=now)
+
+        # An update after the deadline changes nothing, unless it is the first and so sets it.
+        affected = (
+            rows.groupBy("ticket_id")
+            .agg(*(F.min(name).alias(name) for name in ("first_at", "due_at", "changed_at")))
+            .where(F.col("changed_at") <= F.greatest("first_at", "due_at"))
+        )
+        first_and_last_day = by_period("first_at", 1), by_period("due_at", 1)
+        spans = affected.select(*first_and_last_day).distinct().collect()
+        days = [day for day in self.history.partitions if any(a <= day <= b for a, b in spans)]
+        examined = open_at_deadline(self.history.read(days), affected)
+        waiting = lacking_keys(self.pending.read(), affected, ["ticket_id"])
         is_due = F.col("due_at") < F.lit(now).cast("timestamp_ntz")
-        with cached(examined.unionByName(waiting)) as candidates:
-            self.alerts.merge(candidates.where(is_due), ["ticket_id"], updates, batch_id)
+        with temporary_folder(rows.sparkSession, "micro-batch") as scratch:
+            candidates = overwrite_table(examined.unionByName(waiting), scratch, "candidates")
+            self.alerts.patch(candidates.where(is_due), affected, batch_id)
             self.pending.overwrite(candidates.where(~is_due), batch_id)
 
 
@@ -85,5 +103,6 @@ def stream_sla_breach_alerts(
     folder = output_folder(spark, output_dir, "stream_sla_breach_alerts")
     feed = open_feed(Desk(spark, data_dir), "ticket_updates", folder)
     monitor = BreachMonitor(folder)
-    run_streams(feed, folder, every, breach_alerts=to_function(feed.stream(), monitor.apply))
+    writer = to_function(updates_and_deadlines(feed.stream), monitor.apply)
+    run_streams(feed, folder, every, breach_alerts=writer)
     return monitor.alerts.read()

@@ -14,8 +14,10 @@ from deskmetrics.functions.clock import seconds_between
 from deskmetrics.operators.joins import join_null_safe, left_join_many, narrowed_for
 from deskmetrics.operators.tickets import is_delete
 from deskmetrics.plans.ingest.survey_json import parse_survey_messages
-from deskmetrics.sources.folders import SharedPath, output_folder
+from deskmetrics.sources.folders import SharedPath, output_folder, temporary_folder
+from deskmetrics.sources.patched import PatchedTable
 from deskmetrics.sources.schemas import SURVEY_KEY
+from deskmetrics.sources.sinks import overwrite_table
 from deskmetrics.sources.tables import Desk
 from deskmetrics.sources.versioned import VersionedTable, by_period
 from deskmetrics.streaming.feeds import open_feed
@@ -31,10 +33,9 @@ _EVENT = (*SURVEY_KEY, "at", "message_id")
 EVENT_SCHEMA = (
     "ticket_id string, member_id string, at timestamp_ntz, message_id bigint, batch_id bigint"
 )
-MATCH_SCHEMA = (
-    "ticket_id string, member_id string, closed_at timestamp_ntz, message_id bigint, "
-    "delay_seconds double"
-)
+_CLOSING = (*SURVEY_KEY, "closed_at")
+CLOSING_SCHEMA = "ticket_id string, member_id string, closed_at timestamp_ntz"
+MATCH_SCHEMA = f"{CLOSING_SCHEMA}, message_id bigint, delay_seconds double"
 
 
 def closings_and_answers(updates: DataFrame, messages: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def match_events(events: DataFrame, batch_id: int) -> DataFrame:
 
 
 class ClosureMatcher:
-    """The distinct ``events`` of both feeds, and the ``matches`` found between them."""
+    """The distinct ``events`` of both feeds, their ``matches``, and the ``unanswered`` closings."""
 
     def __init__(self, folder: SharedPath):
         self.events = VersionedTable(
@@ -77,25 +78,30 @@ class ClosureMatcher:
         self.matches = VersionedTable(
             folder / "closure_matches", MATCH_SCHEMA, by_period("closed_at", PARTITION_DAYS)
         )
+        self.unanswered = PatchedTable(folder / "unanswered_closings", CLOSING_SCHEMA, _CLOSING)
 
     def add(self, events: DataFrame, batch_id: int) -> None:
-        """Store the events not seen before, and the matches that they complete."""
+        """Store the events not seen before, and bring the other two tables up to date with them."""
         touched = self.events.partitions_of(events)
         known = narrowed_for(self.events.read(touched), events, ["ticket_id"])
         fresh = join_null_safe(events.distinct(), known, _EVENT, "left_anti")
         self.events.append(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         nearby = self.events.read({part + step for part in touched for step in (-1, 0, 1)})
         nearby = narrowed_for(nearby, events, ["ticket_id"])
-        self.matches.append(match_events(nearby, batch_id), batch_id)
+        closings = nearby.where(F.col("message_id").isNull() & (F.col("batch_id") == batch_id))
+        closings = closings.withColumnRenamed("at", "closed_at")
+        with temporary_folder(events.sparkSession, "micro-batch") as scratch:
+            matches = overwrite_table(match_events(nearby, batch_id), scratch, "matches")
+            waiting = join_null_safe(
+                closings, matches.select(*_CLOSING).distinct(), _CLOSING, "anti"
+            )
+            waiting = overwrite_table(waiting, scratch, "waiting")
+            self.matches.append(matches, batch_id)
+            self.unanswered.patch(waiting, matches.where("closing_batch_id < batch_id"), batch_id)
 
     def report(self) -> DataFrame:
         """All matches, and one row without a message for each closing that has none."""
-        closings = self.events.read().where("message_id IS NULL")
-        closings = closings.select(*SURVEY_KEY, F.col("at").alias("closed_at"))
-        matches = self.matches.read()
-        answered = matches.select(*closings.columns).distinct()
-        unanswered = closings.join(answered, closings.columns, "left_anti")
-        return matches.unionByName(unanswered, allowMissingColumns=True)
+        return self.matches.read().unionByName(self.unanswered.read(), allowMissingColumns=True)
 
 
 def stream_closure_survey_match(
@@ -106,7 +112,7 @@ def stream_closure_survey_match(
     folder = output_folder(spark, output_dir, "stream_closure_survey_match")
     updates = open_feed(desk, "ticket_updates", folder)
     messages = open_feed(desk, "survey_messages", folder)
-    events = closings_and_answers(updates.stream(), messages.stream())
+    events = closings_and_answers(updates.stream, messages.stream)
     matcher = ClosureMatcher(folder)
     run_streams(updates, folder, every, closure_matches=to_function(events, matcher.add))
     return matcher.report()

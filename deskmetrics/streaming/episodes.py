@@ -81,7 +81,7 @@ def stream_member_episodes(
     """Spot members who keep asking: two or more tickets, each within 24 hours of the last."""
     folder = output_folder(spark, output_dir, "stream_member_episodes")
     feed = open_feed(Desk(spark, data_dir), "support_tickets", folder)
-    contacts = feed.stream().select("ticket_id", "member_id", "created_at", "closed_at")
+    contacts = feed.stream.select("ticket_id", "member_id", "created_at", "closed_at")
     contacts = first_deliveries(contacts.where("member_id IS NOT NULL"), "ticket_id", forget_after)
     episodes = Episodes(folder)
     run_streams(feed, folder, every, episodes=to_function(contacts, episodes.add))

@@ -1,78 +1,100 @@
-"""Folders of Parquet files as streams."""
+"""Tables of Parquet files as streams."""
 
+import json
 import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deskmetrics.operators.sizing import shuffle_partitions
 from deskmetrics.sources.folders import SharedPath
-from deskmetrics.sources.schemas import SCHEMAS
+from deskmetrics.sources.sinks import append_new_rows, read_like
 from deskmetrics.sources.tables import Desk
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_TASK = 4
 
 
+class FeedChanged(RuntimeError):
+    """A file was altered after a stream took it in, so its rows can't be told from the old ones."""
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files are delivered, and the shuffle partitions to work in."""
+    """A table's rows as a ``stream`` in order of arrival, and as a static table ``so_far``."""
 
-    folder: SharedPath
-    schema: StructType
-    files_per_batch: int
+    stream: DataFrame
+    so_far: DataFrame
     partitions: int
 
-    def stream(self) -> DataFrame:
-        """The files in order of arrival, a bounded number per micro-batch."""
-        # By default a file that was written over a week before it is moved in would be skipped.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        reader = self.folder.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(str(self.folder))
-
-    def so_far(self) -> DataFrame:
-        """What has been delivered up to now, as a static table."""
-        return self.folder.spark.read.schema(self.schema).parquet(str(self.folder))
-
 
 def open_feed(desk: Desk, name: str, folder: SharedPath, batches: int = REPLAY_BATCHES) -> Feed:
     """Table ``name`` as a feed of about ``batches`` micro-batches, or more if it is large.
 
-    A table that is a folder is streamed where it lies, including files that arrive later. A table
-    that is a single file is first cut into consecutive pieces in ``folder``.
+    Files are streamed where they lie, including those that arrive in a folder later. If the first
+    run finds too few files for its batches, it replays those from consecutive pieces in ``folder``.
+    New rows must come in new files: a restart raises :class:`FeedChanged` if one has been altered.
     """
-    spark, schema = desk.spark, SCHEMAS[name]
-    source = SharedPath(spark, desk.path(name))
-    can_grow = source.is_folder()
-    if not can_grow:
-        source = folder / "feeds" / name
-        if not (source / "_SUCCESS").exists():
-            _cut_into_pieces(desk.read(name), source, batches)
-    files = len(spark.read.schema(schema).parquet(str(source)).inputFiles())
-    most = MAX_FILES_PER_TASK * shuffle_partitions(spark)
-    files_per_batch = min(math.ceil(files / batches), most) or most
+    spark, so_far = desk.spark, desk.read(name)
+    source, own = SharedPath(spark, desk.path(name)), folder / "feeds" / name
+    _refuse_altered_files(source, own)
+    files = [path.rpartition("/")[2] for path in so_far.inputFiles()]
+    record = own / "replayed.json"
+    if not record.exists():
+        too_few = files if len(files) < max(batches, 2) else []
+        if too_few:
+            _cut_into_pieces(so_far, own / "pieces", batches)
+        record.create_text(json.dumps(too_few))
+    replayed = json.loads(record.read_text())
+
+    def stream_of(path: SharedPath, count: int) -> DataFrame:
+        most = MAX_FILES_PER_TASK * shuffle_partitions(spark)
+        per_batch = min(math.ceil(count / batches), most) or most
+        # By default a file that was written over a week before it is moved in would be skipped.
+        reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        return reader.schema(so_far.schema).parquet(str(path))
+
+    pieces, can_grow = len(_data_files(own / "pieces")), source.is_folder()
+    streams = [stream_of(own / "pieces", pieces)] if replayed else []
+    if can_grow:
+        arrivals = stream_of(source, len(set(files) - set(replayed)))
+        streams.append(arrivals.where(~F.col("_metadata.file_name").isin(replayed)))
 
     # Every partition opens a state store in every micro-batch, so there are no more than the data
     # calls for. But the first run fixes their number, so a feed that can grow takes the session's.
     configured = can_grow and spark.conf.get("spark.sql.shuffle.partitions", None)
-    partitions = int(configured or max(spark.sparkContext.defaultParallelism, files_per_batch))
-    return Feed(source, schema, files_per_batch, partitions)
+    partitions = int(configured or max(spark.sparkContext.defaultParallelism, pieces // batches))
+    return Feed(reduce(DataFrame.union, streams), so_far, partitions)
+
+
+def _refuse_altered_files(source: SharedPath, own: SharedPath) -> None:
+    """Compare each file's size and time with those at earlier starts, and note the new files."""
+    listing = source.listing()
+    if (own / "files").exists():
+        noted = read_like(listing, own / "files")
+        altered = listing.join(noted, "path", "left_semi").subtract(noted).first()
+        if altered:
+            raise FeedChanged(f"{altered.path} has changed; run the job into a new output folder")
+    append_new_rows(listing, own, "files", "path")
+
+
+def _data_files(folder: SharedPath) -> list[str]:
+    return [file for file in folder.names() if file.endswith(".parquet")]
 
 
 def _cut_into_pieces(rows: DataFrame, pieces: SharedPath, batches: int) -> None:
-    """Copy a single file's rows, in order, into enough files to keep every batch parallel."""
-    numbered = rows.withColumn("position", F.col("_metadata.row_index"))
-    cut = numbered.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), "position")
-    cut.drop("position").write.mode("overwrite").parquet(str(pieces))
+    """Copy the rows, in order and without a shuffle, into about two files per batch or more."""
+    # One piece less than that leaves room for the empty file that Spark's first task may write.
+    per_file = math.ceil(rows.count() / (2 * batches - 1))
+    rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(str(pieces))
     # The stream takes files by modification time, and the pieces were written in parallel.
-    files = [file for file in pieces.names() if file.endswith(".parquet")]
     now = int(time.time())
-    for age, file in enumerate(reversed(files)):
+    for age, file in enumerate(reversed(_data_files(pieces))):
         (pieces / file).set_modified((now - age) * 1000)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.clock import day_of
 from deskmetrics.functions.measures import resolution_seconds, sla_counts, sla_met
 from deskmetrics.functions.ratios import percent, rounded_percent, rounded_ratio
+from deskmetrics.operators.joins import Skew
 from deskmetrics.operators.tickets import with_agent, with_member
 from deskmetrics.plans.dashboard.wide_table import with_sla_measures
 from deskmetrics.sources.folders import output_folder
@@ -26,15 +27,16 @@ def enriched_tickets(
     feed: Feed, agents: DataFrame, members: DataFrame, forget_after: str | None = None
 ) -> DataFrame:
     """A stream of each ticket once, with its SLA measures, agent and member."""
-    rows = with_sla_measures(first_deliveries(feed.stream(), "ticket_id", forget_after))
-    rows = with_agent(rows, agents, "team", "location", skew_from=feed.so_far())
-    rows = with_member(rows, members, "age", "gender", "state", skew_from=feed.so_far())
+    rows = with_sla_measures(first_deliveries(feed.stream, "ticket_id", forget_after))
+    skew = Skew(feed.so_far, ["agent_id"], ["member_id"])
+    rows = with_agent(rows, agents, "team", "location", skew_from=skew)
+    rows = with_member(rows, members, "age", "gender", "state", skew_from=skew)
     return rows.select(*_IDS, *(name for name in rows.columns if name not in _IDS))
 
 
 def running_daily_metrics(feed: Feed, forget_after: str | None = None) -> DataFrame:
     """A streaming aggregate of volume, mean resolution time and compliance per opening day."""
-    rows = feed.stream().select(
+    rows = feed.stream.select(
         "ticket_id", day_of("created_at").alias("date"), resolution_seconds(), sla_met()
     )
     return (
@@ -56,10 +58,10 @@ def running_team_windows(
     forget_after: str | None = None,
 ) -> DataFrame:
     """A streaming aggregate of each team's compliance in sliding windows of opening time."""
-    rows = feed.stream().select("ticket_id", "agent_id", "created_at", sla_met())
+    rows = feed.stream.select("ticket_id", "agent_id", "created_at", sla_met())
     rows = first_deliveries(rows, "ticket_id", forget_after)
     return (
-        with_agent(rows, agents, "team", skew_from=feed.so_far())
+        with_agent(rows, agents, "team", skew_from=feed.so_far)
         .groupBy("team", F.window("created_at", length, slide))
         .agg(*sla_counts())
         .select(

@@ -68,6 +68,6 @@ def stream_open_backlog(
     folder = output_folder(spark, output_dir, "stream_open_backlog")
     backlog = Backlog(folder, desk.tickets, desk.agents)
     feed = open_feed(desk, "ticket_updates", folder)
-    states = latest_changes(feed.stream().select("ticket_id", *CHANGE_ORDER, *_KEPT, leaves_open()))
+    states = latest_changes(feed.stream.select("ticket_id", *CHANGE_ORDER, *_KEPT, leaves_open()))
     run_streams(feed, folder, every, open_backlog=to_function(states, backlog.apply))
     return backlog.counts.read()

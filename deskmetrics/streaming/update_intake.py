@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import day_of, hour_of, seconds_between
 from deskmetrics.sources.folders import output_folder
-from deskmetrics.sources.sinks import read_like
 from deskmetrics.sources.tables import Desk
 from deskmetrics.sources.versioned import VersionedTable
 from deskmetrics.streaming.feeds import first_deliveries, open_feed
@@ -22,20 +21,21 @@ def _is_late() -> Column:
     return _lag_seconds() > LATE_AFTER_SECONDS
 
 
-def _received_hour() -> Column:
-    return hour_of("received_at").alias("received_hour")
-
-
-def hourly_intake(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per hour received: the ``landed`` updates, the ``deliveries`` beyond them, and their lag."""
-    updates = landed.groupBy(_received_hour()).agg(
-        F.count("*").alias("updates"),
-        F.count_if(_is_late()).alias("late_updates"),
-        F.max(_lag_seconds()).cast("double").alias("max_lag_seconds"),
-    )
-    redeliveries = (F.col("deliveries") - F.col("updates")).alias("redeliveries")
-    return updates.join(deliveries, "received_hour").select(
-        "received_hour", "updates", redeliveries, "late_updates", "max_lag_seconds"
+def hourly_intake(updates: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """A streaming aggregate per hour received: the updates, their further deliveries and lag."""
+    deliveries = updates.select("update_id", "changed_at", "received_at")
+    firsts = first_deliveries(deliveries, "update_id", forget_after)
+    is_first = F.col("is_first")
+    return (
+        deliveries.withColumn("is_first", F.lit(False))
+        .unionByName(firsts.withColumn("is_first", F.lit(True)))
+        .groupBy(hour_of("received_at").alias("received_hour"))
+        .agg(
+            F.count_if(is_first).alias("updates"),
+            (F.count_if(~is_first) - F.count_if(is_first)).alias("redeliveries"),
+            F.count_if(is_first & _is_late()).alias("late_updates"),
+            F.max(_lag_seconds()).cast("double").alias("max_lag_seconds"),
+        )
     )
 
 
@@ -49,26 +49,23 @@ def stream_update_intake(
     """Land each update once, set late ones apart, and report redeliveries and lag per hour.
 
     Copies of an update are all late or all timely, so the two tables remember disjoint sets of ids.
+    The report is the table ``hourly_intake``, which is brought up to date after every micro-batch.
     """
     folder = output_folder(spark, output_dir, "stream_update_intake")
     feed = open_feed(Desk(spark, data_dir), "ticket_updates", folder)
-    updates = feed.stream()
+    updates = feed.stream
     late = first_deliveries(updates.where(_is_late()), "update_id", forget_after)
     timely = first_deliveries(updates.where(~_is_late()), "update_id", forget_after)
     timely = timely.withColumn("received_day", day_of("received_at"))
-    counts = updates.groupBy(_received_hour()).agg(F.count("*").alias("deliveries"))
+    hours = hourly_intake(updates, forget_after)
 
-    timely_table, late_table = folder / "timely_updates", folder / "late_updates"
-    deliveries = VersionedTable(folder / "deliveries", counts.schema, F.year("received_hour"))
+    report = VersionedTable(folder / "hourly_intake", hours.schema, F.year("received_hour"))
     run_streams(
         feed,
         folder,
         every,
-        timely_updates=to_files(timely, timely_table).partitionBy("received_day"),
-        late_updates=to_files(late, late_table),
-        deliveries=to_upserts(counts, deliveries, ["received_hour"]),
-    )
-    landed = read_like(timely, timely_table).unionByName(
-        read_like(late, late_table), allowMissingColumns=True
+        timely_updates=to_files(timely, folder / "timely_updates").partitionBy("received_day"),
+        late_updates=to_files(late, folder / "late_updates"),
+        hourly_intake=to_upserts(hours, report, ["received_hour"]),
     )
-    return hourly_intake(landed, deliveries.read())
+    return report.read()

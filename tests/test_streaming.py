@@ -1,15 +1,25 @@
 """Batch boundaries, row order, stops and restarts don't change what the streaming jobs store."""
 
+import json
+import time
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from deskmetrics.sources.folders import SharedPath
+from deskmetrics.sources.versioned import VersionedTable
+from deskmetrics.streaming import live_tickets
 from deskmetrics.streaming.breach_alerts import stream_sla_breach_alerts
-from deskmetrics.streaming.closure_surveys import stream_closure_survey_match
+from deskmetrics.streaming.closure_surveys import ClosureMatcher, stream_closure_survey_match
 from deskmetrics.streaming.episodes import stream_member_episodes
+from deskmetrics.streaming.feeds import FeedChanged
 from deskmetrics.streaming.live_tickets import (
     stream_daily_metrics,
     stream_team_sla_windows,
@@ -18,7 +28,14 @@ from deskmetrics.streaming.live_tickets import (
 from deskmetrics.streaming.open_backlog import stream_open_backlog
 from deskmetrics.streaming.update_intake import stream_update_intake
 from tests.odd_desk import odd_tables
-from tests.support import arrow_table, assert_same_rows, at, expected_rows, stop_before_commit
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    expected_rows,
+    stop_before_commit,
+    write_desk,
+)
 
 TICKETS, UPDATES, MESSAGES = "support_tickets", "ticket_updates", "survey_messages"
 
@@ -27,38 +44,114 @@ def deliver(desk: Path, name: str, rows) -> None:
     """Add one file to a table that is a folder."""
     folder = desk / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), desk / "draft")
+    (desk / "draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
+@contextmanager
+def failing_enrichment(ticket_id: str) -> Iterator[None]:
+    """Fail the task that writes this ticket, while other tasks write theirs."""
+    enrich = live_tickets.enriched_tickets
+    team = F.when(F.col("ticket_id") == ticket_id, F.raise_error("stop")).otherwise(F.col("team"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            live_tickets, "enriched_tickets", lambda *a: enrich(*a).withColumn("team", team)
+        )
+        yield
 
 
 @pytest.mark.parametrize(
-    ("job", "feeds", "last_table", "version"),
+    ("job", "feeds", "last_table"),
     [
-        (stream_ticket_enrichment, [TICKETS], None, None),
-        (stream_daily_metrics, [TICKETS], "live_daily_metrics", 1),
-        (stream_team_sla_windows, [TICKETS], "team_windows", 1),
-        (stream_member_episodes, [TICKETS], "episodes", 1),
-        (stream_open_backlog, [UPDATES], "open_backlog", 2),
-        (stream_sla_breach_alerts, [UPDATES], "pending_alerts", 1),
-        (stream_closure_survey_match, [UPDATES, MESSAGES], "closure_matches", 1),
-        (stream_update_intake, [UPDATES], "deliveries", 1),
+        (stream_ticket_enrichment, [TICKETS], None),
+        (stream_daily_metrics, [TICKETS], "live_daily_metrics"),
+        (stream_team_sla_windows, [TICKETS], "team_windows"),
+        (stream_member_episodes, [TICKETS], "episodes"),
+        (stream_open_backlog, [UPDATES], "open_backlog"),
+        (stream_sla_breach_alerts, [UPDATES], "pending_alerts"),
+        (stream_closure_survey_match, [UPDATES, MESSAGES], "unanswered_closings"),
+        (stream_update_intake, [UPDATES], "hourly_intake"),
     ],
 )
-def test_a_restart_in_mid_batch_changes_nothing(spark, tmp_path, job, feeds, last_table, version):
+def test_a_restart_in_mid_batch_changes_nothing(spark, tmp_path, job, feeds, last_table):
     desk, output = tmp_path / "desk", str(tmp_path / "out")
     tables = odd_tables(seed=2)
     for name, rows in tables.items():
         deliver(desk, name, rows[::2] if name in feeds else rows)
     assert_same_rows(job(spark, str(desk), output), expected_rows(job, str(desk)))
+    for query in Path(output, "checkpoints").iterdir():
+        assert len(list(query.glob("commits/[0-9]*"))) == 3, "one file should give three batches"
 
     for name in feeds:
         deliver(desk, name, tables[name][1::2])
     if last_table:
-        with stop_before_commit(last_table, version), pytest.raises(StreamingQueryException):
-            job(spark, str(desk), output)
+        stored = VersionedTable(SharedPath(spark, output) / last_table, "unread int")
+        stop = stop_before_commit(last_table, stored.version + 1)
+    else:
+        stop = failing_enrichment(min(set(tables[TICKETS][1::2]) - set(tables[TICKETS][::2]))[0])
+    with stop, pytest.raises(StreamingQueryException):
+        job(spark, str(desk), output)
     assert_same_rows(job(spark, str(desk), output), expected_rows(job, str(desk)))
     assert not spark.streams.active
 
 
+def test_a_source_file_that_has_changed_is_refused(spark, tmp_path):
+    tickets = [(f"T{number}", at("2025-01-01")) for number in range(10)]
+    stream_daily_metrics(spark, write_desk(tmp_path, support_tickets=tickets[:1]), str(tmp_path))
+    with pytest.raises(FeedChanged, match="support_tickets.parquet"):
+        stream_daily_metrics(spark, write_desk(tmp_path, support_tickets=tickets), str(tmp_path))
+
+
+@contextmanager
+def running(spark, job, desk: Path, output: SharedPath):
+    """Keep ``job`` polling, and give a function that waits for what readers of its tables see."""
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(job, spark, str(desk), str(output), every="200 milliseconds")
+
+        def wait_until(read, expected) -> None:
+            deadline = time.monotonic() + 120
+            while (found := read().collect()) != expected:
+                assert not run.done() and time.monotonic() < deadline, found
+                time.sleep(0.5)
+
+        try:
+            yield wait_until
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        run.result()
+
+
+def test_the_lag_report_is_current_while_the_stream_runs(spark, tmp_path):
+    output, noon = SharedPath(spark, str(tmp_path / "out")), at("2025-01-01 12:00")
+    late = (1, "insert", at("2025-01-01 10:00"), noon, "T1", noon)
+    deliver(tmp_path, UPDATES, [late])
+
+    def report():
+        columns = "updates bigint, redeliveries bigint, late_updates bigint, max_lag_seconds double"
+        return VersionedTable(output / "hourly_intake", columns).read()
+
+    with running(spark, stream_update_intake, tmp_path, output) as wait_until:
+        wait_until(report, [(1, 0, 1, 7200.0)])
+        deliver(tmp_path, UPDATES, [late, (2, "update", noon, noon, "T1", noon)])
+        wait_until(report, [(2, 1, 1, 7200.0)])
+
+
+def test_unanswered_closings_are_current_while_the_stream_runs(spark, tmp_path):
+    output, noon = SharedPath(spark, str(tmp_path / "out")), at("2025-01-01 12:00")
+    deliver(tmp_path, UPDATES, [(1, "update", noon, noon, "T1", noon, noon, None, None, "M1")])
+    (tmp_path / f"{MESSAGES}.parquet").mkdir()
+
+    def unanswered():
+        return ClosureMatcher(output).unanswered.read()
+
+    with running(spark, stream_closure_survey_match, tmp_path, output) as wait_until:
+        wait_until(unanswered, [("T1", "M1", noon)])
+        deliver(tmp_path, MESSAGES, [(1, noon, json.dumps({"ticket_id": "T1", "member_id": "M1"}))])
+        wait_until(unanswered, [])
+
+
 def test_an_alert_is_raised_by_time_then_corrected_and_withdrawn(spark, tmp_path):
     def after(update_id, ticket_id, changed, agent_id=None, closed=None):
         changed, opened = at(f"2025-01-01 {changed}"), at("2025-01-01 10:00")
