@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame
 
 from deskmetrics.plans.cases import incidents, links
 from deskmetrics.plans.dashboard import cube, heatmaps, refresh, reports, wide_table
-from deskmetrics.plans.demand import arrivals
+from deskmetrics.plans.demand import arrivals, staffing
 from deskmetrics.plans.ingest import agent_roster, member_list, survey_json, ticket_csv
-from deskmetrics.plans.maintenance import assignments, backfill, incremental, upserts
+from deskmetrics.plans.maintenance import (
+    assignments,
+    backfill,
+    dimension_refresh,
+    erasure,
+    incremental,
+    nightly,
+    replacement,
+    star_schema,
+    upserts,
+)
 from deskmetrics.plans.members import profiles, reach, repeat_contacts
 from deskmetrics.plans.models import forecast, routing, segments, sentiment, ticket_outcomes, topics
 from deskmetrics.plans.quality import audits, logs, profiling, validation
 from deskmetrics.plans.satisfaction import ratings, response, terms
 from deskmetrics.plans.sla import backlog, resolution_times, targets, trends
-from deskmetrics.plans.workforce import handoffs, performance, workload
+from deskmetrics.plans.workforce import handoffs, performance, time_use, workload
 from deskmetrics.streaming import (
     breach_alerts,
     closure_surveys,
@@ -49,6 +59,7 @@ JOBS: tuple[Job, ...] = (
     links.ticket_origin_chains,
     arrivals.hourly_arrival_profile,
     arrivals.volume_anomalies,
+    staffing.staffing_plan,
     agent_roster.agent_typed_load,
     member_list.member_typed_load,
     survey_json.survey_json_ingest,
@@ -59,6 +70,11 @@ JOBS: tuple[Job, ...] = (
     incremental.daily_metrics_restatement,
     upserts.ticket_upsert,
     upserts.survey_upsert,
+    dimension_refresh.wide_table_dimension_refresh,
+    replacement.wide_table_atomic_replace,
+    erasure.member_erasure,
+    star_schema.star_schema_load,
+    nightly.nightly_desk_load,
     profiles.member_service_profile,
     profiles.member_cohort_contacts,
     reach.approx_members_served,
@@ -83,7 +99,6 @@ JOBS: tuple[Job, ...] = (
     ratings.agent_csat_adjusted,
     ratings.csat_bootstrap_intervals,
     response.survey_invite_sample,
-    response.demo_surveys,
     response.survey_response_rates,
     response.weighted_csat,
     terms.comment_term_ratings,
@@ -107,6 +122,8 @@ JOBS: tuple[Job, ...] = (
     performance.quality_review_sample,
     workload.agent_daily_occupancy,
     workload.sla_by_agent_load,
+    time_use.ticket_time_breakdown,
+    time_use.shift_utilization,
     breach_alerts.stream_sla_breach_alerts,
     closure_surveys.stream_closure_survey_match,
     episodes.stream_member_episodes,

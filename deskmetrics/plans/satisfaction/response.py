@@ -13,7 +13,6 @@ from deskmetrics.operators.tickets import (
     with_agent,
     with_member,
 )
-from deskmetrics.sources.synthetic import generate_surveys
 from deskmetrics.sources.tables import Desk
 
 SEGMENTS = ("channel", "priority", "gender", "state", "age_band")
@@ -82,12 +81,6 @@ def survey_invite_sample(
     return invited_tickets(Desk(spark, data_dir).tickets, rate, seed)
 
 
-def demo_surveys(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make up answers for 80% of the real tickets, to show the dashboard without members' words."""
-    tickets = distinct_tickets(Desk(spark, data_dir).tickets, "member_id")
-    return generate_surveys(tickets, seed=seed)
-
-
 def survey_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who answers the survey, by channel, priority and demographics."""
     desk = Desk(spark, data_dir)

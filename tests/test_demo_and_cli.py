@@ -5,10 +5,8 @@ from pyspark.errors import AnalysisException
 from deskmetrics import cli
 from deskmetrics.jobs import JOBS
 from deskmetrics.plans.dashboard.reports import team_sla
-from deskmetrics.plans.satisfaction.response import demo_surveys
 from deskmetrics.sources import synthetic
 from deskmetrics.sources.tables import CORE_TABLES, Desk
-from tests.odd_desk import odd_tables
 from tests.support import assert_same_rows, at, expected_rows
 
 
@@ -44,13 +42,6 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     assert synthetic.generate_surveys(tickets, seed=1).collect() != surveys.collect()
 
 
-def test_demo_surveys_answer_real_tickets_at_most_once(spark, odd_desk):
-    tickets = {(row[0], row[5]) for row in odd_tables()["support_tickets"]}
-    answered = [row[:2] for row in demo_surveys(spark, odd_desk).collect()]
-    assert len(answered) == len(set(answered)) == pytest.approx(0.8 * len(tickets), rel=0.07)
-    assert set(answered) < tickets
-
-
 def test_the_command_line_builds_a_demo_desk_and_reports_on_it(spark, tmp_path, capsys):
     desk = str(tmp_path / "desk")
     cli.main(["write_demo_desk", desk, "--tickets", "200"])

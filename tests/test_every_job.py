@@ -6,17 +6,21 @@ selected jobs side by side, and a test waits for its own.
 
 import inspect
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from typing import NamedTuple
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pyarrow as pa
 import pytest
 
 from deskmetrics.jobs import JOBS, Job, equivalent_sql
-from tests.support import assert_same_rows, expected_rows, large_table_plans
+from tests.support import assert_same_rows, expected_rows, large_table_plans, recorded_plans
 
 # These describe the tables or a calendar, and so have rows even when there is no data.
-ROWS_WITHOUT_DATA = {"dashboard_refresh": 8, "source_column_profile": 22, "volume_forecast": 112}
+ROWS_WITHOUT_DATA = {
+    "dashboard_refresh": 8,
+    "source_column_profile": 22,
+    "staffing_plan": 672,
+    "volume_forecast": 112,
+}
 
 # Plan nodes that compare all pairs of rows, or call Python once per row.
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -25,20 +29,15 @@ each_job = pytest.mark.parametrize("job", JOBS)
 each_job_with_sql = pytest.mark.parametrize("job", [job for job in JOBS if equivalent_sql(job)])
 
 
-class Run(NamedTuple):
-    rows: pa.Table
-    plan: str
-
-
-def start_jobs(request, spark, data_dir: str) -> Iterator[dict[Job, Future[Run]]]:
-    def run(job: Job) -> Run:
+def start_jobs(request, spark, data_dir: str) -> Iterator[dict[Job, Future[pa.Table]]]:
+    def run(job: Job) -> pa.Table:
         # Jobs that save catalog tables of the same name get a database each.
         has_database = "database" in inspect.signature(job).parameters
         result = job(spark, data_dir, **({"database": job.__name__} if has_database else {}))
-        return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        return result.toArrow()
 
     tests = [item for item in request.session.items if item.cls is request.cls]
-    selected = {test.callspec.params["job"] for test in tests}
+    selected = {test.callspec.params["job"] for test in tests if hasattr(test, "callspec")} or JOBS
     with ThreadPoolExecutor(6) as pool:
         yield {job: pool.submit(run, job) for job in JOBS if job in selected}
         pool.shutdown(cancel_futures=True)
@@ -52,23 +51,34 @@ class TestOnSampleTables:
 
     @each_job_with_sql
     def test_agrees_with_its_sql(self, runs, job, small_desk):
-        assert_same_rows(runs[job].result().rows, expected_rows(job, small_desk))
+        assert_same_rows(runs[job].result(), expected_rows(job, small_desk))
 
 
 class TestOnOddRowsWithLargeTablePlans:
     @pytest.fixture(scope="class")
     @staticmethod
-    def runs(request, spark, odd_desk):
+    def plans():
+        with recorded_plans() as plans:
+            yield plans
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, spark, odd_desk, plans):
         with large_table_plans(spark):
             yield from start_jobs(request, spark, odd_desk)
 
     @each_job_with_sql
     def test_agrees_with_its_sql(self, runs, job, odd_desk):
-        assert_same_rows(runs[job].result().rows, expected_rows(job, odd_desk))
+        assert_same_rows(runs[job].result(), expected_rows(job, odd_desk))
 
-    @each_job_with_sql
-    def test_final_plan_has_no_quadratic_or_row_wise_step(self, runs, job):
-        assert not [node for node in FORBIDDEN_NODES if node in runs[job].result().plan]
+    @each_job
+    def test_is_no_error(self, runs, job):
+        assert runs[job].result().num_columns
+
+    def test_nothing_written_or_collected_has_a_quadratic_or_row_wise_step(self, runs, plans):
+        wait(runs.values())
+        assert len(plans) >= len(runs)
+        assert not [plan for plan in plans if any(node in plan for node in FORBIDDEN_NODES)]
 
 
 class TestOnEmptyTables:
@@ -79,4 +89,4 @@ class TestOnEmptyTables:
 
     @each_job
     def test_is_no_error(self, runs, job):
-        assert runs[job].result().rows.num_rows == ROWS_WITHOUT_DATA.get(job.__name__, 0)
+        assert runs[job].result().num_rows == ROWS_WITHOUT_DATA.get(job.__name__, 0)
