@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.literals import literal_rows
-from deskmetrics.operators.sizing import has_fixed_order, is_small, shuffle_partitions
+from deskmetrics.operators.sizing import is_small, row_sources, shuffle_partitions
 
 # The sample holds about this many rows for each shuffle partition. A key with over half a task's
 # fair share is cut into splits of a tenth of that share, since several may meet in one task.
@@ -45,6 +45,11 @@ class Skew:
         """
         return self._found[self._key_sets.index(tuple(keys))]
 
+    def salted(self, *tables: DataFrame) -> DataFrame:
+        """The table, ready for joins with ``tables`` in all of which its copies stay apart."""
+        needs_salt = not all(map(is_small, tables)) and any(self._found)
+        return _with_salt(self._rows) if needs_salt else self._rows
+
     @cached_property
     def _found(self) -> list[HotKeys]:
         found: list[HotKeys] = [{} for _ in self._key_sets]
@@ -86,23 +91,6 @@ def hot_keys(rows: DataFrame | Skew, keys: Sequence[str]) -> HotKeys:
     return (rows if isinstance(rows, Skew) else Skew(rows, keys)).hot(keys)
 
 
-def with_salt(rows: DataFrame) -> DataFrame:
-    """Add the number by which rows of a hot key are dealt out, unless they carry one already.
-
-    Each join does this itself. Do it before a chain of joins whose rows include exact copies, so
-    that they stay apart in all of them.
-
-    A retried task must deal out the same rows in the same way. Straight from files they come in a
-    fixed order and are numbered one by one, which parts copies even if one file holds them all.
-    After a shuffle only their partition is fixed, but then no partition is oversized.
-    """
-    if _SALT in rows.columns:
-        return rows
-    if has_fixed_order(rows):
-        return rows.withColumn(_SALT, F.hash(F.monotonically_increasing_id()))
-    return rows.withColumn(_SALT, F.spark_partition_id())
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], skew_from: SkewSource = None
 ) -> DataFrame:
@@ -201,7 +189,7 @@ def _onto_grids(
 
     def dealt(side: DataFrame, hot: HotKeys, own: int) -> DataFrame:
         # A side without hot keys needs no salt, and the static side of a stream may not have one.
-        salted, salt = (with_salt(side), F.col(_SALT)) if hot else (side, F.lit(0))
+        salted, salt = (_with_salt(side), F.col(_SALT)) if hot else (side, F.lit(0))
         every_other = F.explode(F.sequence(F.lit(0), F.col(_GRID[1 - own]) - 1))
         return (
             join_null_safe(salted, grids, keys, "left")
@@ -213,3 +201,21 @@ def _onto_grids(
     if _SALT not in left.columns:
         left_cells = left_cells.drop(_SALT)
     return left_cells, right_cells.drop(*_GRID, _SALT)
+
+
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """Add the number by which rows of a hot key are dealt out, unless they carry one already.
+
+    A retried task must deal out the same rows in the same way. Straight from files they come in a
+    fixed order and are numbered one by one, which parts copies even if one file holds them all.
+    After a shuffle only their partition is fixed, but then no partition is oversized. Rows of any
+    other origin, such as a union of the two, are first sorted within each task.
+    """
+    if _SALT in rows.columns:
+        return rows
+    sources = {"shuffle"} if rows.isStreaming else row_sources(rows)
+    if sources == {"shuffle"}:
+        return rows.withColumn(_SALT, F.spark_partition_id())
+    if sources != {"scan"}:
+        rows = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return rows.withColumn(_SALT, F.hash(F.monotonically_increasing_id()))

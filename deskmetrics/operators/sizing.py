@@ -1,9 +1,10 @@
 """What the session knows about a table and the cluster without running a job."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+# Plan nodes that give the same rows in the same order whenever a task is run.
+_REPEATABLE_SCANS = ("Scan parquet", "Range", "LocalTableScan")
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of the table's size, which starts from the sizes of the files read."""
@@ -19,12 +20,20 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def has_fixed_order(table: DataFrame) -> bool:
-    """Whether a retried task sees its rows in the same order, as it does before any shuffle."""
-    if table.isStreaming:
-        return False
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    return not re.search(r"\b(Exchange|ExistingRDD)\b", plan)
+def row_sources(table: DataFrame) -> set[str]:
+    """Where the tasks that produce the rows take them from: "scan", "shuffle" or "other"."""
+
+    def below(node) -> set[str]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name in ("Exchange", "BroadcastExchange"):
+            return {"shuffle"} if name == "Exchange" else set()
+        if children.isEmpty():
+            return {"scan" if name.startswith(_REPEATABLE_SCANS) else "other"}
+        return set().union(*(below(children.apply(n)) for n in range(children.size())))
+
+    return below(table._jdf.queryExecution().executedPlan())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

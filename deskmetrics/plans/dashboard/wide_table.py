@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.measures import SLA_MINUTES, resolution_minutes, sla_met
-from deskmetrics.operators.joins import Skew, left_join_many, lookup, with_salt
+from deskmetrics.operators.joins import Skew, left_join_many, lookup
 from deskmetrics.sources.catalog import create_database, publish_view, report_schema, save_table
 from deskmetrics.sources.csv_extract import read_extract, write_extract
 from deskmetrics.sources.folders import SharedPath, output_folder, warehouse
@@ -50,7 +50,7 @@ def widen(
     single row if there is none. Any further columns of ``tickets`` come last.
     """
     skew = ticket_skew(tickets)
-    rows = lookup(with_salt(tickets), agents, ["agent_id"], skew)
+    rows = lookup(skew.salted(agents, members, surveys), agents, ["agent_id"], skew)
     rows = lookup(rows, members, ["member_id"], skew)
     # Surveys come last so that their comments, the bulkiest column, are shuffled only once.
     rows = left_join_many(rows, surveys, SURVEY_KEY, skew)

@@ -109,6 +109,10 @@ def flooded_desk(spark, tmp_path_factory) -> Desk:
     return Desk(spark, str(folder))
 
 
+def partly_shuffled(tickets):
+    return tickets.where("agent_id != 'A1'").union(tickets.where("agent_id = 'A1'").distinct())
+
+
 @pytest.mark.parametrize(
     ("joined", "samples"),
     [
@@ -117,6 +121,7 @@ def flooded_desk(spark, tmp_path_factory) -> Desk:
         (lambda desk: source_facts(desk, "team"), 1),
         (lambda desk: source_facts(desk, "team", member_columns=["age"]), 1),
         (lambda desk: with_agent(desk.tickets, desk.agents, "team"), 1),
+        (lambda desk: with_agent(partly_shuffled(desk.tickets), desk.agents, "team"), 1),
     ],
 )
 def test_copies_in_one_file_are_spread_over_all_join_tasks(spark, flooded_desk, joined, samples):
