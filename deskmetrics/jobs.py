@@ -23,7 +23,7 @@ from deskmetrics.plans.maintenance import (
 )
 from deskmetrics.plans.members import profiles, reach, repeat_contacts
 from deskmetrics.plans.models import forecast, routing, segments, sentiment, ticket_outcomes, topics
-from deskmetrics.plans.quality import audits, logs, profiling, validation
+from deskmetrics.plans.quality import audits, logs, profiling, timekeeping, validation
 from deskmetrics.plans.satisfaction import ratings, response, terms
 from deskmetrics.plans.sla import backlog, resolution_times, targets, trends
 from deskmetrics.plans.workforce import handoffs, performance, time_use, workload
@@ -93,6 +93,8 @@ JOBS: tuple[Job, ...] = (
     audits.report_inflation_audit,
     logs.change_feed_audit,
     logs.roster_drift_audit,
+    timekeeping.rota_double_bookings,
+    timekeeping.work_log_audit,
     profiling.source_column_profile,
     validation.ticket_validation,
     ratings.csat_resolution_correlation,
@@ -142,5 +144,8 @@ def purpose(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result, if SQL can state it."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    package = inspect.getmodule(job).__package__
+    if not package:
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -13,6 +13,7 @@ from deskmetrics.plans.cases.incidents import incident_impact
 from deskmetrics.plans.demand.staffing import agents_needed, staffing_plan
 from deskmetrics.plans.ingest.agent_roster import agent_typed_load
 from deskmetrics.plans.quality.logs import change_feed_audit, roster_drift_audit
+from deskmetrics.plans.quality.timekeeping import rota_double_bookings, work_log_audit
 from deskmetrics.plans.workforce.handoffs import handoff_cost, ticket_lifecycle
 from deskmetrics.plans.workforce.time_use import shift_utilization, ticket_time_breakdown
 from tests.support import assert_same_rows, at, read_rows, write_desk
@@ -152,6 +153,34 @@ def test_overlapping_work_counts_once_in_tickets_and_in_shifts(spark, tmp_path):
     )
 
 
+def test_only_overlapping_shifts_of_one_agent_are_double_bookings(spark, tmp_path):
+    hours = [("A1", "08", "12"), ("A1", "10", "14"), ("A1", "14", "18"), ("A2", "08", "12")]
+    hours += [(None, "08", "12")] * 2
+    shifts = [(n, agent, "Chat", monday(a), monday(b)) for n, (agent, a, b) in enumerate(hours)]
+    found = rota_double_bookings(spark, write_desk(tmp_path, agent_shifts=shifts))
+    assert found.collect() == [("A1", monday("10"), monday("12"), 2)]
+
+
+def test_each_kind_of_faulty_work_entry_is_named(spark, tmp_path):
+    work = [
+        (1, "T1", "A1", monday("09"), monday("17")),
+        (2, "T1", "A1", monday("08"), monday("17")),
+        (3, "T1", "A404", monday("11"), monday("11")),
+        (4, None, "A1", monday("09"), None),
+    ]
+    desk = write_desk(
+        tmp_path,
+        agents=[("A1",)],
+        support_tickets=[("T1", monday("09"), monday("10"))],
+        ticket_work_log=work * 2,
+    )
+    assert sorted(work_log_audit(spark, desk).select("work_id", "problems").collect()) == [
+        (2, "left_running,before_opening"),
+        (3, "unknown_agent,no_length,after_closing"),
+        (4, "unknown_ticket,never_stopped"),
+    ]
+
+
 def erlang_agents(tickets: float, minutes: float) -> int:
     load, agents, blocked = tickets * minutes / 60, 0, 1.0
     while load > 0:
