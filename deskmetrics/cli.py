@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from deskmetrics.jobs import JOBS, purpose
+from deskmetrics.jobs import JOBS, Job, purpose
 from deskmetrics.sources.synthetic import write_demo_desk
 
 # How a parameter of each type is given. Parameters of other types are for Python callers only.
@@ -29,7 +29,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
         description=inspect.getdoc(function),
     )
     command.set_defaults(function=function)
-    command.add_argument("data_dir", help="the folder of the desk's Parquet tables")
+    command.add_argument("data_dir", help="the folder of the Parquet tables")
     _, _, *optional = inspect.signature(function).parameters.values()
     for parameter in optional:
         if parameter.annotation in _OPTION_STYLES:
@@ -42,20 +42,20 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     return command
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs and for ``write_demo_desk``."""
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
+    """The parser for ``jobs`` and for ``write_demo_desk``."""
     parser = argparse.ArgumentParser("deskmetrics", description="Support-desk analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         command = _add_command(commands, job)
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet table")
     _add_command(commands, write_demo_desk)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("deskmetrics").setLevel(logging.INFO)
@@ -63,5 +63,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = function(spark, **arguments)
     if save:
         result.write.parquet(save)
-    elif function in JOBS:
+    elif function in jobs:
         result.show(truncate=40)

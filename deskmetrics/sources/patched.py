@@ -80,6 +80,10 @@ class PatchedTable:
         else:
             self._stored.append(entries, version)
 
+    def retired(self) -> list[str]:
+        """Folders that the current version does not use, for a retention job to remove."""
+        return self._stored.retired()
+
     def _resolved(self, patches: DataFrame) -> DataFrame:
         last = patches.groupBy(*self.keys).agg(F.max("_patch").alias("_patch"))
         patched = having_keys(patches.where("_is_row"), last, [*self.keys, "_patch"])
