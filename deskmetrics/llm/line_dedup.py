@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as menus, footers and licence notices.
 
-Lines are counted by a 128-bit hash, and a document gets back only the positions to drop. The lines
-themselves are never shuffled.
+Lines are counted by a 128-bit hash, and a document gets back only the positions to drop. So a text
+moves at most once, whole, to meet them. A line that most documents share is salted in its join.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -63,17 +63,18 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         leaves = leaves.where(F.col("branch") <= branches)
 
     path = ("conv_id", "branch", "branch_score")
-    steps = leaves.select(*path, "message_id", (F.col("length") - 1).alias("turn"))
+    leaves = materialize(leaves.select(*path, "message_id", (F.col("length") - 1).alias("turn")))
+    # Each jump doubles the known messages of a path. A path comes in at the longest that fits it.
+    steps, turn = leaves.limit(0), F.col("turn")
     for level, jump in reversed(list(enumerate(jumps))):
-        here = F.struct("message_id", "turn")
-        above = F.struct(
-            F.col("reached").alias("message_id"), (F.col("turn") - 2**level).alias("turn")
-        )
+        above = F.struct(F.col("reached").alias("message_id"), (turn - 2**level).alias("turn"))
         steps = (
-            steps.join(jump, ["conv_id", "message_id"], "left")
-            .select(*path, F.inline(F.array(here, above)))
-            .where("turn >= 0")
+            steps.union(leaves.where(turn.between(2**level, 2 ** (level + 1) - 1)))
+            .join(jump, ["conv_id", "message_id"], "left")
+            .select(*path, F.inline(F.array(F.struct("message_id", "turn"), above)))
+            .where(turn >= 0)
         )
+    steps = steps.union(leaves.where(turn == 0))
     return steps.join(messages, ["conv_id", "message_id"]).select(*path, "turn", "role", "text")
 
 
