@@ -13,7 +13,8 @@ from deskmetrics.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 from deskmetrics.llm.quality_rules import drop_low_quality, trusted_documents
 from deskmetrics.llm.simhash import drop_near_duplicates
 from deskmetrics.llm.tables import read_table, unpacked
-from deskmetrics.sources.sinks import materialize
+from deskmetrics.sources.folders import output_folder, temporary_folder
+from deskmetrics.sources.sinks import read_like
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +73,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. They pass extra columns on, and an empty table too."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and save the result as the new table ``training_mix``.
+
+    Every stage passes extra columns on, and an empty table too.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with temporary_folder(spark, "corpus-stages") as scratch:
+        tables = [scratch / name for name, _ in STAGES[:-1]]
+        tables.append(output_folder(spark, output_dir, "corpus_pipeline") / "training_mix")
+        for (_, stage), table in zip(STAGES, tables):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(str(table))
+            docs = read_like(kept, table)
     return docs
