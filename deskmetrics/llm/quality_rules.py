@@ -10,6 +10,7 @@ array of a fixed size inside a column expression.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm.bloom import possible_hits
 from deskmetrics.llm.tables import read_table
-from deskmetrics.llm.text import let, or_empty, repeated_lines, windows, words_of
+from deskmetrics.llm.text import let, or_empty, repeated_lines, words_of
 
 BUCKETS = 2**16
 PSEUDO_COUNT = 5.0
@@ -76,25 +77,40 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
 
 
 def words_in_repeats(words: Column) -> Column:
-    """The number of words inside three-word windows that occur twice or more in the text."""
-    placed = F.transform(
-        windows(words, _REPEAT_WORDS), lambda window, at: F.struct(
-            window.alias("window"), at.alias("at")
-        )
+    """The number of words inside three-word windows that occur twice or more in the text.
+
+    Longs sort much faster than strings. So each window is first packed into a long, with its hash
+    above its position, and only the few whose hashes repeat are compared by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + n) for n in range(_REPEAT_WORDS)]
+
+    def spelled_out(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at"))
+
+    packed = F.transform(
+        F.slice(words, _REPEAT_WORDS, F.size(words)),
+        lambda _, at: F.shiftleft(F.hash(*window(at)).cast("bigint"), 32) + at,
     )
+    suspects = _sharing_a_key(packed, lambda each: F.shiftright(each, 32))
+    repeats = _sharing_a_key(F.transform(suspects, spelled_out), lambda each: each["window"])
+    places = F.transform(repeats["at"], lambda at: F.sequence(at, at + _REPEAT_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
+def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``values`` whose ``key`` another has too. Sorting them must bring equal keys together."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        return F.filter(
             ordered,
-            lambda each, n: (each["window"] == F.get(ordered, n + 1)["window"])
-            | (each["window"] == F.get(ordered, n - 1)["window"]),
-        )
-        places = F.transform(
-            repeats, lambda each: F.array(*(each["at"] + n for n in range(_REPEAT_WORDS)))
+            lambda each, n: (key(each) == key(F.get(ordered, n + 1)))
+            | (key(each) == key(F.get(ordered, n - 1))),
         )
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(F.sort_array(placed), covered)
+    return let(F.sort_array(values), beside_their_like)
 
 
 def verdict(
