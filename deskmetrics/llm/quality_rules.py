@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.bloom import possible_hits
-from deskmetrics.llm.tables import read_table
+from deskmetrics.llm.tables import read_table, without_ids
 from deskmetrics.llm.text import let, or_empty, repeated_lines, words_of
+from deskmetrics.sources.sinks import materialize
 
 BUCKETS = 2**16
 PSEUDO_COUNT = 5.0
@@ -176,10 +177,15 @@ def drop_low_quality(
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts labelled as good and not as toxic. Unlabelled texts are not shuffled."""
+    """The texts labelled as good and not as toxic.
+
+    A Bloom filter of their ids picks them where they lie. Its few false hits are found from the ids
+    alone, so the texts are joined with those and not with all the labels.
+    """
     approved = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
     likely = possible_hits(docs.select("doc_id", "text"), approved, ["doc_id"])
-    return likely.join(approved, "doc_id", "left_semi")
+    false_hits = likely.select("doc_id").join(approved, "doc_id", "left_anti")
+    return without_ids(likely, materialize(false_hits))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
