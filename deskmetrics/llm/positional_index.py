@@ -60,47 +60,78 @@ class PositionalIndex:
         The lists of the two rarest terms are intersected first. The long lists of the other terms
         are then read only for the few documents that are left.
         """
-        wanted = phrases.select(
-            "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-        )
-        frequencies = materialize(self._lists(wanted).groupBy("term").count())
+        terms = F.posexplode("terms").alias("offset", "term")
+        wanted = phrases.select("phrase_id", F.size("terms").alias("length"), terms)
+        frequencies = self._lists(wanted).groupBy("term").count()
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = materialize(
-            wanted.join(frequencies, "term", "left").withColumn("rank", F.row_number().over(by_rarity))
-        )
-        rarest = ranked.where("rank = 1")
-        matches = materialize(
-            self._lists(rarest)
-            .join(rarest, "term")
-            .withColumn("start", F.col("position") - F.col("offset"))
-            .select(*_MATCH, F.lit(True).alias("exact"))
-            .distinct()
+        rank = F.row_number().over(by_rarity)
+        ranked = materialize(wanted.join(frequencies, "term", "left").withColumn("rank", rank))
+
+        candidates = materialize(self._rarest_pairs(ranked, slop))
+        others = ranked.where("rank > 2").select("phrase_id", "offset", "term")
+        probes = candidates.join(others, "phrase_id").withColumn("place", F.expr("start + offset"))
+        lists = possible_hits(self._lists(others), candidates, ["doc_id"])
+
+        def has_all(condition: Column) -> Column:
+            return F.size(F.collect_set(F.when(condition, F.col("offset")))) == F.col("length") - 2
+
+        confirmed = (
+            _posted_near(probes, lists, slop)
+            .groupBy(*_MATCH)
+            .agg(
+                has_all(F.lit(True)).alias("near"),
+                has_all(F.expr("exact AND position = place")).alias("exact"),
+            )
+            .where("near")
         )
-        for first, last in ((2, F.lit(2)), (3, F.col("length"))):
-            terms = ranked.where(F.col("rank").between(first, last))
-            confirmed = self._intersect(matches, terms, last - first + 1, slop)
-            matches = materialize(matches.where(F.col("length") < first).unionByName(confirmed))
-        return matches
+        return materialize(candidates.where("length <= 2").union(confirmed.drop("near")))
 
     def _lists(self, terms: DataFrame) -> DataFrame:
         return possible_hits(self.postings, terms, ["term"])
 
-    def _intersect(self, matches: DataFrame, terms: DataFrame, needed: Column, slop: int) -> DataFrame:
-        """The ``matches`` near which all ``needed`` of their phrase's ``terms`` are posted."""
+    def _rarest_pairs(self, ranked: DataFrame, slop: int) -> DataFrame:
+        """The matches of each phrase's two rarest terms; a single term pairs with itself.
+
+        Overlapping phrases often have the same two at the same gap, and then share the work.
+        """
+        leads = (
+            ranked.where("rank <= 2")
+            .groupBy("phrase_id", "length")
+            .agg(
+                F.min_by("term", "rank").alias("rarest"),
+                F.max_by("term", "rank").alias("term"),
+                F.max_by("offset", "rank").alias("offset"),
+                (F.max_by("offset", "rank") - F.min_by("offset", "rank")).alias("gap"),
+            )
+        )
+        pair = ["rarest", "term", "gap"]
+        pairs = materialize(leads.select(*pair).distinct())
         probes = (
-            matches.join(terms.select("phrase_id", "offset", "term"), "phrase_id")
-            .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-            .withColumn("position", F.expr("start + offset + shift"))
+            self._lists(pairs.select(F.col("rarest").alias("term")))
+            .withColumnsRenamed({"term": "rarest", "position": "anchor"})
+            .join(pairs, "rarest")
+            .withColumn("place", F.expr("anchor + gap"))
         )
-        lists = possible_hits(self._lists(terms), matches, ["doc_id"])
-        in_place = F.when(F.col("exact") & (F.col("shift") == 0), F.col("offset"))
         return (
-            join_null_safe(probes, lists, ["doc_id", "position", "term"], "left_semi")
-            .groupBy(*_MATCH)
-            .agg(
-                (F.size(F.collect_set("offset")) == needed).alias("near"),
-                (F.size(F.collect_set(in_place)) == needed).alias("exact"),
-            )
-            .where("near")
-            .drop("near")
+            _posted_near(probes, self._lists(pairs), slop)
+            .groupBy(*pair, "doc_id", "place")
+            .agg(F.bool_or(F.expr("position = place")).alias("exact"))
+            .join(leads, pair)
+            .withColumn("start", F.expr("place - offset"))
+            .select(*_MATCH, "exact")
         )
+
+
+def _posted_near(probes: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """Each probe with every ``position`` of its term within ``slop`` of its ``place``.
+
+    They meet by block of positions, so a document that repeats a term costs no more per probe.
+    """
+    width = 8 * slop + 1
+    first, last = (F.floor((F.col("position") + shift) / width) for shift in (-slop, slop))
+    return join_null_safe(
+        probes.withColumn("block", F.floor(F.col("place") / width)),
+        lists.withColumn("block", F.explode(F.sequence(first, last))),
+        ["doc_id", "block", "term"],
+        "inner",
+    ).where(F.abs(F.col("position") - F.col("place")) <= slop)
