@@ -94,7 +94,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = _dicts(batches)
         for first in remaining:
-            entries = _write_archive(chain([first], remaining), uri, date, max_archive_bytes)
+            entries = write_archive(chain([first], remaining), uri, date, max_archive_bytes)
             yield pa.RecordBatch.from_pylist(entries, schema)
 
     index = planned.mapInArrow(write, INDEX_SCHEMA)
@@ -102,8 +102,8 @@ def write_archives(
     return read_like(index, folder / "index")
 
 
-def _write_archive(pages: Iterator[dict], uri: str, date: str, max_bytes: int) -> list[dict]:
-    """Write pages until one archive is full, and return their index entries."""
+def write_archive(pages: Iterator[dict], uri: str, date: str, max_bytes: int) -> list[dict]:
+    """Within a task, write pages until one archive is full, and return their index entries."""
     files, folder = _file_system(uri)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.open"

@@ -4,6 +4,8 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from deskmetrics.llm import decontamination
 from deskmetrics.llm.positional_index import PositionalIndex
 from deskmetrics.operators.literals import literal_rows
@@ -40,6 +42,7 @@ def scanned(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     return report
 
 
+@pytest.mark.usefixtures("jvm_only")
 def test_odd_rows_agree_with_a_sliding_scan(spark, tmp_path, as_if_large):
     draw = random.Random(11)
     question = " ".join(terms(prose(draw, 30)))

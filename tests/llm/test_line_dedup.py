@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from deskmetrics.llm.line_dedup import drop_shared_lines, shared_line_removal
 from tests.llm.corpus import ODD_TEXTS, prose, stated_rows, table, write_tables
 from tests.support import assert_same_rows
@@ -30,6 +32,7 @@ def test_shared_lines_stay_only_in_the_last_document(spark):
     )
 
 
+@pytest.mark.usefixtures("jvm_only")
 def test_a_line_in_most_documents_and_odd_texts_agree_with_sql(spark, tmp_path, as_if_large):
     draw = random.Random(12)
     stock = [FOOTER] * 5 + ["É" * 20, "é" * 20, "😊" * 19, f" {FOOTER}", ""]

@@ -71,6 +71,7 @@ def test_copies_follow_each_other_in_order_of_virtual_finish_time(mix):
     assert ids != sorted(ids)
 
 
+@pytest.mark.usefixtures("jvm_only")
 def test_the_mix_is_the_same_under_any_partitioning(spark, mix):
     with large_table_plans(spark):
         docs = table(spark, corpus()[::-1], SCHEMA).repartition(5)

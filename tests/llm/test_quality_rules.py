@@ -60,6 +60,7 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert scores == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.usefixtures("jvm_only")
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     draw = random.Random(10)
     texts = [prose(draw, 200) for _ in range(300)]

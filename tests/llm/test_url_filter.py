@@ -3,6 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from deskmetrics import cli
+from deskmetrics.llm.__main__ import JOBS
 from deskmetrics.llm.bloom import MAX_BLOCKS, possible_hits
 from deskmetrics.llm.url_filter import CRAWL_RULES, RULE_SCHEMA, judge_urls, url_verdicts
 from tests.llm.corpus import stated_rows, table, write_tables
@@ -28,6 +30,7 @@ BY_HAND = {
 }
 
 
+@pytest.mark.usefixtures("jvm_only")
 def test_verdicts_by_hand_and_by_sql(spark, tmp_path):
     folder = write_tables(tmp_path, pages=table(spark, enumerate(BY_HAND), URLS))
     verdicts = url_verdicts(spark, folder).toArrow()
@@ -35,8 +38,10 @@ def test_verdicts_by_hand_and_by_sql(spark, tmp_path):
     assert_same_rows(verdicts, stated_rows(url_verdicts, folder))
 
 
-def test_sample_pages_agree_with_sql(spark, medium_desk):
-    assert_same_rows(url_verdicts(spark, medium_desk), stated_rows(url_verdicts, medium_desk))
+def test_sample_pages_judged_from_the_command_line_agree_with_sql(spark, medium_desk, tmp_path):
+    saved = str(tmp_path / "verdicts")
+    cli.main(["url_verdicts", medium_desk, "--save", saved], JOBS)
+    assert_same_rows(spark.read.parquet(saved), stated_rows(url_verdicts, medium_desk))
 
 
 @pytest.mark.parametrize("max_blocks", [1, MAX_BLOCKS])

@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from deskmetrics.llm import warc
 from deskmetrics.sources.folders import SharedPath
 from tests.llm.corpus import ODD_TEXTS, PAGES, stated_rows, table, write_tables
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 # Made-up pages; one imitates the start of a record, and one URL tries to add a header.
 FORGED = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n" * 3
@@ -78,6 +78,24 @@ def test_only_selected_records_are_decoded_and_damage_is_an_error(archived):
         warc.read_records(index, folder).collect()
 
 
+def test_a_retried_task_leaves_one_whole_archive(tmp_path):
+    def attempt(lost: bool) -> list[dict]:
+        def pages():
+            page = {"page_id": 1, "url": None, "digest": "00", "original": None}
+            yield page | {"payload": b"<p>", "payload_bytes": 3}
+            if lost:
+                raise Stopped
+
+        return warc.write_archive(pages(), tmp_path.as_uri(), "2025-01-02T00:00:00Z", 2**20)
+
+    with pytest.raises(Stopped):
+        attempt(lost=True)
+    assert not list(tmp_path.glob("*.warc.gz"))
+    (entry,) = attempt(lost=False)
+    assert attempt(lost=False) == [entry]
+    assert [file.name for file in tmp_path.glob("*.warc.gz")] == [entry["file"]]
+
+
 def test_neighbouring_ranges_share_a_read():
     places = [("a", 0), ("a", 0), ("a", 15), ("a", 31), ("a", 41), ("a", 51), ("a", 61), ("b", 71)]
     entries = [{"file": file, "offset": offset, "length": 10} for file, offset in places]
