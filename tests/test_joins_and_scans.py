@@ -30,13 +30,15 @@ from tests.support import arrow_table, assert_same_rows, at, write_desk
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@pytest.fixture(params=[1, 16], ids="{} splits".format)
-def skewed(spark, request):
+@pytest.fixture(scope="module", params=[1, 16], ids="{} files".format)
+def skewed(spark, request, tmp_path_factory):
     """Half the rows have key 0, a quarter have no key, and the rest have 200 keys between them."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 800)
     value = F.when(F.col("id") % 7 < 2, F.col("id") * 37 % 101)
     numbers = spark.range(8000, numPartitions=request.param)
-    return numbers.select(key.alias("key"), "id", value.alias("value"))
+    table = str(tmp_path_factory.mktemp("skewed") / "table")
+    numbers.select(key.alias("key"), "id", value.alias("value")).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 @pytest.fixture
