@@ -28,7 +28,8 @@ CRAWL_RULES = (
 )
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_ADDRESS = ("host", "path")
+# As much of a host and a path as any rule looks at, which is all that the verdict depends on.
+_DECISIVE = ("site", "stem")
 _FORM = ("domain", "prefix")
 
 
@@ -51,26 +52,33 @@ def judge_urls(
         .groupBy(lower_ascii(F.col("host")).alias("domain"), or_empty("path").alias("prefix"))
         .agg(F.max("verdict").alias("verdict"))
     )
-    url = or_empty("url")
-    rows = packed(
-        pages,
-        lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+    shapes = measure(
+        listed,
+        depths=F.collect_set(_depth(F.col("domain"))),
+        lengths=F.collect_set(F.length("prefix")),
+    )
+    host = lower_ascii(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)).alias("host")
+    path = F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2).alias("path")
+    rows = packed(pages, host, path).withColumns(
+        {
+            "site": F.substring_index("host", ".", -max(shapes["depths"], default=1)),
+            "stem": F.substring("path", 1, max(shapes["lengths"], default=0)),
+        }
     )
-    forms = _listable_forms(rows.select(*_ADDRESS), listed)
-    hits = materialize(possible_hits(forms, listed, _FORM, max_blocks))
+    forms = _listable_forms(rows.select(*_DECISIVE), **shapes)
+    hits = materialize(possible_hits(forms, listed, _FORM, max_blocks).distinct())
     hashed = listed if is_small(listed) else listed.hint("shuffle_hash")
     rule = F.concat(*_FORM)
     precedence = F.struct(F.length(rule), F.length("domain"), rule.alias("rule"), "verdict")
     winners = materialize(
         lookup(hits, hashed, _FORM)
         .where("verdict IS NOT NULL")
-        .groupBy(*_ADDRESS)
+        .groupBy(*_DECISIVE)
         .agg(F.max(precedence).alias("best"))
-        .select(*_ADDRESS, "best.rule", "best.verdict")
+        .select(*_DECISIVE, "best.rule", "best.verdict")
     )
     return unpacked(
-        lookup(rows, winners, _ADDRESS),
+        lookup(rows, winners, _DECISIVE),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("rule"),
@@ -78,24 +86,19 @@ def judge_urls(
     )
 
 
-def _listable_forms(addresses: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each address with every ``domain`` and ``prefix`` of a depth and length that a rule has."""
-    shapes = measure(
-        listed,
-        depths=F.collect_set(_depth(F.col("domain"))),
-        lengths=F.collect_set(F.length("prefix")),
-    )
+def _listable_forms(addresses: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
+    """Each address with every ``domain`` and ``prefix`` of the given depths and lengths."""
 
-    def each_up_to(name: str, limit: Column) -> Column:
-        return F.explode(F.filter(F.lit(shapes[name]).cast("array<int>"), lambda n: n <= limit))
+    def each_up_to(numbers: list[int], limit: Column) -> Column:
+        return F.explode(F.filter(F.lit(numbers).cast("array<int>"), lambda n: n <= limit))
 
     return (
-        addresses.withColumn("depth", each_up_to("depths", _depth(F.col("host"))))
-        .withColumn("length", each_up_to("lengths", F.length("path")))
+        addresses.withColumn("depth", each_up_to(depths, _depth(F.col("site"))))
+        .withColumn("length", each_up_to(lengths, F.length("stem")))
         .select(
-            *_ADDRESS,
-            F.expr("substring_index(host, '.', -depth)").alias("domain"),
-            F.left("path", "length").alias("prefix"),
+            *_DECISIVE,
+            F.expr("substring_index(site, '.', -depth)").alias("domain"),
+            F.left("stem", "length").alias("prefix"),
         )
     )
 
