@@ -4,8 +4,8 @@ Words and word pairs are hashed into a fixed number of buckets. One multinomial
 counted from trusted documents and one from the whole raw corpus (Xie et al., 2023). A document's
 score is the mean log-ratio of the two over its n-grams, and it is kept above a fixed threshold.
 
-Counting shuffles at most one row per bucket and task. Judging shuffles nothing: the model is one
-array of a fixed size inside a column expression.
+Counting shuffles one hash per document, and at most one row per bucket and task. Judging shuffles
+nothing: the model is one array of a fixed size inside a column expression.
 """
 
 import json
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.bloom import possible_hits
+from deskmetrics.llm.copy_weights import FULL_WEIGHT, weighted_words
 from deskmetrics.llm.tables import read_table, without_ids
 from deskmetrics.llm.text import let, or_empty, repeated_lines, words_of
 from deskmetrics.sources.sinks import materialize
@@ -55,9 +56,10 @@ def fit_log_ratios(
 ) -> list[float]:
     """Per bucket, the log of its probability in ``trusted`` texts over that in ``raw`` ones.
 
-    Every text of both tables is counted. The raw counts are scaled to the trusted total before both
-    get the pseudo-count, so the two are smoothed alike and a bucket with little evidence stays near
-    0. If either table has no words, all ratios are 0.
+    Every text of both tables is counted, with the weight from :func:`weighted_words`, so a text
+    does not look poor just because it is often copied. The raw counts are scaled to the trusted
+    total before both get the pseudo-count, so the two are smoothed alike and a bucket with little
+    evidence stays near 0. If either table has no words, all ratios are 0.
     """
     good, everything = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     if not any(everything):
@@ -69,12 +71,11 @@ def fit_log_ratios(
     ]
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = let(words_of("text"), lambda words: ngram_buckets(words, buckets))
-    counts = dict(
-        docs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count().collect()
-    )
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
+    each_bucket = F.explode(ngram_buckets(F.col("words"), buckets)).alias("bucket")
+    ngrams = weighted_words(docs).select(each_bucket, "weight")
+    weights = dict(ngrams.groupBy("bucket").sum("weight").collect())
+    return [weights.get(bucket, 0) / FULL_WEIGHT for bucket in range(buckets)]
 
 
 def words_in_repeats(words: Column) -> Column:

@@ -67,9 +67,8 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     # The last texts are deliberately corrupted.
     texts[270:] = [text.replace(" ", "$$$ ") for text in texts[270:]]
     docs = table(spark, [*enumerate(texts), (200, texts[200]), (300, None)])
-    marks = [(n, 1, None) for n in range(100)] + [
-        (270, 0, 0), (271, 1, 1), (272, None, 0), (None, 1, 0)
-    ]
+    marks = [(n, 1, None) for n in range(100)]
+    marks += [(270, 0, 0), (271, 1, 1), (272, None, 0), (None, 1, 0)]
     labels = table(spark, marks * 2, "doc_id int, quality int, toxic int")
     trusted = quality_rules.trusted_documents(docs, labels)
     kept = drop_low_quality(docs, trusted)
@@ -78,6 +77,22 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     assert_same_rows(kept.select("doc_id", "kept"), [(n, "extra") for n in [*range(270), 200]])
 
 
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_a_flood_of_copies_changes_no_verdict(spark, changed_words):
+    draw = random.Random(12)
+    texts = [prose(draw, 200) for _ in range(300)]
+    # The last texts are deliberately corrupted.
+    texts[270:] = [text.replace(" ", "$$$ ") for text in texts[270:]]
+    for _ in range(300):
+        copy = words(texts[200])
+        for at in draw.sample(range(200), changed_words):
+            copy[at] = prose(draw, 1)
+        texts.append(" ".join(copy))
+    docs = table(spark, enumerate(texts))
+    rejected = judge_quality(docs, docs.where("doc_id < 100")).where("NOT kept")
+    assert_same_rows(rejected.select("doc_id"), [(n,) for n in range(270, 300)])
+
+
 def test_sample_documents_are_counted_exactly_and_judged_like_their_labels(spark, medium_desk):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, medium_desk).collect()}
     for doc in read_rows(medium_desk, "documents"):
