@@ -5,14 +5,17 @@ queued copy finishes at the virtual time "words of its source so far, divided by
 target". Sorting all copies by that time interleaves the sources, so that every stretch of the mix
 has the target proportions. The mix is cut off where the budget is spent.
 
-Only ids and sizes are sorted; texts move once, in :func:`mixed_documents`. Both running totals are
+Documents are never split. So that a long one can't block its queue short of the target, those that
+would finish beyond the target are queued shortest first.
+
+Only ids and sizes are sorted; texts move once, in :func:`mixed_documents`. All running totals are
 range-partitioned, so a source of any size is spread over many tasks.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.prefix_sums import with_totals_before
@@ -76,19 +79,31 @@ def plan_mix(
     targets = _source_targets(sources, budget, totals["weight"] or 0.0, max_epochs)
     documents = lookup_null_safe(sizes, targets, ["source"])
 
-    shuffled = ["source_start", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    queued = with_totals_before(documents.where("size > 0 AND target > 0"), shuffled, start="size")
-    finish = F.expr("(epoch * source_size + start - source_start + size) / target")
-    copies = (
-        materialize(queued)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select(*_DOCUMENT, "size", "epoch", "source_start", finish.alias("finish"))
-    )
+    copies = _queued_copies(documents.where("size > 0 AND target > 0"), seed)
     schedule = with_totals_before(copies, ["finish", "source_start"], mix_offset="size")
     schedule = schedule.where(F.col("mix_offset") + F.col("size") <= budget)
     return Mix(documents.drop("source_start"), schedule.drop("source_start", "finish"))
 
 
+def _queued_copies(documents: DataFrame, seed: int) -> DataFrame:
+    """Each document once per ``epoch`` that its source needs, with its virtual ``finish`` time."""
+
+    def finish(epoch: Column, start: Column) -> Column:
+        served = epoch * F.col("source_size") + start - F.col("source_start") + F.col("size")
+        return (served / F.col("target")).alias("finish")
+
+    epoch, last_epoch = F.col("epoch"), F.expr("int(ceil(target / source_size)) - 1")
+    shuffled = ["source_start", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+    queued = materialize(with_totals_before(documents, shuffled, start="size"))
+    size_if_late = F.when(finish(last_epoch, F.col("start")) > 1, F.col("size")).otherwise(0)
+    last_order = ["source_start", size_if_late, "start"]
+    queued = materialize(with_totals_before(queued, last_order, last_start="size"))
+
+    start = F.when(epoch == last_epoch, F.col("last_start")).otherwise(F.col("start"))
+    copies = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    return copies.select(*_DOCUMENT, "size", "epoch", "source_start", finish(epoch, start))
+
+
 def _source_targets(sources: DataFrame, budget: int, weight: float, max_epochs: int) -> DataFrame:
     """Add ``target``, and ``source_start``, the size of the sources that run out sooner.
 

@@ -58,6 +58,15 @@ def test_sources_come_near_their_capped_targets(mix):
     assert sizes.total() - 40 < taken.total() <= sizes.total()
 
 
+def test_a_long_document_at_the_target_leaves_no_gap(spark):
+    sizes = {"long": [5] * 400 + [700] * 10, "short": [5] * 600}
+    rows = [("w " * size, source) for source, own in sizes.items() for size in own]
+    docs = table(spark, [(number, *row) for number, row in enumerate(rows)], SCHEMA)
+    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1]), budget=8000)
+    taken = dict(planned.schedule.groupBy("source").sum("size").collect())
+    assert taken == {"long": 4000, "short": 4000}
+
+
 def test_copies_follow_each_other_in_order_of_virtual_finish_time(mix):
     targets = {row.source: row.target for row in mix.documents.collect()}
     schedule = mix.schedule.orderBy("mix_offset").collect()
