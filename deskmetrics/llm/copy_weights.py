@@ -1,14 +1,14 @@
 """Weights that keep a flood of copies from dominating counts over a corpus.
 
-Texts belong to one family if the least hash of their five-word windows is the same. That holds for
-exact copies and for most near copies; the other near copies are recognised by their next hashes.
-Every text is counted, but a large family weighs only as much as a small one.
+Texts belong to one family if the least hash of their sentences is the same. That holds for exact
+copies and for most near copies; the other near copies are recognised by their next hashes. Every
+text is counted, but a large family weighs only as much as a small one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.text import let, words_of
+from deskmetrics.llm.text import or_empty
 from deskmetrics.sources.sinks import materialize
 
 # Weights are integers, so that their sums are the same in any order.
@@ -16,41 +16,39 @@ FULL_WEIGHT = 2**16
 # A family is large if it holds more than one in so many texts. Fewer than so many can be, which
 # bounds their broadcast.
 MAX_LARGE_FAMILIES = 2**16
-_WINDOW_WORDS = 5
+_SENTENCE_END = "[.!?\n]"
+# Unrelated texts share shorter sentences by chance.
+_MIN_SENTENCE_BYTES = 30
 _HASHES = 3
 
 
-def weighted_words(docs: DataFrame) -> DataFrame:
-    """The ``words`` of every row's ``text`` and their ``weight``. No text is shuffled.
+def weighted_texts(docs: DataFrame) -> DataFrame:
+    """The ``text`` of every row and its ``weight``. No text is shuffled.
 
     The weight is ``FULL_WEIGHT``, except in a large family, whose members share what the largest
-    family that is not large would weigh.
+    family that is not large would weigh. Texts with no long sentence in common are of one family
+    only if they are equal; null equals null.
     """
     allowed = max(docs.count() // MAX_LARGE_FAMILIES, 1)
-    family = let(words_of("text"), lambda words: F.array_min(_window_hashes(words)))
+    rows = docs.select("text", _least_hashes(F.col("text")).alias("hashes"))
     large = materialize(
-        docs.groupBy(family.alias("family"))
+        rows.groupBy(F.get("hashes", 0).alias("family"))
         .count()
         .where(F.col("count") > allowed)
         .select("family", F.ceil(FULL_WEIGHT * allowed / F.col("count")).alias("share"))
     )
-
-    def with_hashes(words: Column) -> Column:
-        least = F.slice(F.sort_array(_window_hashes(words)), 1, _HASHES)
-        return F.array(F.struct(words.alias("words"), least.alias("hashes")))
-
-    rows = docs.select(F.inline(let(words_of("text"), with_hashes)))
     rows = rows.withColumn("weight", F.lit(FULL_WEIGHT))
     for nth in range(_HASHES):
         rows = rows.join(F.broadcast(large), F.get("hashes", nth) == F.col("family"), "left")
-        rows = rows.select("words", "hashes", F.least("weight", "share").alias("weight"))
+        rows = rows.select("text", "hashes", F.least("weight", "share").alias("weight"))
     return rows.drop("hashes")
 
 
-def _window_hashes(words: Column) -> Column:
-    """The hash of every window; a text with fewer words, but not none, is one window."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(1)))
-    return F.transform(
-        first_words,
-        lambda word, at: F.xxhash64(word, *(F.get(words, at + n) for n in range(1, _WINDOW_WORDS))),
+def _least_hashes(text: Column) -> Column:
+    """The least few hashes of the long sentences, followed by that of the whole text."""
+    sentences = F.filter(
+        F.split(or_empty(text), _SENTENCE_END),
+        lambda sentence: F.octet_length(sentence) >= _MIN_SENTENCE_BYTES,
     )
+    hashes = F.sort_array(F.transform(sentences, lambda sentence: F.xxhash64(F.trim(sentence))))
+    return F.array_append(F.slice(hashes, 1, _HASHES), F.xxhash64(text))

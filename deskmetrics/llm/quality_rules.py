@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.bloom import possible_hits
-from deskmetrics.llm.copy_weights import FULL_WEIGHT, weighted_words
+from deskmetrics.llm.copy_weights import FULL_WEIGHT, weighted_texts
 from deskmetrics.llm.tables import read_table, without_ids
 from deskmetrics.llm.text import let, or_empty, repeated_lines, words_of
 from deskmetrics.sources.sinks import materialize
@@ -56,7 +56,7 @@ def fit_log_ratios(
 ) -> list[float]:
     """Per bucket, the log of its probability in ``trusted`` texts over that in ``raw`` ones.
 
-    Every text of both tables is counted, with the weight from :func:`weighted_words`, so a text
+    Every text of both tables is counted, with the weight from :func:`weighted_texts`, so a text
     does not look poor just because it is often copied. The raw counts are scaled to the trusted
     total before both get the pseudo-count, so the two are smoothed alike and a bucket with little
     evidence stays near 0. If either table has no words, all ratios are 0.
@@ -72,9 +72,17 @@ def fit_log_ratios(
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
-    each_bucket = F.explode(ngram_buckets(F.col("words"), buckets)).alias("bucket")
-    ngrams = weighted_words(docs).select(each_bucket, "weight")
-    weights = dict(ngrams.groupBy("bucket").sum("weight").collect())
+    ngrams = let(words_of("text"), lambda words: ngram_buckets(words, buckets))
+    # Lambdas keep a step out of generated code. So the arrays are made first, behind a generator
+    # that the optimizer leaves in place, and the step that runs once per n-gram has none.
+    weights = dict(
+        weighted_texts(docs)
+        .select("weight", F.explode(F.array(ngrams)).alias("ngrams"))
+        .select("weight", F.explode("ngrams").alias("bucket"))
+        .groupBy("bucket")
+        .sum("weight")
+        .collect()
+    )
     return [weights.get(bucket, 0) / FULL_WEIGHT for bucket in range(buckets)]
 
 
