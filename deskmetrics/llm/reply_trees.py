@@ -95,9 +95,9 @@ def _walk_to_roots(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         going = walks.where("reached IS NOT NULL")
         jumps.append(going.select("conv_id", "message_id", "reached"))
         onward = reduce(DataFrame.union, ended, going).select(
-            "conv_id", F.col("message_id").alias("reached"), F.struct(
-                *going.columns[2:]
-            ).alias("onward")
+            "conv_id",
+            F.col("message_id").alias("reached"),
+            F.struct(*going.columns[2:]).alias("onward"),
         )
         walks = materialize(
             lookup(going, onward, _TARGET).select(

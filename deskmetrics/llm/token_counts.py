@@ -68,7 +68,9 @@ def _piece_model_counter(vocabulary: bytes) -> Counter:
 
 
 _COUNTERS = {
-    ".tiktoken": _rank_file_counter, ".json": _json_counter, ".model": _piece_model_counter
+    ".tiktoken": _rank_file_counter,
+    ".json": _json_counter,
+    ".model": _piece_model_counter,
 }
 
 

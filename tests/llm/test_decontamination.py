@@ -91,9 +91,8 @@ def test_a_stored_index_finds_phrases_and_their_near_misses(spark, tmp_path):
     phrases = literal_rows(spark, [(7, texts[0].split())], "phrase_id int, terms array<string>")
     assert index.postings.count() == sum(len(text.split()) for text in texts)
     assert_same_rows(
-        index.search(phrases, slop=2), [
-            (7, 0, 0, 5, True), (7, 1, 1, 5, False), (7, 2, 1, 5, False)
-        ]
+        index.search(phrases, slop=2),
+        [(7, 0, 0, 5, True), (7, 1, 1, 5, False), (7, 2, 1, 5, False)],
     )
 
 
