@@ -67,6 +67,11 @@ def test_a_long_document_at_the_target_leaves_no_gap(spark):
     assert taken == {"long": 4000, "short": 4000}
 
 
+def test_sample_sources_come_near_their_targets(spark, medium_desk):
+    sources = mixing.source_mix(spark, medium_desk).groupBy("source", "target").sum("taken")
+    assert max(abs(taken / target - 1) for _, target, taken in sources.collect()) < 0.05
+
+
 def test_copies_follow_each_other_in_order_of_virtual_finish_time(mix):
     targets = {row.source: row.target for row in mix.documents.collect()}
     schedule = mix.schedule.orderBy("mix_offset").collect()
