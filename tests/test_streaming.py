@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -32,6 +33,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
+    data_files,
     expected_rows,
     stop_before_commit,
     write_desk,
@@ -166,6 +168,25 @@ def test_an_alert_is_raised_by_time_then_corrected_and_withdrawn(spark, tmp_path
     assert after(4, "T1", "11:00", "A2", closed=at("2025-01-01 11:00")) == []
 
 
+def test_scattered_corrections_write_only_their_own_alerts(spark, tmp_path):
+    opened = at("2025-01-01 10:00")
+
+    def updates(minute: int, tickets) -> list[tuple]:
+        changed = opened + timedelta(minutes=minute)
+        return [(1000 * minute + n, "update", changed, changed, f"T{n}", opened) for n in tickets]
+
+    def rows_written_after(rows: list[tuple]) -> int:
+        deliver(tmp_path / "desk", UPDATES, rows)
+        alerts = stream_sla_breach_alerts(spark, str(tmp_path / "desk"), str(tmp_path / "out"))
+        assert alerts.count() == 600
+        return sum(data_files(tmp_path / "out" / "breach_alerts").values())
+
+    rows_written_after(updates(0, range(600)) + updates(90, [0]))
+    # The first correction folds the initial alerts into the table's base.
+    settled = rows_written_after(updates(10, [1]))
+    assert rows_written_after(updates(20, range(0, 600, 50))) == settled + 12
+
+
 def test_a_late_ticket_joins_two_episodes_after_a_batch_of_copies(spark, tmp_path):
     def after(*days):
         rows = [{"ticket_id": day, "member_id": "M1", "created_at": at(day)} for day in days]
