@@ -1,54 +1,70 @@
 """Weights that keep a flood of copies from dominating counts over a corpus.
 
-Texts belong to one family if the least hash of their sentences is the same. That holds for exact
-copies and for most near copies; the other near copies are recognised by their next hashes. Every
-text is counted, but a large family weighs only as much as a small one.
+All five-word windows of a text are hashed, and the least hashes are its sketch (a bottom-k
+MinHash). Exact copies have one sketch and near copies share most of theirs, so the size of a text's
+family is taken to be the number of sketches that hold the commonest of its own hashes. Every text
+is counted, but a large family weighs only about as much as a small one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.text import or_empty
+from deskmetrics.llm.text import let, words_of
+from deskmetrics.operators.joins import lookup
 from deskmetrics.sources.sinks import materialize
 
 # Weights are integers, so that their sums are the same in any order.
 FULL_WEIGHT = 2**16
-# A family is large if it holds more than one in so many texts. Fewer than so many can be, which
-# bounds their broadcast.
+# A family is large if it holds more than one in so many texts. Fewer than so many can be.
 MAX_LARGE_FAMILIES = 2**16
-_SENTENCE_END = "[.!?\n]"
-# Unrelated texts share shorter sentences by chance.
-_MIN_SENTENCE_BYTES = 30
-_HASHES = 3
+_WINDOW_WORDS = 5
+# Enough that a copy of similarity 0.8 hardly ever draws all of them from its changed windows.
+_HASHES = 31
 
 
 def weighted_texts(docs: DataFrame) -> DataFrame:
-    """The ``text`` of every row and its ``weight``. No text is shuffled.
+    """The ``text`` of every row and its ``weight``.
 
     The weight is ``FULL_WEIGHT``, except in a large family, whose members share what the largest
-    family that is not large would weigh. Texts with no long sentence in common are of one family
-    only if they are equal; null equals null.
+    family that is not large would weigh. Texts without words keep the full weight. Texts are
+    shuffled only if the distinct members of large families are too many to broadcast.
     """
     allowed = max(docs.count() // MAX_LARGE_FAMILIES, 1)
-    rows = docs.select("text", _least_hashes(F.col("text")).alias("hashes"))
-    large = materialize(
-        rows.groupBy(F.get("hashes", 0).alias("family"))
-        .count()
-        .where(F.col("count") > allowed)
-        .select("family", F.ceil(FULL_WEIGHT * allowed / F.col("count")).alias("share"))
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    share = F.ceil(FULL_WEIGHT * allowed / F.col("members")).alias("share")
+    shares = materialize(_family_sizes(texts, allowed).select("digest", share))
+    weight = F.coalesce("share", F.lit(FULL_WEIGHT)).alias("weight")
+    return lookup(texts, shares, ["digest"]).select("text", weight)
+
+
+def _family_sizes(texts: DataFrame, allowed: int) -> DataFrame:
+    """The ``digest`` of each distinct text whose family has more than ``allowed`` ``members``."""
+    hashes = materialize(_sketches(texts)).select(
+        "digest", "count", F.explode("hashes").alias("hash")
+    )
+    common = materialize(
+        hashes.groupBy("hash").agg(F.sum("count").alias("texts")).where(F.col("texts") > allowed)
+    )
+    return (
+        lookup(hashes, common, ["hash"])
+        .where(F.col("texts").isNotNull())
+        .groupBy("digest")
+        .agg(F.max("texts").alias("members"))
     )
-    rows = rows.withColumn("weight", F.lit(FULL_WEIGHT))
-    for nth in range(_HASHES):
-        rows = rows.join(F.broadcast(large), F.get("hashes", nth) == F.col("family"), "left")
-        rows = rows.select("text", "hashes", F.least("weight", "share").alias("weight"))
-    return rows.drop("hashes")
-
-
-def _least_hashes(text: Column) -> Column:
-    """The least few hashes of the long sentences, followed by that of the whole text."""
-    sentences = F.filter(
-        F.split(or_empty(text), _SENTENCE_END),
-        lambda sentence: F.octet_length(sentence) >= _MIN_SENTENCE_BYTES,
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Per ``digest``, the least distinct ``hashes`` of its windows and its ``count`` of rows."""
+    # The generator parts the lambdas from the sorting, which can then run in generated code.
+    every = F.explode(F.array(let(words_of("text"), _window_hashes))).alias("hashes")
+    least = F.slice(F.array_distinct(F.sort_array("hashes")), 1, _HASHES).alias("hashes")
+    return texts.select("digest", every).groupBy("digest", least).count()
+
+
+def _window_hashes(words: Column) -> Column:
+    """The hash of every window; a text with fewer words, but not none, is one window."""
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(1)))
+    return F.transform(
+        first_words,
+        lambda word, at: F.xxhash64(word, *(F.get(words, at + n) for n in range(1, _WINDOW_WORDS))),
     )
-    hashes = F.sort_array(F.transform(sentences, lambda sentence: F.xxhash64(F.trim(sentence))))
-    return F.array_append(F.slice(hashes, 1, _HASHES), F.xxhash64(text))

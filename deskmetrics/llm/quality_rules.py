@@ -4,8 +4,8 @@ Words and word pairs are hashed into a fixed number of buckets. One multinomial
 counted from trusted documents and one from the whole raw corpus (Xie et al., 2023). A document's
 score is the mean log-ratio of the two over its n-grams, and it is kept above a fixed threshold.
 
-Counting shuffles one hash per document, and at most one row per bucket and task. Judging shuffles
-nothing: the model is one array of a fixed size inside a column expression.
+Finding copies shuffles a few dozen hashes per document, and counting at most one row per bucket and
+task. Judging shuffles nothing: the model is one array of a fixed size inside a column expression.
 """
 
 import json

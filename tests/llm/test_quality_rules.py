@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,30 @@ def test_a_flood_of_copies_changes_no_verdict(spark, changed_words):
     assert_same_rows(rejected.select("doc_id"), [(n,) for n in range(270, 300)])
 
 
+def test_thousands_of_barely_near_copies_of_several_texts_change_no_verdict(spark, tmp_path):
+    def windows(found: list[str]) -> set[tuple]:
+        return set(zip(*(found[n:] for n in range(5))))
+
+    draw = random.Random(13)
+    texts = [prose(draw, 200) for _ in range(300)]
+    # Made up for the test: the last texts are corrupted, and two others lose their sentence ends.
+    texts[270:] = [text.replace(" ", "$$$ ") for text in texts[270:]]
+    texts[201] = texts[201].replace(".", "", texts[201].count(".") - 2)
+    texts[202] = texts[202].replace(".", "")
+    for original in [words(text) for text in texts[200:203]] * 2000:
+        copy = list(original)
+        for at in draw.sample(range(200), 4):
+            copy[at] = prose(draw, 1).strip(" .\n")
+        old, new = windows(original), windows(copy)
+        assert len(old & new) / len(old | new) > 0.8
+        texts.append(" ".join(copy))
+    stored = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(stored, tmp_path / "documents.parquet")
+    docs = spark.read.parquet(str(tmp_path)).repartition(8)
+    rejected = judge_quality(docs, docs.where("doc_id < 100")).where("NOT kept")
+    assert_same_rows(rejected.select("doc_id"), [(n,) for n in range(270, 300)])
+
+
 def test_sample_documents_are_counted_exactly_and_judged_like_their_labels(spark, medium_desk):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, medium_desk).collect()}
     for doc in read_rows(medium_desk, "documents"):
