@@ -2,7 +2,7 @@
 
 All five-word windows of a text are hashed, and the least hashes are its sketch (a bottom-k
 MinHash). Exact copies have one sketch and near copies share most of theirs, so the size of a text's
-family is taken to be the number of sketches that hold the commonest of its own hashes. Every text
+family is taken to be the number of sketches that more than half of its own hashes reach. Every text
 is counted, but a large family weighs only about as much as a small one.
 """
 
@@ -18,7 +18,7 @@ FULL_WEIGHT = 2**16
 # A family is large if it holds more than one in so many texts. Fewer than so many can be.
 MAX_LARGE_FAMILIES = 2**16
 _WINDOW_WORDS = 5
-# Enough that a copy of similarity 0.8 hardly ever draws all of them from its changed windows.
+# Enough that a copy of similarity 0.8 hardly ever draws half of them from its changed windows.
 _HASHES = 31
 
 
@@ -26,8 +26,9 @@ def weighted_texts(docs: DataFrame) -> DataFrame:
     """The ``text`` of every row and its ``weight``.
 
     The weight is ``FULL_WEIGHT``, except in a large family, whose members share what the largest
-    family that is not large would weigh. Texts without words keep the full weight. Texts are
-    shuffled only if the distinct members of large families are too many to broadcast.
+    family that is not large would weigh. A shared footer or passage that is a small part of a text
+    does not make it a member. Texts without words keep the full weight. Texts are shuffled only if
+    the distinct members of large families are too many to broadcast.
     """
     allowed = max(docs.count() // MAX_LARGE_FAMILIES, 1)
     texts = docs.select("text", F.xxhash64("text").alias("digest"))
@@ -40,16 +41,18 @@ def weighted_texts(docs: DataFrame) -> DataFrame:
 def _family_sizes(texts: DataFrame, allowed: int) -> DataFrame:
     """The ``digest`` of each distinct text whose family has more than ``allowed`` ``members``."""
     hashes = materialize(_sketches(texts)).select(
-        "digest", "count", F.explode("hashes").alias("hash")
+        "digest", "count", F.size("hashes").alias("size"), F.explode("hashes").alias("hash")
     )
     common = materialize(
         hashes.groupBy("hash").agg(F.sum("count").alias("texts")).where(F.col("texts") > allowed)
     )
+    descending = F.sort_array(F.collect_list("texts"), asc=False)
     return (
         lookup(hashes, common, ["hash"])
         .where(F.col("texts").isNotNull())
-        .groupBy("digest")
-        .agg(F.max("texts").alias("members"))
+        .groupBy("digest", "size")
+        .agg(F.get(descending, F.shiftright("size", 1)).alias("members"))
+        .where(F.col("members").isNotNull())
     )
 
 
