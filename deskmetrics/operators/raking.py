@@ -2,17 +2,12 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import join_null_safe
 from deskmetrics.sources.sinks import loop_store
 
-# Up to this many cells, all iterations run in one task. Beyond it each one is a join.
-MAX_CELLS_IN_ONE_TASK = 1_000_000
-
 
 def rake(
     cells: DataFrame, margins: Sequence[str], population: str, sample: str, iterations: int
@@ -25,9 +20,6 @@ def rake(
     """
     store = loop_store(cells.sparkSession)
     cells = store(cells.withColumn("weight", F.lit(1.0)))
-    if cells.count() <= MAX_CELLS_IN_ONE_TASK:
-        return _rake_in_one_task(cells, margins, population, sample, iterations)
-
     scale = F.try_divide(F.sum(population), F.sum(F.col(sample) * F.col("weight")))
     for margin in [*margins] * iterations:
         scales = cells.groupBy(margin).agg(F.coalesce(scale, F.lit(1.0)).alias("_scale"))
@@ -37,21 +29,3 @@ def rake(
             .drop("_scale")
         )
     return cells
-
-
-def _rake_in_one_task(
-    cells: DataFrame, margins: Sequence[str], population: str, sample: str, iterations: int
-) -> DataFrame:
-    def fit(table: pa.Table) -> pa.Table:
-        units, sampled, weight = (table[name].to_numpy() for name in (population, sample, "weight"))
-        codes = [
-            table[margin].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-            for margin in margins
-        ]
-        for code in codes * iterations:
-            wanted, reached = np.bincount(code, units), np.bincount(code, sampled * weight)
-            scale = np.divide(wanted, reached, out=np.ones_like(reached), where=reached > 0)
-            weight = weight * scale[code]
-        return table.drop_columns("weight").append_column("weight", pa.array(weight))
-
-    return cells.groupBy().applyInArrow(fit, cells.schema)

@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import raking
 from deskmetrics.plans.members import reach
 from deskmetrics.plans.satisfaction import ratings, response
 from deskmetrics.plans.sla.resolution_times import (
@@ -19,7 +18,7 @@ from deskmetrics.plans.sla.resolution_times import (
 from deskmetrics.plans.workforce.performance import draw_for_review, quality_review_sample
 from deskmetrics.sources.synthetic import generate_agents, generate_tickets
 from deskmetrics.sources.tables import Desk
-from tests.support import as_tuples, assert_same_rows, read_rows, run_sql
+from tests.support import as_tuples, assert_same_rows, read_rows, recorded_plans, run_sql
 
 TICKETS = """
     (SELECT DISTINCT *, date_trunc('month', created_at)::DATE AS month FROM support_tickets)
@@ -142,11 +141,14 @@ def test_weighted_csat_equals_raking_every_ticket(spark, desk):
     assert_same_rows(response.weighted_csat(spark, desk), raked_ticket_by_ticket(desk, 20))
 
 
-def test_raking_too_many_cells_for_one_task_gives_the_same(spark, odd_desk, monkeypatch):
-    monkeypatch.setattr(raking, "MAX_CELLS_IN_ONE_TASK", 10)
+def test_raking_even_few_cells_gives_the_same_without_a_python_task(spark, odd_desk):
     desk = Desk(spark, odd_desk)
-    raked = response.raked_team_ratings(desk.tickets, desk.agents, desk.members, desk.surveys, 2)
-    assert_same_rows(raked, raked_ticket_by_ticket(odd_desk, 2))
+    tables = desk.tickets, desk.agents, desk.members, desk.surveys
+    with recorded_plans() as plans:
+        raked = response.raked_team_ratings(*tables, 2)
+        assert_same_rows(raked, raked_ticket_by_ticket(odd_desk, 2))
+    assert plans
+    assert "InArrow" not in "".join(plans)
 
 
 @pytest.mark.parametrize("desk", ["small_desk", "odd_desk"], indirect=True)
