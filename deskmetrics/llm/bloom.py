@@ -1,46 +1,5 @@
-"""A blocked Bloom filter, built and probed with DataFrame functions alone.
+"""The Bloom filter of the text operators; see :mod:`deskmetrics.operators.bloom`."""
 
-The filter is a table of 512-bit blocks. A key sets one bit in each of the eight 64-bit lanes of one
-block, so a probe is a single lookup (Putze, Sanders and Singler, 2007). Its size has a fixed
-ceiling, which makes it safe to broadcast. Past the ceiling it passes more false hits, but it never
-loses a true one.
-"""
+from deskmetrics.operators.bloom import MAX_BLOCKS, possible_hits
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from deskmetrics.sources.sinks import measure
-
-LANES = 8
-# This gives about one false hit in a thousand, up to the 16 million keys that fill 32 MiB.
-BITS_PER_KEY = 16
-MAX_BLOCKS = 2**19
-
-
-def possible_hits(
-    rows: DataFrame, listed: DataFrame, keys: Sequence[str], max_blocks: int = MAX_BLOCKS
-) -> DataFrame:
-    """The ``rows`` whose ``keys`` occur in ``listed``, and a few others. They are not shuffled.
-
-    ``listed`` is read twice, to size the filter and to fill it.
-    """
-    hashes = listed.select(F.xxhash64(*keys).alias("hash"))
-    count = measure(hashes, keys=F.approx_count_distinct("hash"))["keys"]
-    size = min(max(math.ceil(count * BITS_PER_KEY / (64 * LANES)), 1), max_blocks)
-    blocks = hashes.groupBy(F.pmod("hash", F.lit(size)).alias("block")).agg(
-        *(F.bit_or(_bit(F.col("hash"), lane)).alias(f"lane_{lane}") for lane in range(LANES))
-    )
-    # Equal numbers of different types hash differently.
-    probe = F.xxhash64(*(rows[key].try_cast(listed.schema[key].dataType) for key in keys))
-    all_set = [blocks[f"lane_{lane}"].bitwiseAND(_bit(probe, lane)) != 0 for lane in range(LANES)]
-    same_block = F.pmod(probe, F.lit(size)) == blocks["block"]
-    return rows.join(F.broadcast(blocks), [same_block, *all_set], "left_semi")
-
-
-def _bit(key_hash: Column, lane: int) -> Column:
-    # Hashing once more makes the bits independent of the choice of block.
-    place = F.shiftrightunsigned(F.xxhash64(key_hash), 6 * lane).bitwiseAND(63)
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+__all__ = ["MAX_BLOCKS", "possible_hits"]

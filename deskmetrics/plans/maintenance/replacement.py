@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import month_of
+from deskmetrics.operators.joins import join_null_safe
 from deskmetrics.plans.dashboard.wide_table import (
     DATABASE,
     WIDE_TABLE,
@@ -19,14 +20,19 @@ from deskmetrics.sources.tables import Desk
 
 def monthly_totals(wide: DataFrame) -> DataFrame:
     """Per opening month, the rows and tickets, and the rows that each source has filled in."""
-    return wide.groupBy(month_of("created_at").alias("month")).agg(
+    months = wide.groupBy(month_of("created_at").alias("month"))
+    # In one aggregate, all the other counts would be shuffled once per ticket.
+    tickets = months.agg(F.count_distinct("ticket_id").alias("tickets"))
+    rows = months.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("ticket_id").alias("tickets"),
         F.count("closed_at").alias("closed_rows"),
         F.count("csat_rating").alias("rated_rows"),
         F.count("team").alias("team_rows"),
         F.count("age").alias("age_rows"),
     )
+    return join_null_safe(rows, tickets, ["month"], "inner").select(
+        "month", "row_count", "tickets", "closed_rows", "rated_rows", "team_rows", "age_rows"
+    )
 
 
 def wide_table_atomic_replace(
