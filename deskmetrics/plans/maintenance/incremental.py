@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.clock import day_of
 from deskmetrics.functions.measures import sla_met
 from deskmetrics.functions.ratios import sums
+from deskmetrics.operators.bloom import possible_hits
 from deskmetrics.operators.joins import having_keys, narrowed_for
+from deskmetrics.operators.sizing import is_small
 from deskmetrics.operators.tickets import CHANGE_ORDER, distinct_tickets, is_delete, latest_changes
 from deskmetrics.plans.dashboard.wide_table import WIDE_COLUMNS, WIDE_SCHEMA, widen
 from deskmetrics.plans.maintenance.upserts import before_any_change, unapplied
@@ -29,6 +31,8 @@ def widen_some(
     """The stored wide rows of stored ``tickets``. If they are few, no large table is shuffled."""
     members = narrowed_for(members, tickets, ["member_id"])
     surveys = narrowed_for(surveys, tickets, ["ticket_id"])
+    if not is_small(tickets.select("ticket_id")):
+        surveys = materialize(possible_hits(surveys, tickets, ["ticket_id"]))
     return materialize(widen(tickets, agents, members, surveys))
 
 

@@ -87,5 +87,5 @@ class PatchedTable:
     def _resolved(self, patches: DataFrame) -> DataFrame:
         last = patches.groupBy(*self.keys).agg(F.max("_patch").alias("_patch"))
         patched = having_keys(patches.where("_is_row"), last, [*self.keys, "_patch"])
-        untouched = lacking_keys(self._stored.read([_BASE]), patches, self.keys)
+        untouched = lacking_keys(self._stored.read([_BASE]), patches, self.keys, sparse=True)
         return untouched.unionByName(patched).select(*self._columns)
