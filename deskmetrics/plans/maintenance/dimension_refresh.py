@@ -29,8 +29,9 @@ def stale_ids(wide: DataFrame, current: DataFrame, feed: DataFrame, key: str) ->
 
     An id that the table lacks should show nulls.
     """
-    wanted = feed.select(key).distinct().join(having_keys(current, feed, [key]), key, "left")
-    shown = having_keys(wide.select(*current.columns), feed, [key]).distinct()
+    named = having_keys(current, feed, [key], sparse=True)
+    wanted = feed.select(key).distinct().join(named, key, "left")
+    shown = having_keys(wide.select(*current.columns), feed, [key], sparse=True).distinct()
     return _differing(shown, wanted, key)
 
 
@@ -38,7 +39,8 @@ def stale_answers(wide: DataFrame, tickets: DataFrame, answers: DataFrame) -> Da
     """The ``ticket_id`` wherever ``wide`` has anything but the new answer, once per ticket row."""
 
     def counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return having_keys(rows.select(*columns), answers, SURVEY_KEY).groupBy(*columns).count()
+        answered = having_keys(rows.select(*columns), answers, SURVEY_KEY, sparse=True)
+        return answered.groupBy(*columns).count()
 
     wanted = counted(tickets, SURVEY_KEY).join(answers, list(SURVEY_KEY))
     return _differing(counted(wide, SURVEY_COLUMNS), wanted, "ticket_id")
@@ -55,10 +57,10 @@ def refresh_dimensions(table: PatchedTable, desk: Desk) -> None:
         stale_ids(wide, members, desk.member_updates, "member_id"),
         stale_answers(wide, tickets, answers),
     )
-    affected = (having_keys(tickets, ids, ids.columns).select("ticket_id") for ids in stale)
-    ids = materialize(reduce(DataFrame.union, affected).distinct())
+    affected = (having_keys(tickets, ids, ids.columns, sparse=True) for ids in stale)
+    ids = materialize(reduce(DataFrame.union, affected).select("ticket_id").distinct())
     if not ids.isEmpty():
-        touched = materialize(having_keys(tickets, ids, ["ticket_id"]))
+        touched = materialize(having_keys(tickets, ids, ["ticket_id"], sparse=True))
         surveys = changes.updated_surveys(desk.surveys, answers)
         table.patch(widen_some(touched, materialize(agents), members, surveys))
 
