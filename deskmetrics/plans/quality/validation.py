@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.copies import counted_copies
 from deskmetrics.operators.joins import lacking_keys
 from deskmetrics.operators.tickets import with_agent, with_member
 from deskmetrics.sources.folders import output_folder
 from deskmetrics.sources.schemas import CHANNELS, PRIORITIES, TICKET_COLUMNS
-from deskmetrics.sources.sinks import overwrite_table
+from deskmetrics.sources.sinks import materialize, overwrite_table
 from deskmetrics.sources.tables import Desk
 
 
@@ -18,17 +19,27 @@ def _faults() -> dict[str, Column]:
         "closed_before_created": F.col("closed_at") < F.col("created_at"),
         "status_mismatch": F.col("status").eqNullSafe("Closed") != F.col("closed_at").isNotNull(),
         "unknown_agent": F.col("known_agent").isNull(),
-        "unknown_member": F.col("known_member").isNull(),
+        "unknown_member": F.col("member_id").isNull() | F.col("unlisted").isNotNull(),
         "bad_channel": F.col("channel").isNull() | ~F.col("channel").isin(*CHANNELS),
         "bad_priority": F.col("priority").isNull() | ~F.col("priority").isin(*PRIORITIES),
     }
 
 
+def _unlisted_members(tickets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``member_id`` that ``tickets`` name and ``members`` lacks."""
+    # Bare ids compress so well that a join would broadcast millions of them as a hash table.
+    named = tickets.select("member_id", F.lit(False).alias("listed"))
+    ids = named.union(members.select("member_id", F.lit(True)))
+    found = ids.groupBy("member_id").agg(F.bool_or("listed").alias("listed"))
+    return materialize(found.where("NOT listed").select("member_id"))
+
+
 def check_tickets(tickets: DataFrame, agents: DataFrame, members: DataFrame) -> DataFrame:
     """One row per ticket, with its number of ``copies`` and the list of its ``broken_rules``."""
-    rows = tickets.groupBy(*TICKET_COLUMNS).agg(F.count("*").alias("copies"))
+    rows = counted_copies(tickets.select(*TICKET_COLUMNS), "ticket_id")
     rows = with_agent(rows, agents, F.lit(True).alias("known_agent"), skew_from=tickets)
-    rows = with_member(rows, members, F.lit(True).alias("known_member"), skew_from=tickets)
+    unlisted = _unlisted_members(tickets, members)
+    rows = with_member(rows, unlisted, F.lit(True).alias("unlisted"), skew_from=tickets)
     broken = F.array_compact(F.array(*(F.when(fault, rule) for rule, fault in _faults().items())))
     return rows.select(*TICKET_COLUMNS, "copies", broken.alias("broken_rules"))
 
@@ -46,5 +57,6 @@ def ticket_validation(
     checked = check_tickets(desk.tickets, desk.agents, desk.members)
     faulty = overwrite_table(checked.where("size(broken_rules) > 0"), folder, "quarantined_tickets")
     # Being repeated is a fault, so the remaining rows are distinct already.
-    overwrite_table(lacking_keys(desk.tickets, faulty, ["ticket_id"]), folder, "sound_tickets")
+    sound = lacking_keys(desk.tickets, faulty, ["ticket_id"], sparse=True)
+    overwrite_table(sound, folder, "sound_tickets")
     return faulty.select("ticket_id", F.explode("broken_rules").alias("rule"), "copies")
