@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.clock import as_column
 from deskmetrics.operators.joins import join_null_safe
-from deskmetrics.operators.sizing import is_small, shuffle_partitions
+from deskmetrics.operators.sizing import is_small, shuffle_partitions, spread
 
 # One row in CUT_SPACING is a candidate for a cut. No more than MAX_CUTS of them are used, which
 # bounds both broadcasts: the cuts themselves, and at most two slice summaries for each.
@@ -105,7 +105,7 @@ def scan_in_order(
             ),
         )
     )
-    within_slices = sliced.withColumns(
+    within_slices = spread(sliced, slice_keys, rows).withColumns(
         {f"_own_{name}": scan.over(scan.value, slice_keys, order) for name, scan in scans.items()}
     )
     return join_null_safe(within_slices, F.broadcast(carried), slice_keys, "left").select(
