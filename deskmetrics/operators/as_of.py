@@ -15,17 +15,17 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, at: str, since: st
     attributes = [name for name in history.columns if name not in (key, since)]
     entries = history.dropna(subset=[key, since]).select(
         key,
-        F.col(since).alias("_time"),
+        F.col(since).alias(at),
         F.lit(False).alias("_is_row"),
         F.struct(*attributes).alias("_entry"),
     )
-    timeline = rows.withColumns({"_time": F.col(at), "_is_row": F.lit(True)}).unionByName(
-        entries, allowMissingColumns=True
-    )
+    marked = rows.withColumn("_is_row", F.lit(True))
+    timeline = marked.unionByName(entries, allowMissingColumns=True)
     # The hash lets rows with the same key and time be split between tasks.
     timeline = timeline.withColumn("_tie", F.xxhash64(*rows.columns))
     return (
-        scan_in_order(timeline, [key], ["_time", "_is_row", "_tie"], _in_force=previous("_entry"))
+        scan_in_order(timeline, [key], [at, "_is_row"], ["_tie"], _in_force=previous("_entry"))
         .where("_is_row")
+        .withColumn(at, F.col(at).cast(rows.schema[at].dataType))
         .select(*rows.columns, "_in_force.*")
     )

@@ -79,19 +79,24 @@ def following(value: Column | str) -> Scan:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cut_ties_by: Sequence[str] = (),
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed within each group of ``keys`` along ``order``.
 
     ``rows`` must be deterministic. As with any window, rows that tie in ``order`` are taken in an
-    arbitrary order.
+    arbitrary order. The columns ``cut_ties_by`` let a cut fall between such rows, and are not
+    shuffled unless the caller goes on to use them.
     """
     if is_small(rows):
         return rows.withColumns(
             {name: scan.over(scan.value, keys, order) for name, scan in scans.items()}
         )
 
-    sliced = _with_slice(rows, keys, order)
+    sliced = _with_slice(rows, keys, [*order, *cut_ties_by])
     slice_keys = [*keys, "_slice"]
     carried = (
         sliced.where("_is_cut")

@@ -114,7 +114,8 @@ def star_schema_load(
     rows = overwrite_table(rows, folder, "fact_ticket")
 
     skew = Skew(rows, [agents.key], [members.key])
-    for dimension, shown in ((agents, ("team", "location")), (members, ("age", "gender", "state"))):
+    of_agent, of_member = ("team", "location"), ("age", "gender", "state")
+    # Agents are the fewer and come last, so that their columns stay out of the members' shuffle.
+    for dimension, shown in ((members, of_member), (agents, of_agent)):
         rows = lookup(rows, dimension.table.select(dimension.key, *shown), [dimension.key], skew)
-        grain += shown
-    return rows.select(*grain, *MEASURES)
+    return rows.select(*grain, *of_agent, *of_member, *MEASURES)
